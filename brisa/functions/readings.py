@@ -27,12 +27,12 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(add, (condition.cast("int") for condition in conditions))
 
 
-def last_index(values: Column, wanted: Column | str) -> Column:
+def last_index(values: Column, wanted: Column) -> Column:
     """The last place of ``wanted`` in an array, from 0; the array's size if it does not occur."""
-    return (F.size(values) - F.array_position(F.reverse(values), wanted)).cast("int")
+    return F.size(values) - F.array_position(F.reverse(values), wanted)
 
 
 def parameter_columns(names: Iterable[str]) -> list[Column]:
-    """Pivot a poll's ``items`` in place: each name takes its last item's value, even a null."""
-    sent, values = F.col("items.parameter"), F.col("items.value")
-    return [F.get(values, last_index(sent, name)).alias(name) for name in names]
+    """Pivot a poll's ``items`` in place: each plain name takes its last item's value, even a null."""
+    place = "int(array_position(reverse(items.parameter), '{0}')) - 1"
+    return [F.expr(f"get(reverse(items.value), {place.format(name)}) AS `{name}`") for name in names]

@@ -6,8 +6,9 @@ turns a number or a list into text wherever text is declared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_READS_LIKE_ANOTHER_TYPE = r"^(?:[\[{]|(?:true|false|[-+.\deE]++)\z)"
 
 
 def json_type(value: Column) -> Column:
@@ -40,12 +42,21 @@ def _texts_as_variants(shape: T.DataType) -> T.DataType:
     return T.VariantType() if shape == TEXT else shape
 
 
-def _texts_are_texts(value: Column, shape: T.DataType) -> Column:
+def _any_text(value: Column, shape: T.DataType, test: Callable[[Column], Column]) -> Column:
+    """Whether ``test`` holds anywhere that ``shape`` declares text. Null stands for no."""
     if isinstance(shape, T.StructType):
-        return reduce(and_, (_texts_are_texts(value[field.name], field.dataType) for field in shape))
+        return reduce(or_, (_any_text(value[field.name], field.dataType, test) for field in shape))
     if isinstance(shape, T.ArrayType):
-        return value.isNull() | F.forall(value, lambda each: _texts_are_texts(each, shape.elementType))
-    return json_type(value).isin("STRING", "VOID") if shape == TEXT else F.lit(True)
+        return F.exists(value, lambda each: _any_text(each, shape.elementType, test))
+    return test(value) if shape == TEXT else F.lit(False)
+
+
+def _has_unquoted_text(value: Column, text: Column, shape: T.DataType) -> Column:
+    """Whether a declared text was sent as another type. Only suspects are parsed a second time."""
+    suspect = _any_text(value, shape, lambda each: each.rlike(_READS_LIKE_ANOTHER_TYPE))
+    as_sent = F.from_json(text, _texts_as_variants(shape))
+    proven = _any_text(as_sent, shape, lambda each: ~json_type(each).isin("STRING", "VOID"))
+    return F.when(suspect, proven).eqNullSafe(True)
 
 
 def with_parsed(rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType) -> DataFrame:
@@ -57,12 +68,12 @@ def with_parsed(rows: DataFrame, name: str, text: Column, shape: T.StructType |
     """
     length = F.octet_length(text)
     sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), length.cast("string"), F.lit("}"))
-    envelope = struct(values=T.ArrayType(_texts_as_variants(shape)), seal=BIGINT, damage=TEXT)
+    envelope = struct(values=T.ArrayType(shape), seal=BIGINT, damage=TEXT)
 
     def unwrap(parsed: Column) -> Column:
         value = F.get(parsed["values"], 0)
         intact = parsed["damage"].isNull() & (parsed["seal"] == length) & (F.size(parsed["values"]) == 1)
-        return F.when(intact & _texts_are_texts(value, shape), value.cast(shape))
+        return F.when(intact & ~_has_unquoted_text(value, text, shape), value)
 
     parsed = F.array(F.from_json(sealed, envelope, _STANDARD_JSON))
     return rows.withColumn(name, F.explode(F.transform(parsed, unwrap)))

@@ -48,14 +48,23 @@ def hour_of(time: Column | str) -> Column:
     return midnight_of(time) + hours(F.hour(time))
 
 
-def hour_number(time: Column | str) -> Column:
-    """Whole hours since 1970, for differences and range frames."""
-    return F.unix_date(day_of(time)).cast("bigint") * 24 + F.hour(time)
+def _epoch_seconds(time: Column | str, zone: str = "UTC") -> Column:
+    """Whole seconds from 1970 to what clocks in ``zone`` show at a UTC time.
+
+    ``from_utc_timestamp`` looks its zone up once, where ``convert_timezone`` does so for every row.
+    """
+    seconds = F.unix_timestamp(time)
+    return seconds if zone == "UTC" else F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+
+
+def hour_number(time: Column | str, zone: str = "UTC") -> Column:
+    """Whole hours since 1970 on the clocks of ``zone``, for differences and range frames."""
+    return F.floor(_epoch_seconds(time, zone) / 3600)
 
 
 def minute_number(time: Column | str) -> Column:
     """Whole minutes since 1970."""
-    return hour_number(time) * 60 + F.minute(time)
+    return F.floor(_epoch_seconds(time) / 60)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
@@ -63,14 +72,14 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (_column(later) - _column(earlier)).cast("decimal(18,6)")
 
 
-def local_time(time: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    """What clocks in ``zone`` show at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
+def local_hour(time: Column | str, zone: str = LOCAL_ZONE) -> Column:
+    """The hour of the day in ``zone`` at a UTC time, from 0 to 23."""
+    return F.pmod(hour_number(time, zone), 24).cast("int")
 
 
 def local_day(time: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The calendar day in ``zone`` at a UTC time."""
-    return day_of(local_time(time, zone))
+    return F.date_from_unix_date(F.floor(_epoch_seconds(time, zone) / 86_400).cast("int"))
 
 
 def today(zone: str = LOCAL_ZONE) -> dt.date:

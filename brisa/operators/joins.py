@@ -12,15 +12,23 @@ from brisa.runtime import checkpointed, setting
 BROADCAST_ROWS = 500_000
 ROWS_PER_SHARD = 2_000_000
 MAX_SALTED_KEYS = 10_000
+_BYTES_PER_STORED_ROW = 4
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` fit a broadcast. They are counted, unless their input's size already tells."""
+    most = setting(rows.sparkSession, "broadcastRows", BROADCAST_ROWS)
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= most * _BYTES_PER_STORED_ROW or rows.count() <= most
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``facts`` to a ``lookup`` of narrow rows: inner, left, left_semi or left_anti.
 
-    The lookup is counted first. Up to ``spark.brisa.broadcastRows`` rows it is broadcast and the
-    facts stay where they are. A larger one is joined by shuffle, with the facts' hot keys salted.
+    A lookup of up to about ``spark.brisa.broadcastRows`` rows is broadcast, and the facts stay where
+    they are. A larger one is joined by shuffle, with the facts' hot keys salted.
     """
-    if lookup.count() <= setting(facts.sparkSession, "broadcastRows", BROADCAST_ROWS):
+    if _is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 from brisa.functions.readings import parameter_columns
 from brisa.functions.strict_json import with_parsed
 from brisa.functions.times import day_of, hour_of, parse_time
-from brisa.operators.joins import lookup_join
+from brisa.operators.joins import lookup_join, with_keys_in
 from brisa.operators.shapes import spread
 from brisa.schemas import BIGINT, DOUBLE, MAX_TEXT_LENGTH, PARAMETERS, STATION_KEY, TEXT, struct
 
@@ -126,20 +126,30 @@ def newest_poll(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(newest.alias("_newest")).select(*keys, "_newest.*")
 
 
-def station_rows(parsed: DataFrame) -> DataFrame:
-    """One station row per usable poll, keyed by the id in the body, with the poll's order columns."""
-    return usable(parsed).select("station.*", *POLL_ORDER)
+def station_columns() -> list[Column | str]:
+    """A parsed poll as a station row, keyed by the id in the body, with the poll's order columns."""
+    return ["station.*", *POLL_ORDER]
 
 
-def dated_items(parsed: DataFrame, grain: str = "hour") -> DataFrame:
-    """The usable polls' ``items``, keyed by the requested station and the hour or day of the fetch."""
-    date = _TIME_BUCKETS[grain]("fetched_at")
-    return usable(parsed).select("location_id", date.alias("date"), "items", *POLL_ORDER)
+def measurement_columns(grain: str = "hour", parameters: Sequence[str] = PARAMETERS) -> list[Column | str]:
+    """A parsed poll as a wide row, keyed by the requested station and the hour or day of the fetch."""
+    date = _TIME_BUCKETS[grain]("fetched_at").alias("date")
+    return ["location_id", date, *parameter_columns(parameters), *POLL_ORDER]
 
 
-def measurement_rows(
-    parsed: DataFrame, grain: str = "hour", parameters: Sequence[str] = PARAMETERS
+def item_columns(grain: str = "hour") -> list[Column | str]:
+    """As :func:`measurement_columns`, but with the names and values of ``items`` left to pivot later."""
+    items = F.arrays_zip(F.col("items.parameter").alias("parameter"), F.col("items.value").alias("value"))
+    return [*measurement_columns(grain, ()), items.alias("items")]
+
+
+def newest_measurements(
+    polls: DataFrame,
+    registry: DataFrame,
+    keys: Sequence[str],
+    grain: str = "hour",
+    parameters: Sequence[str] = PARAMETERS,
 ) -> DataFrame:
-    """One wide measurement row per usable poll, with the poll's order columns."""
-    columns = parameter_columns(parameters)
-    return dated_items(parsed, grain).select("location_id", "date", *columns, *POLL_ORDER)
+    """From raw polls, the wide row of each registered key's latest usable one."""
+    rows = usable(parse_latest(polls)).select(measurement_columns(grain, parameters))
+    return with_keys_in(newest_poll(rows, keys).drop(*POLL_ORDER), registry, STATION_KEY)

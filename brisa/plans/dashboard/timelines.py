@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brisa.functions.times import LOCAL_ZONE, hours, local_time
+from brisa.functions.times import LOCAL_ZONE, hours, local_day, local_hour
 from brisa.operators.series import along_hours, earliest_peak, hourly_means, hourly_pm25, station_hours
 from brisa.sources.inputs import Inputs
 
@@ -26,9 +26,8 @@ def trailing_means(measurements: DataFrame, window_hours: int = 24) -> DataFrame
 
 def typical_hours(measurements: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each station's mean pm25 per local hour on weekdays and weekends, also relative to its own mean."""
-    local = hourly_pm25(measurements).withColumn("clock", local_time("date", zone))
-    slot = (F.weekday("clock") >= 5).alias("weekend"), F.hour("clock").alias("local_hour")
-    slots = local.groupBy("location_id", *slot).agg(
+    slot = (F.weekday(local_day("date", zone)) >= 5).alias("weekend"), local_hour("date", zone).alias("local_hour")
+    slots = hourly_pm25(measurements).groupBy("location_id", *slot).agg(
         F.count("*").alias("hours"), F.avg("pm25").alias("mean_pm25"), F.sum("pm25").alias("total")
     )
     station = Window.partitionBy("location_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.readings import parameter_columns
-from brisa.operators.polls import newest_poll, once_each, parse_latest, parse_locations, station_rows, usable
+from brisa.operators.polls import newest_poll, once_each, parse_latest, parse_locations, station_columns, usable
 from brisa.operators.sequences import carried_forward, runs_of_equal_state, sliced_by_minute, with_row_number
 from brisa.operators.stations import DESCRIPTION
 from brisa.runtime import checkpointed
@@ -16,7 +16,8 @@ from brisa.sources.inputs import Inputs
 
 def _descriptions(location_polls: DataFrame) -> DataFrame:
     """One usable description per station and instant."""
-    return newest_poll(station_rows(parse_locations(location_polls)), ["location_id", "fetched_at"])
+    rows = usable(parse_locations(location_polls)).select(station_columns())
+    return newest_poll(rows, ["location_id", "fetched_at"])
 
 
 def versions(location_polls: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from brisa.operators.polls import (
     LATEST,
     LOCATIONS,
     POLL_ORDER,
-    dated_items,
-    measurement_rows,
+    item_columns,
+    newest_measurements,
     newest_poll,
-    parse_latest,
     parse_locations,
     screened,
-    station_rows,
+    station_columns,
+    usable,
 )
 from brisa.operators.shapes import by_parameter, no_rows
 from brisa.plans.loads.polled import screen_and_load
@@ -54,11 +54,11 @@ def refresh(
     and an empty batch raises :class:`EmptyBatchError`.
     """
 
-    def replace_stations(checked: DataFrame) -> None:
-        warehouse.stations.overwrite(newest_poll(station_rows(checked), STATION_KEY).drop(*POLL_ORDER))
+    def replace_stations(rows: DataFrame) -> None:
+        warehouse.stations.overwrite(newest_poll(rows, STATION_KEY).drop(*POLL_ORDER))
 
-    def replace_measurements(checked: DataFrame) -> None:
-        newest = checkpointed(newest_poll(dated_items(checked, warehouse.grain), STATION_KEY))
+    def replace_measurements(rows: DataFrame) -> None:
+        newest = checkpointed(newest_poll(rows, STATION_KEY))
         if not reset and newest.isEmpty():
             raise EmptyBatchError(f"no usable poll to replace {warehouse.measurements.path} with")
         names = discover_parameters(newest) if parameters is None else parameters
@@ -70,20 +70,21 @@ def refresh(
     if reset:
         warehouse.stations.recreate()
         warehouse.measurements.recreate()
-        screen_and_load(warehouse, LOCATIONS, landing.location_polls, landing.registry, replace_stations)
-    screen_and_load(warehouse, LATEST, landing.latest_polls, landing.registry, replace_measurements)
+        screen_and_load(
+            warehouse, LOCATIONS, landing.location_polls, landing.registry, station_columns(), replace_stations
+        )
+    columns = item_columns(warehouse.grain)
+    screen_and_load(warehouse, LATEST, landing.latest_polls, landing.registry, columns, replace_measurements)
 
 
 def preview(landing: Landing, rows: int = PREVIEW_ROWS) -> dict[str, DataFrame]:
     """The first ``stations`` and newest ``measurements`` by id that the polls yield. Nothing is written."""
+    described = usable(screened(parse_locations(landing.location_polls), landing.registry))
     sections = {
-        "stations": station_rows(screened(parse_locations(landing.location_polls), landing.registry)),
-        "measurements": measurement_rows(screened(parse_latest(landing.latest_polls), landing.registry), "day"),
-    }
-    return {
-        name: newest_poll(polled, STATION_KEY).drop(*POLL_ORDER).orderBy("location_id").limit(rows)
-        for name, polled in sections.items()
+        "stations": newest_poll(described.select(station_columns()), STATION_KEY).drop(*POLL_ORDER),
+        "measurements": newest_measurements(landing.latest_polls, landing.registry, STATION_KEY, "day"),
     }
+    return {name: section.orderBy("location_id").limit(rows) for name, section in sections.items()}
 
 
 def refresh_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

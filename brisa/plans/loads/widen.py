@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.readings import parameter_columns
-from brisa.operators.polls import LATEST, dated_items, newest_poll
+from brisa.operators.polls import LATEST, item_columns, newest_poll
 from brisa.operators.shapes import column_names
 from brisa.plans.loads.polled import screen_and_load
 from brisa.plans.loads.staged import stage_and_upsert
@@ -40,15 +40,15 @@ def load_and_widen(warehouse: Warehouse, polls: DataFrame, registry: DataFrame)
     """
     table = warehouse.measurements
 
-    def load(checked: DataFrame) -> None:
-        newest = checkpointed(newest_poll(dated_items(checked, warehouse.grain), MEASUREMENT_KEY))
+    def load(rows: DataFrame) -> None:
+        newest = checkpointed(newest_poll(rows, MEASUREMENT_KEY))
         parameters, schema = discover_parameters(newest), table.schema()
         widened = struct(schema, doubles(name for name in parameters if name not in schema.names))
         batch = newest.select(*MEASUREMENT_KEY, *parameter_columns(parameters))
         stage_and_upsert(table, warehouse.staged_measurements, batch, widened)
 
     warehouse.check_grain()
-    screen_and_load(warehouse, LATEST, polls, registry, load)
+    screen_and_load(warehouse, LATEST, polls, registry, item_columns(warehouse.grain), load)
 
 
 def describe_columns(measurements: DataFrame) -> DataFrame:

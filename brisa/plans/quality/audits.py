@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.times import day_of, hour_of, hours, instant
-from brisa.operators.polls import POLL_ORDER, measurement_rows, newest_poll, parse_latest, screened
+from brisa.operators.polls import newest_measurements
 from brisa.operators.sequences import ranked_values, value_at
 from brisa.operators.shapes import by_parameter
 from brisa.schemas import MEASUREMENT_KEY, PARAMETERS
@@ -29,9 +29,8 @@ def _within_common_hours(polls: DataFrame, stored: DataFrame) -> tuple[DataFrame
 def reconcile(polls: DataFrame, registry: DataFrame, stored: DataFrame) -> DataFrame:
     """For each hour on both sides, count the stations whose stored rows do or do not match their poll."""
     polls, stored = _within_common_hours(polls, stored)
-    expected = newest_poll(measurement_rows(screened(parse_latest(polls), registry)), MEASUREMENT_KEY)
-    both = expected.drop(*POLL_ORDER).withColumn("from_poll", F.lit(True))
-    both = both.unionByName(stored.withColumn("from_poll", F.lit(False)))
+    expected = newest_measurements(polls, registry, MEASUREMENT_KEY).withColumn("from_poll", F.lit(True))
+    both = expected.unionByName(stored.withColumn("from_poll", F.lit(False)))
     polled, kept = F.col("polled"), F.col("kept")
     rows = both.groupBy(*MEASUREMENT_KEY, *PARAMETERS).agg(
         F.bool_or("from_poll").alias("polled"), F.bool_or(~F.col("from_poll")).alias("kept")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.times import LOCAL_ZONE, instant, today, utc_span
 from brisa.operators.joins import lookup_join
-from brisa.operators.polls import measurement_rows, newest_poll, parse_latest, screened
+from brisa.operators.polls import newest_measurements
 from brisa.operators.stations import current_stations, with_country_name
 from brisa.schemas import REPORT_PARAMETERS, STATION_KEY
 from brisa.sources.inputs import Inputs
@@ -48,8 +48,8 @@ def report_from_polls(
     polls: DataFrame, registry: DataFrame, stations: DataFrame, country_names: DataFrame, day: dt.date
 ) -> DataFrame:
     """One report row per station, from its last usable poll of a UTC day and its current description."""
-    checked = screened(parse_latest(on_day(polls, "fetched_at", day, "UTC")), registry)
-    readings = newest_poll(measurement_rows(checked, "day", REPORT_PARAMETERS), STATION_KEY)
+    polls = on_day(polls, "fetched_at", day, "UTC")
+    readings = newest_measurements(polls, registry, STATION_KEY, "day", REPORT_PARAMETERS)
     countries = with_country_name(current_stations(stations), country_names)
     return readings.join(countries, "location_id").select("location_id", *REPORT_COLUMNS)
 

@@ -21,6 +21,7 @@ def build_session(name: str = "brisa") -> SparkSession:
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
@@ -31,6 +32,12 @@ def setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.brisa.{name}", str(default)))
 
 
+def settings_under(spark: SparkSession, group: str) -> dict[str, str]:
+    """All settings ``spark.brisa.<group>.<name>``, by name."""
+    prefix = f"spark.brisa.{group}."
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
@@ -58,9 +65,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the block. Spark recomputes any part that gets lost."""
+    """Compute ``rows`` now and keep them on the executors for the block. Lost parts are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -16,6 +16,7 @@ is ever deleted here; :meth:`Releases.superseded` tells a retention policy what
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
@@ -23,9 +24,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # The folder column, and the "day" under which rows without one are listed.
 DAY_FOLDER = "dt"
 UNDATED = "undated"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -75,6 +79,7 @@ class Releases:
         for day, name in written.items():
             folders.setdefault(day, []).append(name)
         self._store(replace(base, number=number, folders=folders, **changes))
+        log.info("published release %d of %s, with %d new folders", number, self.path, len(written))
         return sorted(written)
 
     def superseded(self) -> list[str]:
@@ -91,7 +96,8 @@ class Releases:
             if child.startswith("part-"):
                 return {UNDATED: name}
             if "=" in child:
-                written[child.partition("=")[2]] = f"{name}/{child}"
+                day = child.partition("=")[2]
+                written[UNDATED if day == _NULL_FOLDER else day] = f"{name}/{child}"
         return written
 
     def _pointer(self, number: int) -> Any:

@@ -7,13 +7,14 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brisa.functions.times import day_of, instant
 from brisa.operators.joins import upserted, with_keys_in, without_keys_in
-from brisa.operators.shapes import conformed, in_ranges, no_rows
+from brisa.operators.shapes import conformed, no_rows
+from brisa.runtime import setting
 from brisa.sources.releases import DAY_FOLDER, UNDATED, Release, Releases
 
 Change = Callable[[DataFrame], DataFrame]
@@ -26,8 +27,8 @@ class Table:
     """A table at ``path``. A change reads and rewrites only the days it touches.
 
     Days are ISO texts taken from ``day_column``; rows with equal ``keys`` must share their day.
-    With ``distribute_by``, each file of a day holds a narrow range of those columns. Rows inside a
-    file follow ``sort_by``. One job at a time may write to a table.
+    A day's rows are dealt to its files by a hash of ``distribute_by``, and inside a file they follow
+    ``sort_by``. One job at a time may write to a table.
     """
 
     spark: SparkSession
@@ -58,7 +59,8 @@ class Table:
         stored = self.days()
         if not stored or self.day_column is None:
             return stored
-        return sorted({day for (day,) in batch.select(self._day()).distinct().collect()}.intersection(stored))
+        days = batch.select(day_of(self.day_column)).distinct().collect()
+        return sorted({str(day or UNDATED) for (day,) in days}.intersection(stored))
 
     def read(self, days: Collection[str] | None = None, after_release: int = 0) -> DataFrame:
         """The current rows: of some ``days`` only, or only those written after a release, if asked."""
@@ -139,25 +141,25 @@ class Table:
     def _schema(self, release: Release) -> StructType:
         return StructType.fromJson(release.schema) if release.schema else self.declared
 
-    def _day(self) -> Column:
-        return F.coalesce(day_of(self.day_column).cast("string"), F.lit(UNDATED))
-
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.load(paths, self.file_format, schema, **self.options)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        by_day = []
+        """Write few, evenly sized files. Rebalancing joins small days and splits a day or station that is large."""
+        by_day, shares = [], list(self.distribute_by)
         if self.day_column:
             name = DAY_FOLDER
             while name in rows.columns:
                 name += "_"
-            rows, by_day = rows.withColumn(name, self._day()), [name]
-        if self.distribute_by:
-            rows = in_ranges(rows, list(dict.fromkeys([*by_day, *self.distribute_by, *self.sort_by])))
-        else:
-            rows = rows.hint("rebalance", *by_day)
+            rows, by_day = rows.withColumn(name, day_of(self.day_column)), [name]
+        if by_day and shares:
+            buckets = setting(self.spark, "bucketsPerDay", max(self.spark.sparkContext.defaultParallelism // 4, 1))
+            rows, shares = rows.withColumn("_bucket", F.pmod(F.xxhash64(*shares), buckets)), ["_bucket"]
+        rows = rows.hint("rebalance", *by_day, *shares)
+        if "_bucket" in shares:
+            rows = rows.drop("_bucket")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*by_day, *self.sort_by)
         writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **self.options)

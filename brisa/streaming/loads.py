@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from brisa.operators.joins import with_keys_in
-from brisa.operators.polls import LOCATIONS, POLL_ORDER, measurement_rows, newest_poll, station_rows
+from brisa.operators.polls import LOCATIONS, POLL_ORDER, measurement_columns, newest_poll, station_columns
 from brisa.plans.loads.polled import screen_and_load
 from brisa.schemas import BIGINT, TIMESTAMP, struct
 from brisa.sources.inputs import Inputs
@@ -24,14 +24,15 @@ class _Load(PollStreamJob):
     """
 
     @abstractmethod
-    def rows(self, checked: DataFrame) -> DataFrame:
-        """One row of the table per usable poll, with the poll's order columns."""
+    def columns(self) -> list[Column | str]:
+        """A parsed poll as a row of the table, with the poll's order columns."""
 
     def process(self, batch: DataFrame) -> None:
-        screen_and_load(self.warehouse, self.endpoint, batch, self.inputs.registry(), self._upsert)
+        registry = self.inputs.registry()
+        screen_and_load(self.warehouse, self.endpoint, batch, registry, self.columns(), self._upsert)
 
-    def _upsert(self, checked: DataFrame) -> None:
-        table, rows = self.table, self.rows(checked)
+    def _upsert(self, rows: DataFrame) -> None:
+        table = self.table
         columns = struct(table.declared, fetched_at=TIMESTAMP, poll_id=BIGINT)
         winners = self.warehouse.table(f"ledgers/{self.name}", columns, day_column=table.day_column)
         if days := winners.merge(rows, lambda both: newest_poll(both, table.keys)):
@@ -48,8 +49,8 @@ class StationLoad(_Load):
     def table(self) -> Table:
         return self.warehouse.stations
 
-    def rows(self, checked: DataFrame) -> DataFrame:
-        return station_rows(checked)
+    def columns(self) -> list[Column | str]:
+        return station_columns()
 
 
 class MeasurementLoad(_Load):
@@ -61,9 +62,9 @@ class MeasurementLoad(_Load):
     def table(self) -> Table:
         return self.warehouse.measurements
 
-    def rows(self, checked: DataFrame) -> DataFrame:
+    def columns(self) -> list[Column | str]:
         self.warehouse.check_grain()
-        return measurement_rows(checked, self.warehouse.grain)
+        return measurement_columns(self.warehouse.grain)
 
 
 def stream_load_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.times import hour_number, hours, midnight_of
-from brisa.operators.polls import POLL_ORDER, measurement_rows, newest_poll, parse_latest
+from brisa.operators.polls import POLL_ORDER, measurement_columns, newest_poll, parse_latest, usable
 from brisa.plans.loads.staged import stage_and_upsert
 from brisa.runtime import side_by_side
 from brisa.schemas import (
@@ -58,7 +58,7 @@ class DailySnapshot(LedgerJob):
         )
 
     def entries(self, polls: DataFrame) -> DataFrame:
-        return measurement_rows(parse_latest(polls), "day")
+        return usable(parse_latest(polls)).select(measurement_columns("day"))
 
     def fold(self, new: DataFrame, mark: int) -> None:
         def combine(snapshots: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ class HourlySnapshot(PollStreamJob):
         return self.warehouse.table(self.name, MEASUREMENTS, keys=MEASUREMENT_KEY, day_column="date")
 
     def prepare(self, polls: DataFrame) -> DataFrame:
-        rows = measurement_rows(parse_latest(polls))
+        rows = usable(parse_latest(polls)).select(measurement_columns())
         timed = rows.withColumn("event_time", F.timestamp_seconds(hour_number("date") * 3600))
         windowed = timed.withWatermark("event_time", self.patience).select(
             F.window("event_time", "1 hour"), *rows.columns
