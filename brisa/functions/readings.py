@@ -33,6 +33,8 @@ def last_index(values: Column, wanted: Column) -> Column:
 
 
 def parameter_columns(names: Iterable[str]) -> list[Column]:
-    """Pivot a poll's ``items`` in place: each plain name takes its last item's value, even a null."""
-    place = "int(array_position(reverse(items.parameter), '{0}')) - 1"
-    return [F.expr(f"get(reverse(items.value), {place.format(name)}) AS `{name}`") for name in names]
+    """Pivot a parsed poll in place: each plain name takes its last item's value, even a null."""
+    return [
+        F.expr(f"get(values_backwards, int(array_position(names_backwards, '{name}')) - 1) AS `{name}`")
+        for name in names
+    ]

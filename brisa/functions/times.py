@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "America/Buenos_Aires"
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_TIME_TEXT = rf"^(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_CLOCK})?\z"
+_TIME_TEXT = rf"^(?!0000)(\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|[+-]{_CLOCK})?\z"
 
 
 def _column(value: Column | str) -> Column:
@@ -99,13 +99,7 @@ def utc_span(day: dt.date, zone: str = LOCAL_ZONE) -> tuple[dt.datetime, dt.date
 def parse_time(text: Column) -> Column:
     """The UTC time of ``YYYY-MM-DDThh:mm:ss[.ffffff][Z|±hh:mm]``, and null for any other text."""
     sign = F.substring(text, -6, 1)
-    offset = F.make_dt_interval(
-        hours=F.substring(text, -5, 2).try_cast("int"), mins=F.substring(text, -2, 2).try_cast("int")
-    )
-    wall_clock = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
-    return (
-        F.when(~text.rlike(_TIME_TEXT), None)
-        .when(sign == "+", wall_clock - offset)
-        .when(sign == "-", wall_clock + offset)
-        .otherwise(text.try_cast("timestamp_ntz"))
-    )
+    offset_hours, offset_minutes = (F.concat(sign, F.substring(text, start, 2)).try_cast("int") for start in (-5, -2))
+    offset = F.when(sign.isin("+", "-"), offset_hours * 60 + offset_minutes).otherwise(0)
+    wall_clock = F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
+    return wall_clock - F.expr("INTERVAL 1 MINUTE") * offset

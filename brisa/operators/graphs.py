@@ -1,94 +1,86 @@
-"""Spread labels along the links between nearby points, over any number of steps.
+"""Spread labels between nearby points, over any number of steps.
 
-One Spark job per step would take thousands of jobs along a road lined with stations. Instead, the
-edges are partitioned by region, each task follows its block of edges to the end, and only labels
-that cross into another block need a further pass. Regions that have settled drop out.
+One Spark job per step would take thousands of jobs along a road lined with stations. Instead, a task
+follows the steps inside a pair of chunks to their end, and only labels that have to travel on into
+a third chunk need a further pass. Chunks whose labels have settled drop out.
 """
 
 from __future__ import annotations
 
-import heapq
-import itertools
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.functions.geo import AXES
-from brisa.operators.joins import lookup_join, with_keys_in
-from brisa.operators.proximity import Links, group_of
-from brisa.runtime import checkpointed, ship_with_tasks
-
-# A region is 2**7 areas wide. A task holds this many Arrow batches of edges in memory at a time.
-REGION_BITS = 7
-BATCHES_PER_BLOCK = 50
-
-_LABELS = pa.schema({"depth": pa.int32(), "point": pa.int64(), "cost": pa.int32(), "label": pa.int64()})
-
-
-def _edges(near: Links, step_cost: int) -> DataFrame:
-    """A path leads from a point into its groups, along one link, and out to the other group's points."""
-
-    def way_out(group: str) -> Column:
-        return group_of(f"{group}.point", -F.col(f"{group}.depth"))
-
-    region = F.xxhash64(*(F.shiftright(f"area.{axis}", REGION_BITS) for axis in AXES))
-    return (
-        near.links.select(region, "area", "group", way_out("other"), F.lit(step_cost))
-        .union(near.members.select(region, "area", group_of("point"), "group", F.lit(0)))
-        .union(near.members.select(region, "area", way_out("group"), group_of("point"), F.lit(0)))
-        .toDF("region", "area", "source", "target", "step")
-    )
-
-
-def _follow(edges: pa.Table) -> pa.RecordBatch:
-    """Dijkstra's search over one block of edges, from every source that has a label."""
-    leaving, starts = defaultdict(list), set()
-    for *source, to_depth, to_point, step, cost, label in zip(*(column.to_pylist() for column in edges.columns)):
-        leaving[tuple(source)].append((step, (to_depth, to_point)))
-        if cost is not None:
-            starts.add((cost, label, tuple(source)))
-    queue, best = sorted(starts), {}
-    while queue:
-        cost, label, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = dict(zip(_LABELS.names, (*node, cost, label)))
-            for step, target in leaving.get(node, ()):
-                if target not in best:
-                    heapq.heappush(queue, (cost + step, label, target))
-    return pa.RecordBatch.from_pylist(list(best.values()), _LABELS)
-
-
-def _follow_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while block := list(itertools.islice(batches, BATCHES_PER_BLOCK)):
-        yield _follow(pa.Table.from_batches(block))
-
-
-def spread_labels(near: Links, seeds: DataFrame, step_cost: int) -> DataFrame:
-    """Each ``point`` that a seed point reaches, with the least ``cost`` and the smallest seed at that cost.
-
-    The seed is returned as ``label``. With a ``step_cost`` of 1, the cost counts links. With 0, and
-    every point a seed, the labels name the connected components.
+from brisa.functions.geo import AXES, chord_km
+from brisa.operators.blocks import km_between, map_blocks
+from brisa.operators.proximity import chunks_in_reach, in_chunks, with_chunk_rows
+from brisa.runtime import checkpointed, written
+from brisa.schemas import BIGINT, struct
+
+# The cost of a point that no seed has reached yet.
+_UNREACHED = 2**40
+_OFFERS = struct(point=BIGINT, cost=BIGINT, label=BIGINT)
+
+
+def _improvements(points: np.ndarray, reach: float, step_cost: int) -> tuple[np.ndarray, ...]:
+    """Dijkstra's search in one block, settling all points of an equal cost and label at once."""
+    near = km_between(points, points) <= reach
+    labels, ranks = np.unique(points["label"], return_inverse=True)
+    given = points["cost"] * len(labels) + ranks
+    best, waiting = given.copy(), near.sum(axis=1) > 1
+    while waiting.any() and (least := best[waiting].min()) < _UNREACHED * len(labels):
+        settled = waiting & (best == least)
+        waiting &= ~settled
+        np.minimum(best, least + step_cost * len(labels), out=best, where=near[settled].any(axis=0))
+    better = best < given
+    costs, ranks = np.divmod(best[better], len(labels))
+    return points["point"][better], costs, labels[ranks]
+
+
+def _measured_offers(state: DataFrame, pairs: DataFrame, reach: float, step_cost: int) -> DataFrame:
+    """The better labels that points get from steps inside each pair of chunks."""
+    together = F.when(F.col("one") == F.col("other"), F.col("ones")).otherwise(F.concat("ones", "others"))
+    blocks = with_chunk_rows(pairs.where(F.col("one") <= F.col("other")), state, state, "cost", "label")
+    blocks = blocks.select("one", "other", together.alias("points"))
+    return map_blocks(blocks, ["points"], lambda points: _improvements(points, reach, step_cost), _OFFERS)
+
+
+def _wholesale_offers(state: DataFrame, pairs: DataFrame, step_cost: int) -> DataFrame:
+    """For chunks that lie wholly in reach of each other, only each chunk's best label matters."""
+    best = state.groupBy(F.col("chunk").alias("one")).agg(F.min(F.struct("cost", "label")).alias("best"))
+    heard = pairs.join(best, "one").groupBy(F.col("other").alias("chunk")).agg(F.min("best").alias("best"))
+    return state.join(heard, "chunk").select("point", (F.col("best.cost") + step_cost).alias("cost"), "best.label")
+
+
+def _accepted(state: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each point with the best of its label and its offers, and whether that ``changed`` it."""
+    held = F.struct("cost", "label")
+    offered = state.join(offers.groupBy("point").agg(F.min(held).alias("offer")), "point", "left")
+    chosen = offered.withColumns({"best": F.least(held, "offer"), "changed": F.col("offer") < held})
+    return chosen.select("chunk", "point", *AXES, "best.*", "changed")
+
+
+def spread_labels(points: DataFrame, km: float, step_cost: int) -> DataFrame:
+    """Each ``point`` that steps of at most ``km`` connect with a point marked ``is_seed``.
+
+    It gets the least ``cost`` of such a path, and as ``label`` the smallest seed at that cost. With a
+    ``step_cost`` of 1 the cost counts steps. With 0, and every point a seed, the labels name the
+    connected components.
     """
-    ship_with_tasks(__name__)
-    edges = checkpointed(_edges(near, step_cost))
-    start = F.struct(F.lit(0).alias("cost"), F.col("point").alias("label"))
-    labels = seeds.select(group_of("point").alias("node"), start.alias("best"))
-    unsettled = lookup_join(edges, labels.toDF("source", "from"), ["source"], "left")
+    cost = F.when(F.col("is_seed"), 0).otherwise(_UNREACHED).alias("cost")
+    state = in_chunks(points).select("chunk", "point", *AXES, cost, F.col("point").alias("label"))
+    pairs = active = checkpointed(chunks_in_reach(state, state, km))
+    crossing = F.col("one") != F.col("other")
+    wholly_near = crossing & (F.col("at_most") <= chord_km(km))
+    any_crossing, any_wholly_near = pairs.agg(F.bool_or(crossing), F.bool_or(wholly_near)).first()
+
     while True:
-        blocks = unsettled.hint("rebalance", "region").sortWithinPartitions("region", "area")
-        found = blocks.select("source.*", "target.*", "step", "from.*").toDF(*"abcdefg").mapInArrow(
-            _follow_blocks, "depth int, point bigint, cost int, label bigint"
-        )
-        offers = labels.union(found.select(F.struct("depth", "point"), F.struct("cost", "label")))
-        labels = checkpointed(offers.groupBy("node").agg(F.min("best").alias("best")))
-
-        labelled = lookup_join(edges, labels.toDF("source", "from"), ["source"], "left")
-        both_ends = lookup_join(labelled.where(F.col("from").isNotNull()), labels.toDF("target", "to"), ["target"], "left")
-        offer = F.col("from").withField("cost", F.col("from.cost") + F.col("step"))
-        regions = checkpointed(both_ends.where(F.col("to").isNull() | (offer < F.col("to"))).select("region").distinct())
-        if regions.isEmpty():
-            return labels.where(F.col("node.depth") == 0).select("node.point", "best.*")
-        unsettled = with_keys_in(labelled, regions, ["region"])
+        offers = _measured_offers(state, active.where(~wholly_near), chord_km(km), step_cost).select(_OFFERS.names)
+        if any_wholly_near:
+            offers = offers.unionByName(_wholesale_offers(state, active.where(wholly_near), step_cost))
+        state = written(_accepted(state, offers))
+        changed = state.where("changed").select("chunk").distinct()
+        ends = pairs.where(crossing).withColumn("chunk", F.explode(F.array("one", "other")))
+        active = ends.join(changed, "chunk").drop("chunk").distinct()
+        if not any_crossing or (active := checkpointed(active)).isEmpty():
+            return state.where(F.col("cost") < _UNREACHED).select("point", F.col("cost").cast("int"), "label")

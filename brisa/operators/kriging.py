@@ -1,29 +1,33 @@
 """Ordinary kriging: estimates between measured places, weighted by how fast values part with distance.
 
-The measured places are *supports*: rows with ``day``, ``value``, ``stations`` and ``x``, ``y``, ``z``,
-at most one per day in each cube of ``SUPPORT_KM``. Geometry then bounds how many lie around a tile,
-however many stations crowd there, and each tile and day is one small linear system.
+The stations of each small cube are first pooled into one *support*. Geometry then bounds how many
+supports lie around a map tile, however many stations crowd there, so that each tile and day is one
+small linear system.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brisa.functions.geo import AXES, cube, cubes_around, length_km
-from brisa.runtime import ship_with_tasks
+from brisa.functions.geo import AXES, EARTH_RADIUS_KM, cube, length_km
+from brisa.operators.blocks import km_between, map_blocks
+from brisa.schemas import doubles
 
 SUPPORT_KM = 3.0
-# The side of a tile. An estimate uses every support in its tile and the touching ones.
-REACH_KM = 15.0
+TILES_PER_DEGREE = 2
+# A tile's estimates use every support that lies in it or within this distance of it.
+REACH_KM = 20.0
+# The width of the distance bins that the variogram is fitted to.
 LAG_KM = 1.5
 _LEAST_VARIANCE = 1e-6
 
+_TILE_DAY = ["column", "row", "day"]
+
 
 @dataclass(frozen=True)
 class Variogram:
@@ -39,17 +43,35 @@ class Variogram:
 
 
 def pooled_supports(values: DataFrame) -> DataFrame:
-    """Pool the stations of each small cube and day into their mean value at their mean position."""
+    """Pool rows with ``day``, ``value``, ``x``, ``y`` and ``z`` into their means per small cube and day."""
     means = (F.avg(name).alias(name) for name in ("value", *AXES))
     return values.groupBy("day", cube(SUPPORT_KM).alias("cube")).agg(F.count("*").alias("stations"), *means)
 
 
+def _in_tiles(supports: DataFrame, reach_km: float) -> DataFrame:
+    """A copy of each support for the ``column`` and ``row`` of every tile within ``reach_km`` of it."""
+
+    def tiles(centre: Column, degrees: Column) -> Column:
+        return F.sequence(*(F.floor(edge * TILES_PER_DEGREE) for edge in (centre - degrees, centre + degrees)))
+
+    longitude, latitude = F.degrees(F.atan2("y", "x")), F.degrees(F.atan2("z", F.hypot("x", "y")))
+    north = F.lit(math.degrees(reach_km / EARTH_RADIUS_KM))
+    east = F.least(north / F.cos(F.radians(latitude)), F.lit(180.0))
+    half_turn = 180 * TILES_PER_DEGREE
+    columns = F.transform(tiles(longitude, east), lambda column: F.pmod(column + half_turn, 2 * half_turn) - half_turn)
+    return (
+        supports.withColumn("row", F.explode(tiles(latitude, north)))
+        .where(F.col("row").between(-half_turn // 2, half_turn // 2 - 1))
+        .withColumn("column", F.explode(F.array_distinct(columns)))
+    )
+
+
 def fit_variogram(supports: DataFrame) -> Variogram:
-    """Fit an exponential variogram to the differences between supports of one day, binned by distance."""
+    """Fit an exponential variogram to the differences between nearby supports of one day."""
     place = F.struct("cube", "value", *AXES)
-    ones = supports.select("day", F.explode(cubes_around(cube(REACH_KM))).alias("tile"), place.alias("one"))
-    others = supports.select("day", cube(REACH_KM).alias("tile"), place.alias("other"))
-    pairs = ones.join(others, ["day", "tile"]).where(F.col("one.cube") < F.col("other.cube")).select(
+    ones = _in_tiles(supports, REACH_KM).select(*_TILE_DAY, place.alias("one"))
+    others = _in_tiles(supports, 0.0).select(*_TILE_DAY, place.alias("other"))
+    pairs = ones.join(others, _TILE_DAY).where(F.col("one.cube") < F.col("other.cube")).select(
         length_km(*(F.col(f"one.{axis}") - F.col(f"other.{axis}") for axis in AXES)).alias("km"),
         ((F.col("one.value") - F.col("other.value")) ** 2 / 2).alias("semivariance"),
     )
@@ -70,50 +92,47 @@ def _fit_bins(km: np.ndarray, semivariance: np.ndarray, pairs: np.ndarray) -> Va
     return Variogram(*map(float, min(fits)[1:]))
 
 
-def _solve(supports: np.ndarray, targets: np.ndarray, variogram: Variogram) -> np.ndarray:
-    """Estimate, variance and distance to the nearest support, for the targets of one tile and day."""
-    places, values, count = supports[:, :3], supports[:, 3], len(supports)
-    between = np.linalg.norm(places[:, None] - places, axis=2)
-    to_targets = np.linalg.norm(places[:, None] - targets[:, :3], axis=2)
+def _on_sphere(longitude: np.ndarray, latitude: np.ndarray) -> dict[str, np.ndarray]:
+    east, north = np.radians(longitude), np.radians(latitude)
+    ring = EARTH_RADIUS_KM * np.cos(north)
+    return {"x": ring * np.cos(east), "y": ring * np.sin(east), "z": EARTH_RADIUS_KM * np.sin(north)}
+
+
+def _solve(supports: np.ndarray, to_targets: np.ndarray, variogram: Variogram) -> tuple[np.ndarray, np.ndarray]:
+    """The estimates and their variances at targets with the given distances to the supports."""
+    count, between = len(supports), km_between(supports, supports)
     # The last row and column make the weights add up to one.
     system = np.ones((count + 1, count + 1))
     system[:count, :count] = variogram.covariance(between) + variogram.nugget * np.eye(count)
     system[count, count] = 0.0
-    wanted = np.vstack([variogram.covariance(to_targets), np.ones(len(targets))])
+    wanted = np.vstack([variogram.covariance(to_targets), np.ones(to_targets.shape[1])])
     weights = np.linalg.solve(system, wanted)
     variance = variogram.nugget + variogram.sill - (weights * wanted).sum(axis=0)
-    return np.column_stack([values @ weights[:count], np.maximum(variance, 0.0), to_targets.min(axis=0)])
-
+    return supports["value"] @ weights[:count], np.maximum(variance, 0.0)
 
-def _matrices(lists: pa.Array, width: int) -> list[np.ndarray]:
-    """Each row's list of equally long arrays as one matrix."""
-    stacked = lists.flatten().flatten().to_numpy().reshape(-1, width)
-    return np.split(stacked, np.cumsum(lists.value_lengths().to_numpy())[:-1])
 
+def krige_grid(supports: DataFrame, variogram: Variogram, nodes_per_degree: int, cover_km: float) -> DataFrame:
+    """Per day, the ``estimate`` and its ``variance`` at each grid node within ``cover_km`` of a support.
 
-def krige(supports: DataFrame, targets: DataFrame, variogram: Variogram) -> DataFrame:
-    """For each day, the ``estimate`` at every target near a support, its ``variance`` and ``nearest_km``.
-
-    Targets are the nodes of a map grid, with ``longitude``, ``latitude``, ``x``, ``y`` and ``z``. The
-    variance is that of the error against a new station at the target, noise included.
+    The variance is that of the error against a new station at the node, noise included. ``stations``
+    counts those that the estimate draws on, and ``nearest_km`` tells how close their supports come.
     """
-    tiles = targets.groupBy(cube(REACH_KM).alias("tile")).agg(
-        F.collect_list(F.array(*AXES, "longitude", "latitude")).alias("targets")
-    )
-    reaching = supports.withColumn("tile", F.explode(cubes_around(cube(REACH_KM)))).join(tiles, "tile", "left_semi")
-    systems = reaching.groupBy("tile", "day").agg(
-        F.sum("stations").alias("stations"), F.sort_array(F.collect_list(F.array(*AXES, "value"))).alias("supports")
+    if nodes_per_degree % TILES_PER_DEGREE:
+        raise ValueError(f"nodes_per_degree must be a multiple of {TILES_PER_DEGREE}")
+    per_tile = nodes_per_degree // TILES_PER_DEGREE
+    steps_east, steps_north = np.indices((per_tile, per_tile)).reshape(2, -1)
+
+    def estimate_tile(known: np.ndarray) -> tuple[np.ndarray, ...]:
+        longitude = (known["column"][0] * per_tile + steps_east) / nodes_per_degree
+        latitude = (known["row"][0] * per_tile + steps_north) / nodes_per_degree
+        km = km_between(known, _on_sphere(longitude, latitude))
+        nearest = km.min(axis=0)
+        covered = nearest <= cover_km
+        return longitude[covered], latitude[covered], *_solve(known, km[:, covered], variogram), nearest[covered]
+
+    tiles = _in_tiles(supports, REACH_KM).groupBy(*_TILE_DAY).agg(
+        F.sum("stations").alias("stations"),
+        F.sort_array(F.collect_list(F.struct(*AXES, "value", "column", "row"))).alias("known"),
     )
-    results = ("longitude", "latitude", "estimate", "variance", "nearest_km")
-
-    def solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known, asked = _matrices(batch["supports"], 4), _matrices(batch["targets"], 5)
-            solved = np.vstack([_solve(*system, variogram) for system in zip(known, asked)])
-            numbers = np.hstack([np.vstack(asked)[:, 3:], solved])
-            heads = batch.select(["day", "stations"]).take(batch["targets"].value_parent_indices())
-            yield pa.record_batch([*heads.columns, *numbers.T], ["day", "stations", *results])
-
-    ship_with_tasks(__name__)
-    schema = ", ".join(["day date", "stations bigint", *(f"{name} double" for name in results)])
-    return systems.join(tiles, "tile").drop("tile").mapInArrow(solve_tiles, schema)
+    results = doubles(["longitude", "latitude", "estimate", "variance", "nearest_km"])
+    return map_blocks(tiles, ["known"], estimate_tile, results).drop("column", "row")

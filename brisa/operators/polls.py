@@ -64,11 +64,16 @@ def _is_empty(values: Column) -> Column:
 
 
 def parse_latest(polls: DataFrame) -> DataFrame:
-    """Add ``items``, the first result's measurements, and the ``reason`` why a poll is unusable."""
+    """Add ``items``, the first result's measurements, and the ``reason`` why a poll is unusable.
+
+    For the pivot, which wants the last item of a name, their names and values are also listed backwards.
+    """
     parsed, result, reason = _parsed(polls, _LATEST_RESULT)
     items = result["measurements"]
     reason = reason.when(_is_empty(items), "no_measurements")
-    return parsed.withColumns({"endpoint": F.lit(LATEST), "reason": reason, "items": items}).drop("_answer")
+    backwards = {"names_backwards": F.reverse(items["parameter"]), "values_backwards": F.reverse(items["value"])}
+    added = {"endpoint": F.lit(LATEST), "reason": reason, "items": items, **backwards}
+    return parsed.withColumns(added).drop("_answer")
 
 
 def parse_locations(polls: DataFrame) -> DataFrame:
@@ -138,9 +143,8 @@ def measurement_columns(grain: str = "hour", parameters: Sequence[str] = PARAMET
 
 
 def item_columns(grain: str = "hour") -> list[Column | str]:
-    """As :func:`measurement_columns`, but with the names and values of ``items`` left to pivot later."""
-    items = F.arrays_zip(F.col("items.parameter").alias("parameter"), F.col("items.value").alias("value"))
-    return [*measurement_columns(grain, ()), items.alias("items")]
+    """As :func:`measurement_columns`, but with the items' names and values left to pivot later."""
+    return [*measurement_columns(grain, ()), "names_backwards", "values_backwards"]
 
 
 def newest_measurements(

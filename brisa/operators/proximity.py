@@ -1,173 +1,102 @@
-"""Exact searches by distance that do not list all the pairs in a crowded place.
+"""Exact searches by distance in which no pair of points ever becomes a row.
 
-Points (``point``, ``longitude``, ``latitude``) are put into cubes as wide as the search radius, and
-touching cubes are compared by their bounding boxes. Where one of two cubes holds few points, the
-distances are measured. Where both are crowded, either the boxes settle the matter for all their
-points at once, or both cubes are halved and their parts compared in turn.
+Points (``point``, ``longitude``, ``latitude``) are sorted along a space-filling curve and cut into
+*chunks* of bounded size, so a crowded place simply has more and smaller chunks. Spark pairs up the
+chunks whose bounding boxes are in reach of each other, and a task measures one pair at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import reduce
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brisa.functions.geo import AXES, cartesian, chord_km, cube, cubes_around, great_circle_km, length_km
-from brisa.operators.joins import lookup_join, with_keys_in
-from brisa.runtime import checkpointed, setting
+from brisa.functions.geo import AXES, KM_DECIMALS, cartesian, chord_km, cube, cubes_around, length_km
+from brisa.operators.blocks import block_rows, km_between, map_blocks
+from brisa.operators.joins import lookup_join
+from brisa.runtime import checkpointed
+from brisa.schemas import BIGINT, DOUBLE, struct
 
-CROWDED_ABOVE = 32
-MAX_DEPTH = 24
-# Boxes decide only with this margin, so borderline pairs are always left to the great-circle formula.
-MARGIN_KM = 1e-8
+# No chunk reaches beyond one cube of this side, which is also the longest distance to search by.
+REGION_KM = 1_024.0
+# The curve tells apart places that are a region's side over 2**20, or about a metre, from each other.
+_CURVE_BITS = 20
+# Boxes decide only with this margin, so borderline pairs are always measured.
+_MARGIN_KM = 10.0 ** (1 - KM_DECIMALS)
 
 
-@dataclass(frozen=True)
-class Links:
-    """Who is within the radius of whom, in terms of groups of points.
+def at_points(stations: DataFrame, *also_by: str) -> tuple[DataFrame, DataFrame]:
+    """Merge stations at one position into one point, named by their smallest id, before any search.
 
-    For each row of ``links``, every point of ``group`` is near every point of ``other``. Each ordered
-    pair of near points, a point with itself too, is covered by exactly one row. A group is a struct
-    of ``depth`` and ``point``: at depth 0 that point alone, otherwise those listed in ``members``.
-    Both tables have ``area``, the widest cube around the group.
+    Returns the points with their number of ``stations``, and the stations with their ``point``.
+    Stations that differ in ``also_by`` stay separate points.
     """
-
-    links: DataFrame
-    members: DataFrame
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The points still in play at one cube size, and the ``pairs`` of their cubes with a ``verdict``."""
-
-    depth: int
-    left: DataFrame
-    right: DataFrame
-    pairs: DataFrame
-    verdicts: frozenset[str]
-
-    def with_verdict(self, verdict: str) -> DataFrame:
-        return self.pairs.where(F.col("verdict") == verdict)
+    position = ["longitude", "latitude", *also_by]
+    points = checkpointed(
+        stations.groupBy(*position).agg(F.min("location_id").alias("point"), F.count("*").alias("stations"))
+    )
+    return points, lookup_join(stations, points.drop("stations"), position)
 
 
-def group_of(point: Column | str, depth: Column | int = 0) -> Column:
-    """The name of a group; by default the one that holds just ``point``."""
-    return F.named_struct(F.lit("depth"), F.lit(depth), F.lit("point"), point)
+def _place_on_curve() -> Column:
+    """The Z-order of a point in its region: the bits of its three coordinates, taken in turn."""
+    bits = " + ".join(
+        f"shiftleft(bigint(getbit(floor({axis} * {2**_CURVE_BITS / REGION_KM}), bit)), 3 * bit + {turn})"
+        for turn, axis in enumerate(AXES)
+    )
+    return F.expr(f"aggregate(sequence(0, {_CURVE_BITS - 1}), 0L, (place, bit) -> place + {bits})")
 
 
-def _boxes(points: DataFrame, name: str, *also_by: str) -> DataFrame:
-    box = F.struct(
-        F.count("*").alias("size"),
-        F.min("point").alias("first"),
-        F.array(*map(F.min, AXES)).alias("low"),
-        F.array(*map(F.max, AXES)).alias("high"),
-    )
-    return points.groupBy(*also_by, F.col("cell").alias(f"{name}_cell")).agg(box.alias(name))
+def in_chunks(points: DataFrame) -> DataFrame:
+    """Add ``x``, ``y``, ``z`` and the ``chunk``. A checkpoint pins the chunks' sampled borders."""
+    placed = points.withColumns(cartesian()).withColumns({"region": cube(REGION_KM), "place": _place_on_curve()})
+    in_order = placed.repartitionByRange("region", "place", "point").sortWithinPartitions("region", "place")
+    run = F.floor(F.monotonically_increasing_id() / block_rows(points.sparkSession))
+    return checkpointed(in_order.withColumn("chunk", F.struct("region", run.alias("run"))).drop("region", "place"))
 
 
-def _with_distance_bounds(pairs: DataFrame) -> DataFrame:
+def chunks_in_reach(left: DataFrame, right: DataFrame, km: float) -> DataFrame:
+    """The chunks ``one`` and ``other`` that may hold points within ``km``, and bounds on their distances."""
+    if km > REGION_KM:
+        raise ValueError(f"cannot search further than {REGION_KM} km")
+    corners = F.array(*map(F.min, AXES)), F.array(*map(F.max, AXES))
+    ones = left.groupBy("chunk").agg(*corners).toDF("one", "one_low", "one_high")
+    others = right.groupBy("chunk").agg(*corners).toDF("other", "other_low", "other_high")
+    around = ones.withColumn("region", F.explode(cubes_around(F.col("one.region"))))
     gaps = [
-        (F.col("one.low")[axis] - F.col("other.high")[axis], F.col("other.low")[axis] - F.col("one.high")[axis])
+        (F.col("one_low")[axis] - F.col("other_high")[axis], F.col("other_low")[axis] - F.col("one_high")[axis])
         for axis in range(len(AXES))
     ]
-    return pairs.withColumns({
-        "at_least": length_km(*(F.greatest(*gap, F.lit(0.0)) for gap in gaps)) - MARGIN_KM,
-        "at_most": length_km(*(F.least(*gap) for gap in gaps)) + MARGIN_KM,
-    })
-
-
-def _halved(points: DataFrame, name: str, pairs: DataFrame, side: float) -> DataFrame:
-    """The points of the cubes on one side of ``pairs``, moved into smaller cubes."""
-    kept = with_keys_in(points, pairs.select(F.col(f"{name}_cell").alias("cell")), ["cell"])
-    return checkpointed(kept.withColumns({f"{name}_parent": F.col("cell"), "cell": cube(side)}))
-
-
-def _levels(
-    left: DataFrame, right: DataFrame, km: float, settle: Callable[[DataFrame], DataFrame]
-) -> Iterator[_Level]:
-    """Compare ever smaller cubes. ``settle`` drops needless pairs of them and marks others ``settled``."""
-    side = chord_km(km) + MARGIN_KM
-    crowded_above = setting(left.sparkSession, "crowdedAbove", CROWDED_ABOVE)
-    in_cubes = {"area": cube(side), "cell": cube(side)}
-    left, right = (points.withColumns(cartesian()).withColumns(in_cubes) for points in (left, right))
-    around = _boxes(left, "one").withColumn("other_cell", F.explode(cubes_around(F.col("one_cell"))))
-    pairs = around.join(_boxes(right, "other"), "other_cell")
-
-    for depth in range(1, MAX_DEPTH + 1):
-        few = (F.least("one.size", "other.size") <= crowded_above) | F.lit(depth == MAX_DEPTH)
-        verdict = F.when(few, "measure").when(F.col("settled"), "whole").otherwise("halve")
-        in_reach = _with_distance_bounds(pairs).where(F.col("at_least") <= chord_km(km))
-        pairs = checkpointed(settle(in_reach).withColumn("verdict", verdict))
-        level = _Level(depth, left, right, pairs, frozenset(pairs.agg(F.collect_set("verdict")).first()[0]))
-        yield level
-        if "halve" not in level.verdicts:
-            return
-        undecided, side = level.with_verdict("halve").select("one_cell", "other_cell"), side / 2
-        left, right = _halved(left, "one", undecided, side), _halved(right, "other", undecided, side)
-        pairs = (
-            undecided.toDF("one_parent", "other_parent")
-            .join(_boxes(left, "one", "one_parent"), "one_parent")
-            .join(_boxes(right, "other", "other_parent"), "other_parent")
-        )
-
-
-def _measured(level: _Level, km: float) -> DataFrame:
-    """The points ``one`` and ``other`` within ``km``, from the pairs of cubes that are to be measured."""
-    place = F.struct("point", "longitude", "latitude")
-    ones = level.left.select("area", F.col("cell").alias("one_cell"), place.alias("one"))
-    others = level.right.select(F.col("cell").alias("other_cell"), place.alias("other"))
-    probes = lookup_join(ones, level.with_verdict("measure").select("one_cell", "other_cell"), ["one_cell"])
-    pairs = lookup_join(others, probes, ["other_cell"])
-    return pairs.withColumn("km", great_circle_km(F.col("one"), F.col("other"))).where(F.col("km") <= km)
-
-
-def links_within(points: DataFrame, km: float) -> Links:
-    """Link the points that are at most ``km`` apart on the great circle."""
-
-    def settle(pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("settled", F.col("at_most") <= chord_km(km))
-
-    links, members = [], []
-    for level in _levels(points, points, km, settle):
-        ends = group_of("one.point").alias("group"), group_of("other.point").alias("other")
-        links.append(_measured(level, km).select("area", *ends))
-        members.append(level.left.select("area", group_of("point").alias("group"), "point").limit(0))
-        if "whole" in level.verdicts:
-            whole = level.with_verdict("whole").select(
-                F.col("one_cell").alias("cell"),
-                group_of("one.first", level.depth).alias("group"),
-                group_of("other.first", level.depth).alias("other"),
-            )
-            area = F.struct(*(F.shiftright(f"cell.{axis}", level.depth - 1).alias(axis) for axis in AXES))
-            links.append(whole.select(area.alias("area"), "group", "other"))
-            grouped = lookup_join(level.left, whole.select("cell", "group").distinct(), ["cell"])
-            members.append(grouped.select("area", "group", "point"))
-    return Links(*(reduce(DataFrame.unionByName, parts) for parts in (links, members)))
-
-
-def nearest_within(points: DataFrame, targets: DataFrame, km: float) -> DataFrame:
-    """Each ``point`` that has a target within ``km``, and the ``nearest``; ties go to the smaller id."""
+    pairs = around.join(others, F.col("region") == F.col("other.region")).select(
+        "one",
+        "other",
+        (length_km(*(F.greatest(*gap, F.lit(0.0)) for gap in gaps)) - _MARGIN_KM).alias("at_least"),
+        (length_km(*(F.least(*gap) for gap in gaps)) + _MARGIN_KM).alias("at_most"),
+    )
+    return pairs.where(F.col("at_least") <= chord_km(km))
 
-    def drop_beaten(pairs: DataFrame) -> DataFrame:
-        bounded = pairs.withColumn("best", F.min("at_most").over(Window.partitionBy("one_cell")))
-        return bounded.where(F.col("at_least") <= F.col("best")).withColumn("settled", F.lit(False))
 
-    found = (_measured(level, km) for level in _levels(points, targets, km, drop_beaten))
-    nearest = F.min(F.struct("km", "other.point"))["point"]
-    return reduce(DataFrame.unionByName, found).groupBy("one.point").agg(nearest.alias("nearest"))
+def with_chunk_rows(pairs: DataFrame, left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
+    """Each pair of chunks with its points as the blocks ``ones`` and ``others``."""
+    rows = F.collect_list(F.struct("point", *AXES, *columns))
+    return (
+        pairs.select("one", "other")
+        .join(left.groupBy("chunk").agg(rows).toDF("one", "ones"), "one")
+        .join(right.groupBy("chunk").agg(rows).toDF("other", "others"), "other")
+    )
 
 
-def at_points(stations: DataFrame, *also_by: str) -> tuple[DataFrame, DataFrame]:
-    """Merge stations at one position into one point, named by their smallest id, before any search.
+def nearest_within(points: DataFrame, targets: DataFrame, km: float) -> DataFrame:
+    """Each ``point`` that has a target within ``km``, and the ``nearest``; ties go to the smaller id."""
 
-    Returns the points with their number of ``stations``, and the stations with their ``point``.
-    Stations that differ in ``also_by`` stay separate points.
-    """
-    position = ["longitude", "latitude", *also_by]
-    points = checkpointed(
-        stations.groupBy(*position).agg(F.min("location_id").alias("point"), F.count("*").alias("stations"))
-    )
-    return points, lookup_join(stations, points.drop("stations"), position)
+    def nearest_in_block(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
+        others = others[others["point"].argsort()]
+        distances = km_between(ones, others)
+        return ones["point"], others["point"][distances.argmin(axis=1)], distances.min(axis=1)
+
+    points, targets = in_chunks(points), in_chunks(targets)
+    pairs = chunks_in_reach(points, targets, km).withColumn("best", F.min("at_most").over(Window.partitionBy("one")))
+    blocks = with_chunk_rows(pairs.where(F.col("at_least") <= F.col("best")), points, targets)
+    found = map_blocks(blocks, ["ones", "others"], nearest_in_block, struct(point=BIGINT, target=BIGINT, km=DOUBLE))
+    nearest = F.min(F.struct("km", "target"))["target"]
+    return found.where(F.col("km") <= chord_km(km)).groupBy("point").agg(nearest.alias("nearest"))

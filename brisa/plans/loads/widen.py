@@ -17,8 +17,8 @@ from brisa.sources.warehouse import Warehouse
 
 
 def parameters_sent(polls: DataFrame) -> DataFrame:
-    """The ``parameter`` of every named item in the polls' ``items``."""
-    names = polls.select(F.explode("items.parameter").alias("parameter"))
+    """The ``parameter`` of every named item of the polls."""
+    names = polls.select(F.explode("names_backwards").alias("parameter"))
     return names.where(F.col("parameter").isNotNull())
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.functions.geo import EARTH_RADIUS_KM, cartesian
-from brisa.operators.kriging import fit_variogram, krige, pooled_supports
+from brisa.functions.geo import cartesian
+from brisa.operators.kriging import fit_variogram, krige_grid, pooled_supports
 from brisa.operators.series import daily_pm25
 from brisa.operators.stations import placed_stations
 from brisa.runtime import checkpointed
@@ -21,39 +19,17 @@ COVER_KM = 10.0
 _NINETY_PERCENT = 1.645
 
 
-def map_nodes(placed: DataFrame, per_degree: int = NODES_PER_DEGREE) -> DataFrame:
-    """The nodes of a longitude-latitude grid in a box of ``COVER_KM`` around each station."""
-    full_turn = 360 * per_degree
-    rows = math.ceil(math.degrees(COVER_KM / EARTH_RADIUS_KM) * per_degree)
-    columns = F.least(F.ceil(rows / F.cos(F.radians(F.col("row") / per_degree))), F.lit(full_turn // 2))
-    nearest = placed.select(
-        F.rint(F.col("longitude") * per_degree).cast("bigint").alias("column"),
-        F.rint(F.col("latitude") * per_degree).cast("bigint").alias("row"),
-    )
-    around = (
-        nearest.distinct()
-        .withColumn("row", F.explode(F.sequence(F.col("row") - rows, F.col("row") + rows)))
-        .where(F.abs("row") <= 90 * per_degree)
-        .withColumn("column", F.explode(F.sequence(F.col("column") - columns, F.col("column") + columns)))
-    )
-    wrapped = F.pmod(F.col("column") + full_turn // 2, F.lit(full_turn)) - full_turn // 2
-    nodes = around.select((wrapped / per_degree).alias("longitude"), (F.col("row") / per_degree).alias("latitude"))
-    return nodes.distinct().withColumns(cartesian())
-
-
 def daily_surface(measurements: DataFrame, stations: DataFrame, per_degree: int = NODES_PER_DEGREE) -> DataFrame:
     """Kriged ``pm25`` per local day and map node, with a 90 percent range for a new station there.
 
     The field is modelled on the log scale, so the estimate is a median and the range is never negative.
     ``stations`` counts those that the estimate draws on, and ``nearest_km`` tells how close they come.
     """
-    placed = placed_stations(stations)
-    values = daily_pm25(measurements).join(placed.withColumns(cartesian()), "location_id")
+    values = daily_pm25(measurements).join(placed_stations(stations).withColumns(cartesian()), "location_id")
     supports = checkpointed(pooled_supports(values.withColumn("value", F.log1p("pm25"))))
-    estimates = krige(supports, map_nodes(placed, per_degree), fit_variogram(supports))
     margin = F.sqrt("variance") * _NINETY_PERCENT
     levels = {"pm25": F.lit(0.0), "pm25_low": -margin, "pm25_high": margin}
-    return estimates.where(F.col("nearest_km") <= COVER_KM).select(
+    return krige_grid(supports, fit_variogram(supports), per_degree, COVER_KM).select(
         "day",
         "longitude",
         "latitude",

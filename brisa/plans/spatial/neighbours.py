@@ -2,66 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.operators.joins import lookup_join
-from brisa.operators.proximity import Links, at_points, group_of, links_within
-from brisa.operators.sequences import ranked_values, value_at
+from brisa.functions.geo import AXES, cartesian
+from brisa.operators.medians import with_median_of_others
 from brisa.operators.series import daily_pm25
 from brisa.operators.stations import placed_stations
-from brisa.runtime import checkpointed
 from brisa.sources.inputs import Inputs
 
 NEIGHBOUR_KM = 5.0
 
 
-def _circles(points: DataFrame, near: Links) -> DataFrame:
-    """Each ``point`` with its ``circle``, a point whose surroundings it shares exactly.
-
-    Points with no link of their own share the surroundings of their smallest linked group, so a crowd
-    is ranked once instead of once per member.
-    """
-    own = near.links.where(F.col("group.depth") == 0).select("group.point")
-    smallest = near.members.join(own, "point", "left_anti").groupBy("point").agg(F.max("group").alias("group"))
-    shared = lookup_join(smallest, smallest.groupBy("group").agg(F.min("point").alias("circle")), ["group"])
-    return points.join(shared, "point", "left").select("point", F.coalesce("circle", "point").alias("circle"))
-
-
-def _without_own(side: str) -> Column:
-    """A place in the sorted values once the station's own is taken out, which moves later ones up."""
-    return F.when(F.col(side) < F.col("pm25"), F.col(side)).otherwise(F.col(f"after_{side}"))
-
-
 def compare_with_neighbours(measurements: DataFrame, stations: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each placed station's daily pm25 beside the exact median of all other stations within ``km``."""
-    points, placed = at_points(placed_stations(stations))
-    near = links_within(points, km)
-    circles = _circles(points, near)
-    placed = lookup_join(placed.select("location_id", "point"), circles, ["point"])
-    days = checkpointed(daily_pm25(measurements).join(placed, "location_id"))
-
-    groups = points.select("point", group_of("point").alias("group")).union(near.members.select("point", "group"))
-    centres = groups.join(circles.where(F.col("point") == F.col("circle")), "point")
-    reach = checkpointed(lookup_join(centres, near.links, ["group"]).select("circle", F.col("other").alias("group")))
-    values = lookup_join(days.select("point", "day", "pm25"), groups, ["point"])
-    ranked = ranked_values(lookup_join(values, reach, ["group"]), ["circle", "day"], "pm25")
-
-    others = F.col("total") - 1
-    middle = {"lower": F.ceil(others / 2), "upper": F.floor(others / 2) + 1}
-    middles = ranked.groupBy("circle", "day").agg(
-        F.max(others).alias("neighbours"),
-        *(value_at("pm25", place).alias(side) for side, place in middle.items()),
-        *(value_at("pm25", place + 1).alias(f"after_{side}") for side, place in middle.items()),
-    )
-    median = (_without_own("lower") + _without_own("upper")) / 2
-    return lookup_join(days, checkpointed(middles), ["circle", "day"]).select(
+    placed = daily_pm25(measurements).join(placed_stations(stations).withColumns(cartesian()), "location_id")
+    values = placed.select("location_id", "day", *AXES, F.col("pm25").alias("value"))
+    return with_median_of_others(values, km).select(
         "location_id",
         "day",
-        "pm25",
-        "neighbours",
-        median.alias("neighbour_pm25"),
-        F.try_divide("pm25", median).alias("ratio"),
+        F.col("value").alias("pm25"),
+        F.col("others").alias("neighbours"),
+        F.col("median").alias("neighbour_pm25"),
+        F.try_divide("value", "median").alias("ratio"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brisa.operators.graphs import spread_labels
 from brisa.operators.joins import lookup_join
-from brisa.operators.proximity import at_points, links_within
+from brisa.operators.proximity import at_points
 from brisa.operators.stations import placed_stations
 from brisa.schemas import REFERENCE_GRADE
 from brisa.sources.inputs import Inputs
@@ -19,7 +19,7 @@ COMPARISON_KM = 3.0
 def sites(stations: DataFrame, km: float = SITE_KM) -> DataFrame:
     """Each placed station's site: all stations that a chain of steps of at most ``km`` leads to."""
     points, placed = at_points(placed_stations(stations))
-    labels = spread_labels(links_within(points, km), points, step_cost=0)
+    labels = spread_labels(points.withColumn("is_seed", F.lit(True)), km, step_cost=0)
     sited = points.join(labels, "point").withColumnRenamed("label", "site_id")
     sizes = sited.groupBy("site_id").agg(F.sum("stations").alias("site_size"))
     sized = lookup_join(sited.select("point", "site_id"), sizes, ["site_id"])
@@ -30,7 +30,7 @@ def hops_to_anchor(stations: DataFrame, km: float = COMPARISON_KM) -> DataFrame:
     """Each placed station's fewest steps of at most ``km`` to a reference-grade monitor, and to which."""
     is_anchor = F.col("sensor_type").eqNullSafe(REFERENCE_GRADE)
     points, placed = at_points(placed_stations(stations).withColumn("is_anchor", is_anchor), "is_anchor")
-    labels = spread_labels(links_within(points, km), points.where("is_anchor"), step_cost=1)
+    labels = spread_labels(points.withColumnRenamed("is_anchor", "is_seed"), km, step_cost=1)
     anchor = F.when(F.col("is_anchor"), F.col("location_id")).otherwise(F.col("label"))
     reached = lookup_join(placed, labels, ["point"], "left")
     return reached.select("location_id", F.col("cost").alias("hops"), anchor.alias("anchor_id"))

@@ -63,6 +63,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpointed`, but as Parquet, whose true size the optimizer can see.
+
+    Loops need this. A checkpoint hands on its plan's size estimate, and the joins of each pass multiply
+    that number until merely planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    folder = new_scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` now and keep them on the executors for the block. Lost parts are recomputed."""

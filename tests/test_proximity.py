@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from brisa.operators.proximity import links_within, nearest_within
+from brisa.functions.geo import cartesian
+from brisa.operators.blocks import block_rows
+from brisa.operators.graphs import spread_labels
+from brisa.operators.medians import with_median_of_others
+from brisa.operators.proximity import chunks_in_reach, in_chunks, nearest_within
 from brisa.plans.spatial.calibration import fit_corrections
 from brisa.plans.spatial.network import hops_to_anchor, sites
 from brisa.schemas import BIGINT, REFERENCE_GRADE, STATIONS, doubles, struct
-from tests.samples import frame, rows_of, station
+from tests.samples import DAY, frame, rows_of, station
 
 
 @pytest.fixture(scope="module")
@@ -33,21 +37,32 @@ def distances(stations) -> np.ndarray:
     return 2 * 6371 * np.arcsin(np.linalg.norm(places[:, None] - places, axis=2) / 2)
 
 
-def test_links_cover_each_near_pair_exactly_once(cramped, town):
-    near = links_within(points(cramped, town), 1.0)
-    members = defaultdict(list, {(0, number): [number] for number in range(len(town))})
-    for group, point in near.members.select("group", "point").collect():
-        members[tuple(group)].append(point)
-    links = near.links.select("group", "other").collect()
-    covered = Counter((a, b) for group, other in links for a in members[tuple(group)] for b in members[tuple(other)])
-    assert covered == Counter(map(tuple, np.argwhere(distances(town) <= 1.0).tolist()))
-    assert len({group.depth for group, _ in links}) > 2
+def test_labels_spread_through_a_crowd_by_the_fewest_steps(cramped, town):
+    near, expected = distances(town) <= 0.3, {seed: (0, seed) for seed in (100, 200)}
+    frontier, steps = list(expected), 0
+    while frontier:
+        steps, earlier = steps + 1, frontier
+        frontier = [int(point) for point in np.flatnonzero(near[earlier].any(axis=0)) if point not in expected]
+        expected |= {point: (steps, min(expected[each][1] for each in earlier if near[each, point])) for point in frontier}
+    labels = spread_labels(points(cramped, town).withColumn("is_seed", F.col("point").isin(100, 200)), 0.3, step_cost=1)
+    assert {point: (cost, label) for point, cost, label in labels.collect()} == expected
+    assert 100 < len(expected) < len(town)
 
 
-def test_a_crowd_costs_far_fewer_links_than_it_has_pairs(spark):
-    random = Random(6)
-    crowd = [station(number, 0.4 + random.random() / 9, 0.4 + random.random() / 9) for number in range(2_000)]
-    assert links_within(points(spark, crowd), 1.0).links.count() < 100
+def test_a_crowd_is_cut_into_small_chunks_of_which_far_ones_never_meet(cramped, town):
+    chunked = in_chunks(points(cramped, town))
+    sizes = [size for _, size in chunked.groupBy("chunk").count().collect()]
+    pairs = chunks_in_reach(chunked, chunked, 0.3)
+    assert max(sizes) <= block_rows(cramped) and sum(sizes) == len(town)
+    assert 0 < pairs.where("at_most <= 0.3 AND one != other").count() < pairs.count() < len(sizes) ** 2
+
+
+def test_medians_of_neighbours_are_exact_in_a_crowd_with_ties(cramped, town):
+    values = np.array([number**2 % 23 for number in range(len(town))], dtype=float)
+    rows = points(cramped, town).withColumns({**cartesian(), "day": F.lit(DAY), "value": F.col("point") ** 2 % 23})
+    near = (distances(town) <= 0.2) & ~np.eye(len(town), dtype=bool)
+    expected = [(point, row.sum(), np.median(values[row]) if row.any() else None) for point, row in enumerate(near)]
+    assert rows_of(with_median_of_others(rows, 0.2), "point", "others", "median") == expected
 
 
 def test_the_nearest_target_is_found_among_crowds(cramped, town):
@@ -58,11 +73,17 @@ def test_the_nearest_target_is_found_among_crowds(cramped, town):
     assert len(expected) < len(asking)
 
 
-def test_a_road_is_followed_through_every_region(cramped):
-    road = [station(900 - step, 0.9 * step, sensor_type=REFERENCE_GRADE if step == 0 else None) for step in range(400)]
-    stations = frame(cramped, [*road, station(1, -1.1)], STATIONS)
-    assert set(rows_of(sites(stations), "site_id", "site_size")) == {(501, 400), (1, 1)}
-    assert rows_of(hops_to_anchor(stations, km=1.0)) == [(1, None, None)] + [(n, 900 - n, 900) for n in range(501, 901)]
+def test_equally_near_targets_go_to_the_smaller_id(spark):
+    targets = points(spark, [station(7, 33.0), station(5, 27.0), station(6, 30.0, 3.0)])
+    assert rows_of(nearest_within(points(spark, [station(1, 30.0)]), targets, 3.0)) == [(1, 5)]
+
+
+def test_a_long_road_is_followed_through_every_chunk_and_region(spark):
+    road = [station(4_000 - n, 0.9 * n, sensor_type=REFERENCE_GRADE if n == 0 else None) for n in range(3_000)]
+    stations = frame(spark, [*road, station(1, -1.1)], STATIONS)
+    assert set(rows_of(sites(stations), "site_id", "site_size")) == {(1_001, 3_000), (1, 1)}
+    hops = [(each, 4_000 - each, 4_000) for each in range(1_001, 4_001)]
+    assert rows_of(hops_to_anchor(stations, km=1.0)) == [(1, None, None), *hops]
 
 
 def test_corrections_equal_least_squares_and_need_a_unique_fit(spark):
