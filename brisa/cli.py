@@ -25,6 +25,7 @@ from brisa.runtime import build_session, settings_under
 from brisa.schemas import PARAMETERS
 from brisa.sources.database import Database
 from brisa.sources.inputs import Inputs, Landing
+from brisa.sources.releases import Releases
 from brisa.sources.service import LiveService, RecordedService
 from brisa.sources.warehouse import MEASUREMENT_SCHEMAS, Warehouse
 from brisa.streaming.alerts import Pm25Alerts
@@ -135,6 +136,12 @@ class Commands:
             raise SystemExit("set spark.brisa.jdbc.url to the database to export to")
         export_tables(self.warehouse, Database.from_settings(self.spark), self.args.since)
 
+    def folders(self) -> None:
+        """list a table's current folders for other readers, or its superseded ones for clean-up"""
+        releases = Releases(self.spark, f"{self.warehouse.root}/{self.args.table}")
+        for path in releases.superseded() if self.args.superseded else releases.paths(releases.current()):
+            print(path)
+
     def stream(self) -> None:
         """keep a table current from the polls that land in the input folder"""
         STREAM_JOBS[self.args.job](self.warehouse, self.inputs).start(every=self.args.every).awaitTermination()
@@ -184,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.repair, stores)
     export = add(Commands.export, stores)
     export.add_argument("--since", type=dt.date.fromisoformat, help="first UTC day of measurements; default: all")
+    folders = add(Commands.folders, stores)
+    folders.add_argument("table", help="such as aq_measurements or reports")
+    folders.add_argument("--superseded", action="store_true")
     stream = add(Commands.stream, reads, stores)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')

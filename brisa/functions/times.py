@@ -24,10 +24,20 @@ def _column(value: Column | str) -> Column:
 
 
 def instant(moment: dt.datetime) -> Column:
-    """A naive UTC datetime as a literal that Parquet scans can filter on."""
+    """A naive UTC datetime as a literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_within(time: str, start: dt.datetime, end: dt.datetime) -> Column:
+    """Whether a time lies from ``start`` up to, not including, ``end``, in a form that scans can skip by."""
+    return (F.col(time) >= instant(start)) & (F.col(time) < instant(end))
+
+
+def now() -> Column:
+    """The time at which the query started."""
+    return instant(dt.datetime(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(F.now())
+
+
 def hours(count: Column | int) -> Column:
     """An interval of that many hours."""
     return F.expr("INTERVAL 1 HOUR") * count

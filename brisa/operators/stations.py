@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brisa.functions.geo import is_on_globe
+from brisa.operators.joins import lookup_join
 
 DESCRIPTION = ("name", "country", "city", "sensor_type", "longitude", "latitude")
 
@@ -31,8 +32,8 @@ def placed_stations(stations: DataFrame) -> DataFrame:
     return placed.select("location_id", "sensor_type", "longitude", "latitude")
 
 
-def with_country_name(stations: DataFrame, country_names: DataFrame) -> DataFrame:
+def with_country_name(rows: DataFrame, country_names: DataFrame) -> DataFrame:
     """Replace the code in ``country`` by its display name. An unlisted code stays as it is."""
-    names = country_names.select(F.col("code").alias("_code"), F.col("name").alias("_display"))
-    joined = stations.join(names, F.col("country") == F.col("_code"), "left")
-    return joined.withColumn("country", F.coalesce("_display", "country")).drop("_code", "_display")
+    names = country_names.select("code", "name").toDF("country", "_display")
+    joined = lookup_join(rows, names, ["country"], "left")
+    return joined.withColumn("country", F.coalesce("_display", "country")).select(rows.columns)

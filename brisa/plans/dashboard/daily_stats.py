@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.functions.times import LOCAL_ZONE, local_day, utc_span
+from brisa.functions.times import LOCAL_ZONE, is_within, local_day, utc_span
+from brisa.operators.joins import upserted
 from brisa.operators.series import hourly_means
 from brisa.operators.shapes import by_parameter
-from brisa.plans.loads.staged import stage_and_upsert
-from brisa.runtime import side_by_side
-from brisa.schemas import BIGINT, DATE, DOUBLE, REPORT_PARAMETERS, TEXT, struct
+from brisa.schemas import BIGINT, DATE, DOUBLE, MEASUREMENT_KEY, REPORT_PARAMETERS, TEXT, struct
 from brisa.sources.inputs import Inputs
 from brisa.sources.tables import Table
 from brisa.sources.warehouse import Warehouse
@@ -36,38 +32,37 @@ def stats_table(warehouse: Warehouse) -> Table:
 
 def daily_stats(measurements: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Count, mean and range of the hourly means of each station, local day and report parameter."""
-    hourly = hourly_means(measurements, *REPORT_PARAMETERS).withColumn("day", local_day("date", zone))
-    values = by_parameter(hourly, ["location_id", "day"], REPORT_PARAMETERS).where("value IS NOT NULL")
-    return values.groupBy("location_id", "day", "parameter").agg(
-        F.count("*").alias("hours"),
-        F.avg("value").alias("mean_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    summaries = (
+        F.struct(
+            F.count(name).alias("hours"),
+            F.avg(name).alias("mean_value"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
+        ).alias(name)
+        for name in REPORT_PARAMETERS
     )
+    hourly = hourly_means(measurements, *REPORT_PARAMETERS)
+    days = hourly.groupBy("location_id", local_day("date", zone).alias("day")).agg(*summaries)
+    stats = by_parameter(days, ["location_id", "day"], REPORT_PARAMETERS)
+    return stats.select("location_id", "day", "parameter", "value.*").where(F.col("hours") > 0)
 
 
-def rebuild_days(warehouse: Warehouse, days: Collection[dt.date], zone: str = LOCAL_ZONE) -> None:
-    """Recompute the statistics of some local days from the UTC days of measurements that hold them."""
-    utc_days = {str(moment.date()) for day in days for moment in utc_span(day, zone)}
-    measurements = warehouse.measurements.read(utc_days).where(local_day("date", zone).isin(list(days)))
-    stats_table(warehouse).rewrite([str(day) for day in days], lambda _: daily_stats(measurements, zone))
-
+def update_stats(warehouse: Warehouse, stored: DataFrame, batch: DataFrame, zone: str = LOCAL_ZONE) -> None:
+    """Rebuild the statistics of the local days that a measurement batch touches, and of no others.
 
-def upsert_and_update(warehouse: Warehouse, batch: DataFrame, zone: str = LOCAL_ZONE) -> None:
-    """Upsert a measurement batch and rebuild the statistics of the days it touches, and no others."""
-    stage_and_upsert(warehouse.measurements, warehouse.staged_measurements, batch)
-    touched = warehouse.staged_measurements.read().select(local_day("date", zone)).distinct()
-    if days := [day for (day,) in touched.collect()]:
-        rebuild_days(warehouse, days, zone)
+    ``stored`` is the measurement table either before or after the batch is upserted into it.
+    """
+    days = sorted(day for (day,) in batch.select(local_day("date", zone)).distinct().collect())
+    if not days:
+        return
+    span = is_within("date", utc_span(days[0], zone)[0], utc_span(days[-1], zone)[1])
+    merged = upserted(stored.where(span & local_day("date", zone).isin(days)), batch, MEASUREMENT_KEY)
+    stats_table(warehouse).rewrite([str(day) for day in days], lambda _: daily_stats(merged, zone))
 
 
 def station_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the statistics of a copy of the measurement table, then update them for the staged batch."""
+    """Build and store the statistics of the measurement table, then update them for the staged batch."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    side_by_side(
-        spark,
-        lambda: warehouse.measurements.append(inputs.measurements()),
-        lambda: stats_table(warehouse).overwrite(daily_stats(inputs.measurements())),
-    )
-    upsert_and_update(warehouse, inputs.staged_measurements())
+    stats_table(warehouse).overwrite(daily_stats(inputs.measurements()))
+    update_stats(warehouse, inputs.measurements(), inputs.staged_measurements())
     return stats_table(warehouse).read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.functions.times import day_of, hour_of, hours, instant
+from brisa.functions.times import day_of, hour_of, hours, is_within
 from brisa.operators.polls import newest_measurements
 from brisa.operators.sequences import ranked_values, value_at
 from brisa.operators.shapes import by_parameter
@@ -20,10 +20,7 @@ def _within_common_hours(polls: DataFrame, stored: DataFrame) -> tuple[DataFrame
     start, end = spans.agg(F.max("first"), F.min("last") + hours(1)).first()
     if start is None:
         return polls, stored
-    return tuple(
-        rows.where((F.col(time) >= instant(start)) & (F.col(time) < instant(end)))
-        for rows, time in ((polls, "fetched_at"), (stored, "date"))
-    )
+    return polls.where(is_within("fetched_at", start, end)), stored.where(is_within("date", start, end))
 
 
 def reconcile(polls: DataFrame, registry: DataFrame, stored: DataFrame) -> DataFrame:

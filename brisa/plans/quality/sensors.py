@@ -16,15 +16,6 @@ SHORTEST_SERIES = 24
 OUTLIER_SCORE = 10.0
 
 
-def _series(measurements: DataFrame, **values: Column) -> DataFrame:
-    """The hourly aggregates as one row per station, ``parameter`` and hour that has a ``value``.
-
-    The hours travel to their station's task side by side, and are unpivoted only there.
-    """
-    hourly = station_hours(measurements, **values).repartition("location_id")
-    return by_parameter(hourly, ["location_id", "date", "hour"], list(values)).where("value IS NOT NULL")
-
-
 def gaps(measurements: DataFrame) -> DataFrame:
     """Steps between a station's stored hours that are longer than its most frequent step."""
     steps = station_hours(measurements, rows=F.count("*")).select(
@@ -39,16 +30,25 @@ def gaps(measurements: DataFrame) -> DataFrame:
 
 def frozen_runs(measurements: DataFrame, shortest: int = SHORTEST_FROZEN_RUN) -> DataFrame:
     """Runs of at least ``shortest`` equal hourly values. Hours without a value do not break a run."""
-    series = _series(measurements, **{name: F.max(name) for name in REPORT_PARAMETERS})
-    changed = ~F.col("value").eqNullSafe(F.lag("value").over(along_hours("parameter")))
-    numbered = series.withColumn("run", F.count_if(changed).over(along_hours("parameter")))
-    runs = numbered.groupBy("location_id", "parameter", "run").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.max("value").alias("value"),
-        F.count("*").alias("hours"),
+    hourly = station_hours(measurements, **{name: F.max(name) for name in REPORT_PARAMETERS})
+    earlier, so_far = (along_hours().rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    changes = hourly.withColumns({
+        f"{name}_changed": ~F.col(name).eqNullSafe(F.last(name, ignorenulls=True).over(earlier))
+        for name in REPORT_PARAMETERS
+    })
+
+    def repeat(name: str) -> Column:
+        """For an hour that repeats the value before it, that value and the hour at which it began."""
+        changed = F.col(f"{name}_changed")
+        began = F.max(F.when(changed & F.col(name).isNotNull(), F.col("date"))).over(so_far)
+        return F.when(~changed, F.struct(began.alias("first_date"), F.col(name).alias("value"))).alias(name)
+
+    ids = ["location_id", "date"]
+    repeats = by_parameter(changes.select(*ids, *map(repeat, REPORT_PARAMETERS)), ids, REPORT_PARAMETERS)
+    runs = repeats.where("value.value IS NOT NULL").groupBy("location_id", "parameter", "value.first_date").agg(
+        F.max("date").alias("last_date"), F.max("value.value").alias("value"), (F.count("*") + 1).alias("hours")
     )
-    return runs.where(F.col("hours") >= shortest).drop("run")
+    return runs.where(F.col("hours") >= shortest)
 
 
 def outliers(measurements: DataFrame, above_score: float = OUTLIER_SCORE) -> DataFrame:
@@ -58,8 +58,11 @@ def outliers(measurements: DataFrame, above_score: float = OUTLIER_SCORE) -> Dat
     def lower_median(of: str) -> Column:
         return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {of})").over(whole_series)
 
+    # The three values of an hour travel to their station's task in one row, and are unpivoted only there.
+    hourly = station_hours(measurements, **{name: F.max(valid(name)) for name in PARTICULATES})
     scored = (
-        _series(measurements, **{name: F.max(valid(name)) for name in PARTICULATES})
+        by_parameter(hourly.repartition("location_id"), ["location_id", "date"], PARTICULATES)
+        .where("value IS NOT NULL")
         .withColumns({"median_value": lower_median("value"), "hours": F.count("*").over(whole_series)})
         .where(F.col("hours") >= SHORTEST_SERIES)
         .withColumn("deviation", lower_median("abs(value - median_value)"))

@@ -5,9 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from brisa.functions.times import LOCAL_ZONE, instant, today, utc_span
+from brisa.functions.times import LOCAL_ZONE, is_within, today, utc_span
 from brisa.operators.joins import lookup_join
 from brisa.operators.polls import newest_measurements
 from brisa.operators.stations import current_stations, with_country_name
@@ -20,17 +19,11 @@ EXAMPLE_DAY = dt.date(2024, 1, 15)
 REPORT_COLUMNS = ("country", *REPORT_PARAMETERS)
 
 
-def on_day(rows: DataFrame, time: str, day: dt.date, zone: str) -> DataFrame:
-    """The rows of one calendar day in ``zone``, as a range on the bare column that scans can skip by."""
-    start, end = utc_span(day, zone)
-    return rows.where((F.col(time) >= instant(start)) & (F.col(time) < instant(end)))
-
-
 def labelled_readings(measurements: DataFrame, stations: DataFrame, country_names: DataFrame) -> DataFrame:
     """Each measurement row with the country of each of its station's rows. Nothing is averaged."""
-    countries = with_country_name(stations.select("location_id", "country"), country_names)
     readings = measurements.select("location_id", "date", *REPORT_PARAMETERS)
-    return lookup_join(readings, countries, STATION_KEY)
+    coded = lookup_join(readings, stations.select("location_id", "country"), STATION_KEY)
+    return with_country_name(coded, country_names)
 
 
 def report(
@@ -41,14 +34,15 @@ def report(
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """The labelled readings of a calendar day in ``zone``, by default the current one."""
-    return labelled_readings(on_day(measurements, "date", day or today(zone), zone), stations, country_names)
+    on_day = is_within("date", *utc_span(day or today(zone), zone))
+    return labelled_readings(measurements.where(on_day), stations, country_names)
 
 
 def report_from_polls(
     polls: DataFrame, registry: DataFrame, stations: DataFrame, country_names: DataFrame, day: dt.date
 ) -> DataFrame:
     """One report row per station, from its last usable poll of a UTC day and its current description."""
-    polls = on_day(polls, "fetched_at", day, "UTC")
+    polls = polls.where(is_within("fetched_at", *utc_span(day, "UTC")))
     readings = newest_measurements(polls, registry, STATION_KEY, "day", REPORT_PARAMETERS)
     countries = with_country_name(current_stations(stations), country_names)
     return readings.join(countries, "location_id").select("location_id", *REPORT_COLUMNS)

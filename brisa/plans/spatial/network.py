@@ -20,10 +20,10 @@ def sites(stations: DataFrame, km: float = SITE_KM) -> DataFrame:
     """Each placed station's site: all stations that a chain of steps of at most ``km`` leads to."""
     points, placed = at_points(placed_stations(stations))
     labels = spread_labels(points.withColumn("is_seed", F.lit(True)), km, step_cost=0)
-    sited = points.join(labels, "point").withColumnRenamed("label", "site_id")
-    sizes = sited.groupBy("site_id").agg(F.sum("stations").alias("site_size"))
-    sized = lookup_join(sited.select("point", "site_id"), sizes, ["site_id"])
-    return lookup_join(placed, sized, ["point"]).select("location_id", "site_id", "site_size")
+    labels = labels.select("point", F.col("label").alias("site_id"))
+    sizes = points.join(labels, "point").groupBy("site_id").agg(F.sum("stations").alias("site_size"))
+    sited = lookup_join(placed, labels, ["point"])
+    return lookup_join(sited, sizes, ["site_id"]).select("location_id", "site_id", "site_size")
 
 
 def hops_to_anchor(stations: DataFrame, km: float = COMPARISON_KM) -> DataFrame:

@@ -53,11 +53,15 @@ class Releases:
         self.path = path
         self._at = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._seen: Release | None = None
 
     def current(self) -> Release:
         """The latest release, or an empty one numbered 0 if nothing was ever published."""
-        pointers = self._files.globStatus(self._at(f"{self.path}/_releases/*.json"))
-        return self._load(pointers[len(pointers) - 1].getPath()) if pointers else Release()
+        release = self._seen or self._latest_listed()
+        while self._files.exists(following := self._pointer(release.number + 1)):
+            release = self._load(following)
+        self._seen = release
+        return release
 
     def paths(self, release: Release, days: Iterable[str] | None = None, after: int = 0) -> list[str]:
         """A release's folders: only those of ``days`` if given, and those newer than release ``after``."""
@@ -100,6 +104,10 @@ class Releases:
                 written[UNDATED if day == _NULL_FOLDER else day] = f"{name}/{child}"
         return written
 
+    def _latest_listed(self) -> Release:
+        pointers = self._files.globStatus(self._at(f"{self.path}/_releases/*.json"))
+        return self._load(pointers[len(pointers) - 1].getPath()) if pointers else Release()
+
     def _pointer(self, number: int) -> Any:
         return self._at(f"{self.path}/_releases/{number:08d}.json")
 

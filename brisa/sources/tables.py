@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brisa.functions.times import day_of, instant
+from brisa.functions.times import day_of, is_within
 from brisa.operators.joins import upserted, with_keys_in, without_keys_in
 from brisa.operators.shapes import conformed, no_rows
 from brisa.runtime import setting
@@ -69,9 +69,9 @@ class Table:
 
     def read_between(self, start: dt.datetime, end: dt.datetime) -> DataFrame:
         """The rows from ``start`` up to, not including, ``end``. Other days' files are not even listed."""
-        time, last_day = F.col(self.day_column), (end - dt.timedelta(microseconds=1)).date()
+        last_day = (end - dt.timedelta(microseconds=1)).date()
         rows = self.read([day for day in self.days(since=start.date()) if day <= str(last_day)])
-        return rows.where((time >= instant(start)) & (time < instant(end)))
+        return rows.where(is_within(self.day_column, start, end))
 
     def create_if_absent(self) -> None:
         """Create the table empty, unless it exists."""

@@ -24,6 +24,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "hour"):
         self.spark, self.root, self.grain = spark, str(root).rstrip("/"), grain
+        self._tables: dict[str, Table] = {}
         measurements = MEASUREMENT_SCHEMAS[grain]
         self.stations = self.table(
             "locations", schemas.STATIONS, keys=STATION_KEY, distribute_by=STATION_KEY, sort_by=STATION_KEY
@@ -46,7 +47,7 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType, **layout: Any) -> Table:
         """The table of that name; see :class:`Table` for the layout."""
-        return Table(self.spark, f"{self.root}/{name}", schema, **layout)
+        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", schema, **layout))
 
     def documents(self, name: str) -> Documents:
         """The daily documents of that name."""

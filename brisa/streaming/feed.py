@@ -30,8 +30,8 @@ class ReportFeed(PollStreamJob):
         polls = batch.withColumn("day", local_day("fetched_at"))
         columns = parameter_columns(REPORT_PARAMETERS)
         readings = once_each(usable(parse_latest(polls)).select(*POLL_HEAD.names, "day", *columns))
-        stations = with_country_name(current_stations(self.inputs.stations()), self.inputs.country_names())
-        rows = lookup_join(readings, stations.select("location_id", "country"), STATION_KEY)
+        codes = current_stations(self.inputs.stations()).select("location_id", "country")
+        rows = with_country_name(lookup_join(readings, codes, STATION_KEY), self.inputs.country_names())
         self.table.insert_missing(rows, origin=polls)
 
 

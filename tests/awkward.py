@@ -91,7 +91,7 @@ def _item(random: Random) -> dict | None:
         random,
         parameter=random.choice(["pm25", random.choice(_NAMES)]),
         value=random.choice(_VALUES),
-        unit=random.choice([None, "", "µg/m³", "1"]),
+        unit=random.choice([None, "", "µg/m³", "1", "c", " F", "Pa"]),
         lastUpdated=random.choice(READABLE_TIMES * 3 + UNREADABLE_TIMES),
     )
     return item if random.random() < 0.95 else None

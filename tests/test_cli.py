@@ -60,6 +60,8 @@ def test_a_refresh_resets_only_when_told_to(brisa, warehouse):
     assert warehouse.stations.read().isEmpty()
     brisa("refresh {both} --reset")
     assert warehouse.stations.read().count() == 1
+    listing = f"folders aq_measurements --warehouse {warehouse.root}"
+    assert "/00000003-" in brisa(listing) and "/00000001-" in brisa(f"{listing} --superseded")
 
 
 def test_a_stream_stops_once_it_has_caught_up(brisa, warehouse):

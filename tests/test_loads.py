@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from brisa.operators.polls import LATEST, LOCATIONS
-from brisa.plans.dashboard.daily_stats import daily_stats, stats_table, upsert_and_update
+from brisa.plans.dashboard.daily_stats import daily_stats, stats_table, update_stats
 from brisa.plans.loads.polled import backfill, load_measurement_polls
 from brisa.plans.loads.refresh import EmptyBatchError, ignored_parameters, refresh
 from brisa.plans.loads.repair import repair_measurements, repair_stations, stations_without_id
@@ -155,7 +155,8 @@ def test_daily_statistics_follow_an_upsert_on_the_touched_days_only(spark, stock
     untouched = stats.read(["2024-01-13"]).inputFiles()
     batch = frame(spark, [measurement(1, 4, pm25=-1.0), measurement(1, 6), measurement(1, 2, pm1=3.0)], MEASUREMENTS)
     for _ in range(2):
-        upsert_and_update(stocked, batch)
+        update_stats(stocked, stocked.measurements.read(), batch)
+        stocked.measurements.upsert(batch)
         assert rows_of(stats.read()) == rows_of(daily_stats(stocked.measurements.read()))
     assert stats.days() == ["2024-01-13", "2024-01-14"]
     assert stats.read(["2024-01-13"]).inputFiles() == untouched
