@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from brisa.catalog import entry_points
 from brisa.functions.times import LOCAL_ZONE, today
-from brisa.operators.polls import LATEST, LOCATIONS
+from brisa.operators.polls import ENDPOINTS
 from brisa.plans.ingest.archive import archive, replay
 from brisa.plans.ingest.fetch import current_run, fetch
 from brisa.plans.loads.export import export_tables
@@ -69,7 +69,7 @@ class Commands:
         """The polls to work on: fetched now, replayed from the archive, or those of the input folder."""
         args, registry = self.args, self.inputs.registry()
         if args.replay_day:
-            return Landing(registry, *(replay(self.warehouse, name, args.replay_day) for name in (LOCATIONS, LATEST)))
+            return Landing(registry, *(replay(self.warehouse, name, args.replay_day) for name in ENDPOINTS))
         if not args.base_url:
             return self.inputs.landing()
         if args.recorded:
@@ -112,8 +112,8 @@ class Commands:
     def archive(self) -> None:
         """add the raw polls to the JSON archive"""
         landing = self.landing()
-        archive(self.warehouse, LOCATIONS, landing.location_polls)
-        archive(self.warehouse, LATEST, landing.latest_polls)
+        for endpoint in ENDPOINTS:
+            archive(self.warehouse, endpoint, landing.polls(endpoint))
 
     def preview(self) -> None:
         """show the first stations and measurements that the polls yield, and change nothing"""

@@ -9,41 +9,47 @@ from pyspark.sql import functions as F
 
 from brisa.runtime import checkpointed, setting
 
-BROADCAST_ROWS = 500_000
 ROWS_PER_SHARD = 2_000_000
 MAX_SALTED_KEYS = 10_000
-_BYTES_PER_STORED_ROW = 4
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` fit a broadcast. They are counted, unless their input's size already tells."""
-    most = setting(rows.sparkSession, "broadcastRows", BROADCAST_ROWS)
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= most * _BYTES_PER_STORED_ROW or rows.count() <= most
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's broadcast threshold.
+
+    Spark's estimate is far too high after an aggregation or a join, so above it the rows are counted.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return limit > 0 and (estimate <= limit or rows.count() * rows._jdf.schema().defaultSize() <= limit)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``facts`` to a ``lookup`` of narrow rows: inner, left, left_semi or left_anti.
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
+    """Join many ``facts`` to a ``lookup``: inner, left, left_semi or left_anti.
 
-    A lookup of up to about ``spark.brisa.broadcastRows`` rows is broadcast, and the facts stay where
-    they are. A larger one is joined by shuffle, with the facts' hot keys salted.
+    A lookup that fits is broadcast, and the facts stay where they are. A larger one is joined by
+    shuffle, with the facts' hot keys salted. If the facts are costly to compute, pass the ``origin``
+    that their keys come from, and the keys are counted there.
     """
-    if _is_small(lookup):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return _salted_join(facts, lookup, list(keys), how, _hot_keys(facts if origin is None else origin, keys))
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that deals a hot key's facts out to shards and copies its lookup rows to each.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than ``spark.brisa.rowsPerShard`` rows, and how many ``_shards`` each needs.
 
-    A key is hot above ``spark.brisa.rowsPerShard`` facts. The hottest ``MAX_SALTED_KEYS`` are salted;
-    any other holds too small a share of the rows to hold up the stage, and is joined as it is.
+    Only the hottest ``MAX_SALTED_KEYS`` are listed. Any other holds too small a share of the rows to
+    hold up a stage, and is joined in one piece.
     """
-    keys = list(keys)
-    rows_per_shard = setting(facts.sparkSession, "rowsPerShard", ROWS_PER_SHARD)
-    sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    hottest = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).limit(MAX_SALTED_KEYS)
-    hot = F.broadcast(checkpointed(hottest))
+    shards = F.ceil(F.count("*") / setting(rows.sparkSession, "rowsPerShard", ROWS_PER_SHARD))
+    hot = rows.groupBy(*keys).agg(shards.alias("_shards")).where(F.col("_shards") > 1)
+    return F.broadcast(checkpointed(hot.orderBy(F.desc("_shards")).limit(MAX_SALTED_KEYS)))
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
+    """Deal each hot key's facts out to its shards, and copy its lookup rows to every one of them."""
     shards = F.coalesce("_shards", F.lit(1))
     dealt = facts.join(hot, keys, "left").withColumn("_shard", F.spark_partition_id() % shards)
     copied = lookup.join(hot, keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
@@ -55,9 +61,11 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
-def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_keys_in(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
     """The ``rows`` whose key does not occur in ``other``, those with a null key included."""
-    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti", origin)
 
 
 def upserted(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

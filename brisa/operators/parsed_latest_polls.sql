@@ -15,7 +15,8 @@ WITH documents AS (
                AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.results[*].measurements[*].parameter'))
                AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.results[*].measurements[*].unit'))
                AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.results[*].measurements[*].lastUpdated'))
-               AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'], json_type(doc, '$.results[*].measurements[*].value'))
+               AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'],
+                                json_type(doc, '$.results[*].measurements[*].value'))
                AS well_formed,
            json_transform(doc -> '$.results[0].measurements',
                '[{"parameter": "VARCHAR", "value": "DOUBLE", "unit": "VARCHAR", "lastUpdated": "VARCHAR"}]')

@@ -17,8 +17,10 @@ WITH documents AS (
                AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.results[*].sensorType'))
                AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.results[*].lastUpdated'))
                AND list_has_all(['OBJECT', 'NULL'], json_type(doc, '$.results[*].coordinates'))
-               AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'], json_type(doc, '$.results[*].coordinates.longitude'))
-               AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'], json_type(doc, '$.results[*].coordinates.latitude'))
+               AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'],
+                                json_type(doc, '$.results[*].coordinates.longitude'))
+               AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'],
+                                json_type(doc, '$.results[*].coordinates.latitude'))
                AND len(list_filter(doc ->> '$.results[*].id',
                                    lambda id: id IS NOT NULL AND TRY_CAST(id AS BIGINT) IS NULL)) = 0
                AS well_formed,

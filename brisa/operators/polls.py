@@ -1,7 +1,7 @@
 """From raw polls to station rows and measurement rows.
 
-Parsing and pivoting happen in the stage that reads the polls, so bodies are never shuffled unless
-they are on their way to quarantine.
+Parsing and pivoting happen in the stage that reads the polls, so the bodies of a large input are
+shuffled only on their way to quarantine.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from pyspark.sql.types import ArrayType, StructType
 from brisa.functions.readings import parameter_columns
 from brisa.functions.strict_json import with_parsed
 from brisa.functions.times import day_of, hour_of, parse_time
-from brisa.operators.joins import lookup_join, with_keys_in
+from brisa.operators.joins import lookup_join
 from brisa.operators.shapes import spread
 from brisa.schemas import BIGINT, DOUBLE, MAX_TEXT_LENGTH, PARAMETERS, STATION_KEY, TEXT, struct
 
 # The service's two endpoints.
 LOCATIONS = "locations"
 LATEST = "latest"
+ENDPOINTS = (LOCATIONS, LATEST)
 
 # Later polls win; the id settles polls of the same instant.
 POLL_ORDER = ("fetched_at", "poll_id")
@@ -72,8 +73,7 @@ def parse_latest(polls: DataFrame) -> DataFrame:
     items = result["measurements"]
     reason = reason.when(_is_empty(items), "no_measurements")
     backwards = {"names_backwards": F.reverse(items["parameter"]), "values_backwards": F.reverse(items["value"])}
-    added = {"endpoint": F.lit(LATEST), "reason": reason, "items": items, **backwards}
-    return parsed.withColumns(added).drop("_answer")
+    return parsed.withColumns({"reason": reason, "items": items, **backwards}).drop("_answer")
 
 
 def parse_locations(polls: DataFrame) -> DataFrame:
@@ -94,24 +94,25 @@ def parse_locations(polls: DataFrame) -> DataFrame:
     unreadable = result["lastUpdated"].isNotNull() & last_updated.isNull()
     reason = reason.when(result["id"].isNull(), "null_key")
     reason = reason.when((longest > MAX_TEXT_LENGTH) | unreadable, "invalid_value")
-    added = {"endpoint": F.lit(LOCATIONS), "reason": reason, "station": station}
-    return parsed.withColumns(added).drop("_answer")
+    return parsed.withColumns({"reason": reason, "station": station}).drop("_answer")
 
 
-PARSERS = {LOCATIONS: parse_locations, LATEST: parse_latest}
+def labelled(endpoint: str, polls: DataFrame, registry: DataFrame, *kept: Column) -> DataFrame:
+    """Raw polls with their ``reason`` and their station's first registry ``label``, null if it has none.
 
-
-def with_label(parsed: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the station's first registry ``label``, null if it has none. Only bad bodies are kept."""
+    Of a usable poll's body, only the ``kept`` expressions over its parsed form go into the join.
+    """
+    parse = {LOCATIONS: parse_locations, LATEST: parse_latest}[endpoint]
+    parsed = parse(polls).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    slim = parsed.select(F.lit(endpoint).alias("endpoint"), *polls.columns, "reason", *kept)
     labels = registry.groupBy("location_id").agg(F.min("label").alias("label"))
-    slim = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    return lookup_join(slim, labels, STATION_KEY, "left")
+    return lookup_join(slim, labels, STATION_KEY, "left", origin=polls)
 
 
-def screened(parsed: DataFrame, registry: DataFrame) -> DataFrame:
-    """As :func:`with_label`, and give polls of unlisted stations the reason ``unregistered``."""
+def screened(endpoint: str, polls: DataFrame, registry: DataFrame, *kept: Column) -> DataFrame:
+    """As :func:`labelled`, and give polls of unlisted stations the reason ``unregistered``."""
     reason = F.when(F.col("label").isNull(), "unregistered").otherwise(F.col("reason"))
-    return with_label(parsed, registry).withColumn("reason", reason)
+    return labelled(endpoint, polls, registry, *kept).withColumn("reason", reason)
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -156,4 +157,5 @@ def newest_measurements(
 ) -> DataFrame:
     """From raw polls, the wide row of each registered key's latest usable one."""
     rows = usable(parse_latest(polls)).select(measurement_columns(grain, parameters))
-    return with_keys_in(newest_poll(rows, keys).drop(*POLL_ORDER), registry, STATION_KEY)
+    listed = registry.select("location_id").distinct()
+    return newest_poll(rows, keys).drop(*POLL_ORDER).join(listed, "location_id", "left_semi")

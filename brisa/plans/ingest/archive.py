@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.times import day_of
-from brisa.operators.polls import LATEST, LOCATIONS
+from brisa.operators.polls import ENDPOINTS
 from brisa.operators.shapes import spread
 from brisa.runtime import side_by_side
 from brisa.schemas import POLLS
@@ -45,14 +45,8 @@ def replay(warehouse: Warehouse, endpoint: str, day: dt.date | None = None) -> D
 
 def payload_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the polls of both endpoints and return what reading the whole archive gives."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    side_by_side(
-        spark,
-        partial(archive, warehouse, LOCATIONS, inputs.location_polls()),
-        partial(archive, warehouse, LATEST, inputs.latest_polls()),
-    )
-    locations, latest = (
-        replay(warehouse, endpoint).withColumn("endpoint", F.lit(endpoint)) for endpoint in (LOCATIONS, LATEST)
-    )
+    landing, warehouse = Inputs(spark, data_dir).landing(), Warehouse.scratch(spark)
+    side_by_side(spark, *(partial(archive, warehouse, name, landing.polls(name)) for name in ENDPOINTS))
+    locations, latest = (replay(warehouse, name).withColumn("endpoint", F.lit(name)) for name in ENDPOINTS)
     day = day_of("fetched_at").alias("day")
     return locations.unionByName(latest).select("endpoint", "poll_id", day, *POLLS.names[1:])

@@ -16,7 +16,6 @@ from brisa.operators.polls import (
     item_columns,
     newest_measurements,
     newest_poll,
-    parse_locations,
     screened,
     station_columns,
     usable,
@@ -79,7 +78,7 @@ def refresh(
 
 def preview(landing: Landing, rows: int = PREVIEW_ROWS) -> dict[str, DataFrame]:
     """The first ``stations`` and newest ``measurements`` by id that the polls yield. Nothing is written."""
-    described = usable(screened(parse_locations(landing.location_polls), landing.registry))
+    described = usable(screened(LOCATIONS, landing.location_polls, landing.registry, F.col("station")))
     sections = {
         "stations": newest_poll(described.select(station_columns()), STATION_KEY).drop(*POLL_ORDER),
         "measurements": newest_measurements(landing.latest_polls, landing.registry, STATION_KEY, "day"),

@@ -22,8 +22,8 @@ def fullest_rows(measurements: DataFrame) -> DataFrame:
     """Each key's row with the most values; among those, the greatest in column order, null lowest."""
     parameters = [name for name in measurements.columns if name not in MEASUREMENT_KEY]
     filled = count_true(F.col(name).isNotNull() for name in parameters)
-    best = measurements.groupBy(*MEASUREMENT_KEY).agg(F.max(F.struct(filled.alias("_filled"), *parameters)).alias("_row"))
-    return best.select(*MEASUREMENT_KEY, "_row.*").drop("_filled")
+    best = F.max(F.struct(filled.alias("_filled"), *parameters)).alias("_row")
+    return measurements.groupBy(*MEASUREMENT_KEY).agg(best).select(*MEASUREMENT_KEY, "_row.*").drop("_filled")
 
 
 def stations_without_id(warehouse: Warehouse) -> Table:

@@ -25,7 +25,8 @@ def anchors(stations: DataFrame, km: float = ANCHOR_KM) -> DataFrame:
     kind = F.col("sensor_type")
     points, placed = at_points(placed_stations(stations).where(kind.isin(LOW_COST, REFERENCE_GRADE)), "sensor_type")
     nearest = nearest_within(points.where(kind == LOW_COST), points.where(kind == REFERENCE_GRADE), km)
-    return lookup_join(placed, checkpointed(nearest), ["point"]).select("location_id", F.col("nearest").alias("anchor_id"))
+    paired = lookup_join(placed, checkpointed(nearest), ["point"])
+    return paired.select("location_id", F.col("nearest").alias("anchor_id"))
 
 
 def shared_hours(measurements: DataFrame, pairs: DataFrame) -> DataFrame:

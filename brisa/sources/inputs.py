@@ -21,6 +21,10 @@ class Landing:
     location_polls: DataFrame
     latest_polls: DataFrame
 
+    def polls(self, endpoint: str) -> DataFrame:
+        """The polls of one endpoint."""
+        return {LOCATIONS: self.location_polls, LATEST: self.latest_polls}[endpoint]
+
 
 @dataclass(frozen=True)
 class Inputs:

@@ -107,7 +107,7 @@ class Table:
         """
         origin = batch if origin is None else origin
         if touched := self.days_touched_by(origin):
-            batch = without_keys_in(batch, with_keys_in(self.read(touched), origin, self.keys), self.keys)
+            batch = without_keys_in(batch, with_keys_in(self.read(touched), origin, self.keys), self.keys, origin)
         return self.append(batch)
 
     def merge(self, batch: DataFrame, combine: Change, mark: int | None = None) -> list[str]:

@@ -31,7 +31,7 @@ class ReportFeed(PollStreamJob):
         columns = parameter_columns(REPORT_PARAMETERS)
         readings = once_each(usable(parse_latest(polls)).select(*POLL_HEAD.names, "day", *columns))
         codes = current_stations(self.inputs.stations()).select("location_id", "country")
-        rows = with_country_name(lookup_join(readings, codes, STATION_KEY), self.inputs.country_names())
+        rows = with_country_name(lookup_join(readings, codes, STATION_KEY, origin=polls), self.inputs.country_names())
         self.table.insert_missing(rows, origin=polls)
 
 

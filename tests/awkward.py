@@ -67,7 +67,8 @@ def _busy_or_any(random: Random) -> int:
 def _polls(random: Random, count: int, good_body, bad_bodies: list[str | None]) -> list[dict]:
     rows = []
     for poll_id in random.sample(range(-count, 5 * count), count):
-        hours = random.choice([*range(-1, 6), 9, 23, 26, 27, 50, SKIPPED_HOUR]) + random.choice([0, 0, 1e-6, 0.25, 0.99])
+        hours = random.choice([*range(-1, 6), 9, 23, 26, 27, 50, SKIPPED_HOUR])
+        hours += random.choice([0, 0, 1e-6, 0.25, 0.99])
         row = poll(
             poll_id,
             _busy_or_any(random),

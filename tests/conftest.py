@@ -36,7 +36,6 @@ def spark(tmp_path_factory) -> SparkSession:
 def cramped(spark) -> SparkSession:
     """A session in which small data counts as large: no broadcasts, hot keys, crowds, many partitions."""
     session = spark.newSession()
-    session.conf.set("spark.brisa.broadcastRows", "0")
     session.conf.set("spark.brisa.rowsPerShard", "20")
     session.conf.set("spark.brisa.blockRows", "16")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -20,6 +20,10 @@ def evaluate(spark, function, values, kind):
     return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
 
 
+def digits_in(number: str) -> int:
+    return len(Decimal(number).normalize().as_tuple().digits)
+
+
 def test_time_texts_are_read_as_utc(spark):
     cases = {
         "2023-01-01T20:00:00-03:00": dt.datetime(2023, 1, 1, 23),
@@ -72,4 +76,4 @@ def test_numbers_print_as_briefly_as_reads_back_equal(spark, numbers):
     for number, text in zip(numbers, evaluate(spark, html.plain_decimal, numbers, DOUBLE)):
         assert re.fullmatch(r"-?(0|[1-9]\d*)\.(0|\d*[1-9])", text)
         assert float(text) == number
-        assert len(Decimal(text).normalize().as_tuple().digits) == len(Decimal(repr(number)).normalize().as_tuple().digits)
+        assert digits_in(text) == digits_in(repr(number))

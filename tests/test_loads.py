@@ -33,7 +33,8 @@ def landing(spark) -> Landing:
         poll(4, 9, 4, readings_body(pm25=99)),
         *[poll(5, 1, 5, None, status_code=503)] * 2,
     ]
-    return Landing(frame(spark, listed(1, 2), REGISTRY), *(frame(spark, rows, POLLS) for rows in (descriptions, readings)))
+    registry = frame(spark, listed(1, 2), REGISTRY)
+    return Landing(registry, frame(spark, descriptions, POLLS), frame(spark, readings, POLLS))
 
 
 @pytest.fixture
@@ -58,10 +59,9 @@ def test_a_stopped_run_publishes_no_report_and_can_be_started_again(stocked, run
         stocked.documents(REPORTS).folder(DAY)
     assert run() == REPORT
     assert stocked.measurements.read().count() == 5
-    assert rows_of(stocked.skipped_polls(LATEST).read(), "poll_id", "reason") == [(4, "unregistered"), (5, "http_error")]
-    assert rows_of(stocked.skipped_polls(LOCATIONS).read(), "label", "reason", "body") == [
-        ("entry 1", "empty_results", "{}")
-    ]
+    descriptions, readings = (stocked.skipped_polls(endpoint).read() for endpoint in (LOCATIONS, LATEST))
+    assert rows_of(descriptions, "label", "reason", "body") == [("entry 1", "empty_results", "{}")]
+    assert rows_of(readings, "poll_id", "reason") == [(4, "unregistered"), (5, "http_error")]
 
 
 def test_a_run_outlasts_a_passing_failure(run):
@@ -103,8 +103,9 @@ def test_a_widened_table_reads_as_one_and_still_takes_plain_loads(stocked, landi
     old_files = stocked.measurements.read(["2024-01-13"]).inputFiles()
     load_and_widen(stocked, landing.latest_polls, landing.registry)
     load_measurement_polls(stocked, landing.latest_polls.where("poll_id = 1"), landing.registry)
-    assert stocked.measurements.read().columns == [*MEASUREMENTS.names, "no2"]
-    assert rows_of(stocked.measurements.read(), "pm25", "no2")[1:] == [(1.0, None), (7.0, None), (10.0, None), (20.0, 0.5)]
+    widened = stocked.measurements.read()
+    assert widened.columns == [*MEASUREMENTS.names, "no2"]
+    assert rows_of(widened, "pm25", "no2") == [(None, None), (1.0, None), (7.0, None), (10.0, None), (20.0, 0.5)]
     assert stocked.measurements.read(["2024-01-13"]).inputFiles() == old_files
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from brisa.operators import sequences
-from brisa.operators.joins import lookup_join, salted_join
+from brisa.operators.joins import lookup_join
 from brisa.operators.shapes import column_names, in_ranges
 from brisa.schemas import BIGINT, TIMESTAMP, struct
 from tests.samples import at, frame, rows_of
@@ -63,7 +63,8 @@ def test_runs_are_joined_across_slices(sliced, events):
         ids = [row["id"] for row in run]
         following = [row["id"] for row in events[ids[-1] + 1 : ids[-1] + 2] if row["key"] == key]
         expected.add((key, value, ids[0], ids[-1], next(iter(following), None), sum(ids)))
-    runs = sequences.runs_of_equal_state(sliced.withColumn("weight", F.col("id")), ["key"], ORDER, ["value"], weight=F.sum)
+    weighted = sliced.withColumn("weight", F.col("id"))
+    runs = sequences.runs_of_equal_state(weighted, ["key"], ORDER, ["value"], weight=F.sum)
     found = rows_of(runs, "key", "state.value", "first.id", "last.id", "next.id", "weight")
     assert set(found) == expected and len(found) == len(expected)
 
@@ -88,7 +89,7 @@ def test_a_salted_join_equals_a_plain_one(cramped, events, how):
 
 def test_a_salted_join_spreads_one_key_over_the_partitions(cramped):
     facts = cramped.range(4_000, numPartitions=40).withColumn("key", F.floor(F.col("id") / 10_000))
-    assert largest_share(salted_join(facts, cramped.range(3).toDF("key"), ["key"])) < 0.5
+    assert largest_share(lookup_join(facts, cramped.range(3).toDF("key"), ["key"])) < 0.5
 
 
 def test_equal_rows_are_spread_over_the_ranges(cramped):

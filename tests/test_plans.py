@@ -54,8 +54,7 @@ def test_no_window_takes_all_polls_of_a_station(spark, data_dir, plan, job):
 
 def test_only_a_small_lookup_is_broadcast(spark, plan):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.brisa.broadcastRows", "100")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "800")
     facts = session.range(1_000)
-    assert "SortMergeJoin" not in plan(lookup_join(facts, session.range(100), ["id"]))
-    assert "SortMergeJoin" in plan(lookup_join(facts, session.range(101), ["id"]))
+    assert "SortMergeJoin" not in plan(lookup_join(facts, facts.where("id < 100"), ["id"]))
+    assert "SortMergeJoin" in plan(lookup_join(facts, facts.where("id < 101"), ["id"]))

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from brisa.operators.polls import newest_measurements, parse_latest, parse_locations, screened, station_columns
+from brisa.operators.polls import LATEST, newest_measurements, parse_latest, parse_locations, screened, station_columns
 from brisa.schemas import MEASUREMENT_KEY, POLLS, REGISTRY
 from tests import awkward
 from tests.samples import at, frame, items_body, listed, poll, readings_body, rows_of, station_body
@@ -36,7 +36,7 @@ def test_reason_for_skipping(spark, parse, bodies, reason):
 def test_registration_and_status_are_checked_before_the_body(spark):
     good = readings_body(pm25=1)
     polls = [poll(1, 9, 0, "{", status_code=500), poll(2, 1, 0, good, status_code=None), poll(3, 1, 0, good)]
-    checked = screened(parse_latest(frame(spark, polls, POLLS)), frame(spark, listed(1, 1), REGISTRY))
+    checked = screened(LATEST, frame(spark, polls, POLLS), frame(spark, listed(1, 1), REGISTRY))
     assert rows_of(checked, "poll_id", "label", "reason") == [
         (1, None, "unregistered"),
         (2, "entry 0", "http_error"),

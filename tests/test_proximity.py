@@ -43,7 +43,8 @@ def test_labels_spread_through_a_crowd_by_the_fewest_steps(cramped, town):
     while frontier:
         steps, earlier = steps + 1, frontier
         frontier = [int(point) for point in np.flatnonzero(near[earlier].any(axis=0)) if point not in expected]
-        expected |= {point: (steps, min(expected[each][1] for each in earlier if near[each, point])) for point in frontier}
+        for point in frontier:
+            expected[point] = steps, min(expected[each][1] for each in earlier if near[each, point])
     labels = spread_labels(points(cramped, town).withColumn("is_seed", F.col("point").isin(100, 200)), 0.3, step_cost=1)
     assert {point: (cost, label) for point, cost, label in labels.collect()} == expected
     assert 100 < len(expected) < len(town)

@@ -55,8 +55,9 @@ def land_out_of_order(spark, job_class, folder):
 
 @pytest.fixture(scope="module")
 def drained(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
     with ThreadPoolExecutor(4) as pool:
-        return {job: pool.submit(land_out_of_order, spark, job, tmp_path_factory.mktemp(job.name)) for job in STATEMENTS}
+        return {job: pool.submit(land_out_of_order, spark, job, folder / job.name) for job in STATEMENTS}
 
 
 @pytest.mark.parametrize("job_class", STATEMENTS)
@@ -94,13 +95,13 @@ def test_late_readings_split_and_bring_forward_alerts(spark, warehouse):
         job.process(frame(spark, list(polls), POLLS))
         return rows_of(job.table.read(), "opening_poll_id", "closed_at", "readings", "peak_pm25")
 
-    other_station = (9, None, 1, 99.0)
+    elsewhere = (9, None, 1, 99.0)
     assert after(reading(2, 0, 60), reading(4, 30, 40), reading(6, 60, 70), reading(9, 0, 99, location_id=2)) == [
-        (2, None, 3, 70.0), other_station,
+        (2, None, 3, 70.0), elsewhere,
     ]
-    assert after(reading(5, 60, 10)) == [(2, at(60), 2, 60.0), (6, None, 1, 70.0), other_station]
-    assert after(reading(7, 90, 35), reading(8, 120, 34.9)) == [(2, at(60), 2, 60.0), (6, at(120), 2, 70.0), other_station]
-    assert after(reading(1, -30, 80)) == [(1, at(60), 3, 80.0), (6, at(120), 2, 70.0), other_station]
+    assert after(reading(5, 60, 10)) == [(2, at(60), 2, 60.0), (6, None, 1, 70.0), elsewhere]
+    assert after(reading(7, 90, 35), reading(8, 120, 34.9)) == [(2, at(60), 2, 60.0), (6, at(120), 2, 70.0), elsewhere]
+    assert after(reading(1, -30, 80)) == [(1, at(60), 3, 80.0), (6, at(120), 2, 70.0), elsewhere]
 
 
 def test_a_late_poll_joins_two_sessions_across_midnight(spark, warehouse):
