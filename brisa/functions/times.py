@@ -72,11 +72,6 @@ def hour_number(time: Column | str, zone: str = "UTC") -> Column:
     return F.floor(_epoch_seconds(time, zone) / 3600)
 
 
-def minute_number(time: Column | str) -> Column:
-    """Whole minutes since 1970."""
-    return F.floor(_epoch_seconds(time) / 60)
-
-
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The exact time from ``earlier`` to ``later``, as a decimal number of seconds."""
     return (_column(later) - _column(earlier)).cast("decimal(18,6)")

@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from brisa.functions.times import minute_number
 from brisa.operators.shapes import in_ranges
 from brisa.runtime import checkpointed
 
@@ -22,13 +21,8 @@ SLICE = "_slice"
 Combine = Callable[[str], Column]
 
 
-def sliced_by_minute(rows: DataFrame, time: str) -> DataFrame:
-    """Slices for an order that starts with ``time``. They cost no pass over the rows."""
-    return rows.withColumn(SLICE, minute_number(time))
-
-
-def sliced_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slices of about equal size for any order. A checkpoint pins their sampled borders."""
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut rows into slices of about equal size. A checkpoint pins their sampled borders."""
     return checkpointed(in_ranges(rows, [*keys, *order]).withColumn(SLICE, F.spark_partition_id()))
 
 
@@ -133,7 +127,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     A value fills the places ``first_place`` to ``last_place``, counted from 1, of ``total``.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ranked = with_running_total(sliced_by_range(counts, keys, [value]), keys, [value], F.col("_copies"))
+    ranked = with_running_total(in_slices(counts, keys, [value]), keys, [value], F.col("_copies"))
     return ranked.select(
         *keys,
         value,

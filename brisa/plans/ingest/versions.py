@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from brisa.functions.readings import parameter_columns
 from brisa.operators.polls import newest_poll, once_each, parse_latest, parse_locations, station_columns, usable
-from brisa.operators.sequences import carried_forward, runs_of_equal_state, sliced_by_minute, with_row_number
+from brisa.operators.sequences import carried_forward, in_slices, runs_of_equal_state, with_row_number
 from brisa.operators.stations import DESCRIPTION
-from brisa.runtime import checkpointed
 from brisa.schemas import POLL_HEAD, STATION_KEY
 from brisa.sources.inputs import Inputs
 
@@ -22,10 +21,10 @@ def _descriptions(location_polls: DataFrame) -> DataFrame:
 
 def versions(location_polls: DataFrame) -> DataFrame:
     """Each stretch of time in which a station's description stayed the same, numbered from 1."""
-    described = sliced_by_minute(_descriptions(location_polls), "fetched_at").withColumn("polls", F.lit(1))
+    described = in_slices(_descriptions(location_polls), STATION_KEY, ["fetched_at"]).withColumn("polls", F.lit(1))
     runs = runs_of_equal_state(described, STATION_KEY, ["fetched_at"], DESCRIPTION, polls=F.sum)
     periods = F.col("first.fetched_at").alias("valid_from"), F.col("next.fetched_at").alias("valid_to")
-    spans = sliced_by_minute(checkpointed(runs.select("location_id", "state.*", *periods, "polls")), "valid_from")
+    spans = in_slices(runs.select("location_id", "state.*", *periods, "polls"), STATION_KEY, ["valid_from"])
     return with_row_number(spans, STATION_KEY, ["valid_from"], "version_no").select(
         "location_id", F.col("version_no").cast("int"), *DESCRIPTION, "valid_from", "valid_to", "polls"
     )
@@ -40,10 +39,10 @@ def with_place_as_of(latest_polls: DataFrame, location_polls: DataFrame) -> Data
     readings = usable(parse_latest(latest_polls)).select(*POLL_HEAD.names, *parameter_columns(["pm25"]))
     place = F.struct(F.col("fetched_at").alias("described_at"), "country", "city", "longitude", "latitude")
     places = _descriptions(location_polls).select("location_id", "fetched_at", place.alias("place"))
-    timeline = checkpointed(once_each(readings).unionByName(places, allowMissingColumns=True))
+    timeline = once_each(readings).unionByName(places, allowMissingColumns=True)
     # A description has no poll id here, which sorts it ahead of the polls of the same instant.
     order = ["fetched_at", "poll_id"]
-    placed = carried_forward(sliced_by_minute(timeline, "fetched_at"), STATION_KEY, order, "place")
+    placed = carried_forward(in_slices(timeline, STATION_KEY, order), STATION_KEY, order, "place")
     return placed.where(F.col("poll_id").isNotNull()).select(*POLL_HEAD.names, "pm25", "place.*")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.times import day_of, parse_time, seconds_between
 from brisa.operators.polls import POLL_ORDER, is_http_error, once_each, parse_latest, usable
-from brisa.operators.sequences import runs_of_equal_state, sliced_by_minute
+from brisa.operators.sequences import in_slices, runs_of_equal_state
 from brisa.schemas import POLL_HEAD, STATION_KEY
 from brisa.sources.inputs import Inputs
 
@@ -36,7 +36,7 @@ def streaks(polls: DataFrame, shortest: int = SHORTEST_STREAK) -> DataFrame:
         F.lit(1).alias("polls"),
         is_http_error().cast("int").alias("http_errors"),
     )
-    sliced = sliced_by_minute(once_each(outcomes), "fetched_at")
+    sliced = in_slices(once_each(outcomes), STATION_KEY, POLL_ORDER)
     runs = runs_of_equal_state(sliced, STATION_KEY, POLL_ORDER, ["failed"], polls=F.sum, http_errors=F.sum)
     return runs.where(F.col("state.failed") & (F.col("polls") >= shortest)).select(
         F.col("first.poll_id").alias("first_poll_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brisa.functions.readings import parameter_columns
 from brisa.operators.joins import lookup_join
 from brisa.operators.polls import POLL_ORDER, parse_latest, usable
-from brisa.operators.sequences import carried_forward, runs_of_equal_state, sliced_by_minute
+from brisa.operators.sequences import carried_forward, in_slices, runs_of_equal_state
 from brisa.schemas import BIGINT, DOUBLE, POLL_HEAD, STATION_KEY, TIMESTAMP, struct
 from brisa.sources.inputs import Inputs
 from brisa.sources.tables import Table
@@ -34,7 +34,7 @@ def alerts_in(readings: DataFrame) -> DataFrame:
     A reading between the thresholds keeps the state of the last one outside them.
     """
     decided = F.when(F.col("pm25") > OPENS_ABOVE, True).when(F.col("pm25") < CLOSES_BELOW, False)
-    sliced = sliced_by_minute(readings, "fetched_at").withColumns({"alerted": decided, "readings": F.lit(1)})
+    sliced = in_slices(readings, STATION_KEY, POLL_ORDER).withColumns({"alerted": decided, "readings": F.lit(1)})
     states = carried_forward(sliced, STATION_KEY, POLL_ORDER, "alerted")
     runs = runs_of_equal_state(states, STATION_KEY, POLL_ORDER, ["alerted"], readings=F.sum, pm25=F.max)
     return runs.where("state.alerted").select(

@@ -54,7 +54,8 @@ UNREADABLE_TIMES = [
     "", "2024", "2024-01-15", "2024-01-15 03:00:00", "2024-02-30T00:00:00", "2024-01-15T24:00:00",
     "2024-01-15T03:00:60", "2024-01-15T03:00:00.1234567", "2024-01-15T03:00:00+0300", "2024-01-15T03:00:00Z\n",
 ]
-_NAMES = [*PARAMETERS, "no2", "PM25", "pm25 ", "pm2.5", "", "5", "date", "dt", "poll_id", "items", "row", "o3\n", None]
+_COLUMN_LIKE = ["date", "dt", "poll_id", "items", "row", "value", "parameter", "names_backwards"]
+_NAMES = [*PARAMETERS, *_COLUMN_LIKE, "no2", "PM25", "pm25 ", "pm2.5", "", "5", "o3\n", None]
 _VALUES = [None, None, -999.0, -1.0, 0.0, 0.0005, 12.5, 35.0, 36.0, 55.0, 56.0, 80.25, 255.0, 1e7, 0.1 + 0.2]
 _TEXTS = [None, "", " Sur ", "sur", "Peñón", "Peñón", "￿", "🌿", "true", "[a]", "🌿" * 100]
 _COUNTRIES = [None, "", "XA", "XA", "XA", "xa", "XA ", "XB", "Aurora & <Sur>", "QZ", "a\r\nb"]

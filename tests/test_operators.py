@@ -32,12 +32,12 @@ def events() -> list[dict]:
     return rows
 
 
-@pytest.fixture(params=["minute", "range"])
+@pytest.fixture(params=["a few even slices", "many small slices"])
 def sliced(request, cramped, events):
     rows = frame(cramped, Random(2).sample(events, len(events)), EVENTS)
-    if request.param == "minute":
-        return sequences.sliced_by_minute(rows, "time")
-    return sequences.sliced_by_range(rows, ["key"], ORDER)
+    if request.param == "many small slices":
+        return rows.withColumn(sequences.SLICE, F.minute("time"))
+    return sequences.in_slices(rows, ["key"], ORDER)
 
 
 def largest_share(rows) -> float:

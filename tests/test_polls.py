@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from random import Random
 
 import pytest
 
@@ -33,6 +35,45 @@ def test_reason_for_skipping(spark, parse, bodies, reason):
     assert dict(rows_of(parse(polls_with(spark, bodies)), "body", "reason")) == dict.fromkeys(bodies, reason)
 
 
+def is_well_formed(body: str) -> bool:
+    """The same question put to Python's own JSON parser."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def fits(value, shape) -> bool:
+        if value is None:
+            return True
+        if isinstance(shape, dict):
+            return isinstance(value, dict) and all(fits(value.get(key), shape[key]) for key in shape)
+        if isinstance(shape, list):
+            return isinstance(value, list) and all(fits(each, shape[0]) for each in value)
+        return type(value) in shape
+
+    try:
+        answer = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return False
+    item = {"parameter": {str}, "value": {int, float}, "unit": {str}, "lastUpdated": {str}}
+    return answer is not None and fits(answer, {"results": [{"measurements": [item]}]})
+
+
+def test_randomly_damaged_bodies_are_judged_as_a_strict_parser_would(spark):
+    random, bodies = Random(0), set()
+    tokens = """{ "meta" : { "n" : [ 1 , "a" ] } , "results" : [ { "measurements" : [ { "parameter" : "pm25" ,
+        "value" : 1.5 , "unit" : "ppm" } , null ] } , { "measurements" : [ { "lastUpdated" : "x" } ] } ] }""".split()
+    strays = r"""{ } [ ] , : " ' {} [] null true NaN -Infinity 0 -0 01 1. .5 +1 1e5 1E+2 0x1 "" "1" "true" "[" "\x"
+        "\u00e9" "\u12" /**/ # é 🌿 1,"other":2""".split() + ["", " ", "\n", "\f", "\0", "\ufeff", "\xa0", '"\t"']
+    while len(bodies) < 5_000:
+        damaged = list(tokens)
+        for place in random.sample(range(len(tokens) + 1), random.randint(1, 2)):
+            damaged[place : place + random.randint(0, 1)] = [random.choice(strays)]
+        bodies.add("".join(damaged))
+    judged = rows_of(parse_latest(polls_with(spark, sorted(bodies))), "body", "reason")
+    accepted = {body for body, reason in judged if reason != "malformed"}
+    assert accepted == set(filter(is_well_formed, bodies)) and len(accepted) > 100
+
+
 def test_registration_and_status_are_checked_before_the_body(spark):
     good = readings_body(pm25=1)
     polls = [poll(1, 9, 0, "{", status_code=500), poll(2, 1, 0, good, status_code=None), poll(3, 1, 0, good)]
