@@ -17,7 +17,7 @@ from brisa.functions.strict_json import with_parsed
 from brisa.functions.times import day_of, hour_of, parse_time
 from brisa.operators.joins import lookup_join
 from brisa.operators.shapes import spread
-from brisa.schemas import BIGINT, DOUBLE, MAX_TEXT_LENGTH, PARAMETERS, STATION_KEY, TEXT, struct
+from brisa.schemas import BIGINT, DOUBLE, MAX_TEXT_LENGTH, PARAMETERS, POLLS, STATION_KEY, TEXT, struct
 
 # The service's two endpoints.
 LOCATIONS = "locations"
@@ -27,8 +27,8 @@ ENDPOINTS = (LOCATIONS, LATEST)
 # Later polls win; the id settles polls of the same instant.
 POLL_ORDER = ("fetched_at", "poll_id")
 
-ITEM = struct(parameter=TEXT, value=DOUBLE, unit=TEXT, lastUpdated=TEXT)
-_LATEST_RESULT = struct(measurements=ArrayType(ITEM))
+_ITEM = struct(parameter=TEXT, value=DOUBLE, unit=TEXT, lastUpdated=TEXT)
+_LATEST_RESULT = struct(measurements=ArrayType(_ITEM))
 _LOCATION_RESULT = struct(
     id=BIGINT,
     name=TEXT,
@@ -104,7 +104,7 @@ def labelled(endpoint: str, polls: DataFrame, registry: DataFrame, *kept: Column
     """
     parse = {LOCATIONS: parse_locations, LATEST: parse_latest}[endpoint]
     parsed = parse(polls).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    slim = parsed.select(F.lit(endpoint).alias("endpoint"), *polls.columns, "reason", *kept)
+    slim = parsed.select(F.lit(endpoint).alias("endpoint"), *POLLS.names, "reason", *kept)
     labels = registry.groupBy("location_id").agg(F.min("label").alias("label"))
     return lookup_join(slim, labels, STATION_KEY, "left", origin=polls)
 

@@ -22,7 +22,7 @@ def stage_and_upsert(
     Staging computes the batch once, and its folders tell which days of the target to rewrite.
     With a ``schema``, the target takes on those columns in the same step.
     """
-    schema = target.schema() if schema is None else schema
+    schema = target.widened_by(target.declared) if schema is None else schema
     days = staging.overwrite(batch, schema)
     if days:
         target.upsert(staging.read(), days, schema)

@@ -11,7 +11,7 @@ from brisa.operators.shapes import column_names
 from brisa.plans.loads.polled import screen_and_load
 from brisa.plans.loads.staged import stage_and_upsert
 from brisa.runtime import checkpointed
-from brisa.schemas import MEASUREMENT_KEY, PARAMETERS, doubles, struct
+from brisa.schemas import MEASUREMENT_KEY, PARAMETERS, doubles
 from brisa.sources.inputs import Inputs
 from brisa.sources.warehouse import Warehouse
 
@@ -42,10 +42,9 @@ def load_and_widen(warehouse: Warehouse, polls: DataFrame, registry: DataFrame)
 
     def load(rows: DataFrame) -> None:
         newest = checkpointed(newest_poll(rows, MEASUREMENT_KEY))
-        parameters, schema = discover_parameters(newest), table.schema()
-        widened = struct(schema, doubles(name for name in parameters if name not in schema.names))
+        parameters = discover_parameters(newest)
         batch = newest.select(*MEASUREMENT_KEY, *parameter_columns(parameters))
-        stage_and_upsert(table, warehouse.staged_measurements, batch, widened)
+        stage_and_upsert(table, warehouse.staged_measurements, batch, table.widened_by(doubles(parameters)))
 
     warehouse.check_grain()
     screen_and_load(warehouse, LATEST, polls, registry, item_columns(warehouse.grain), load)

@@ -50,6 +50,11 @@ class Table:
         """The current columns, which a refresh or a widening load may have changed."""
         return self._schema(self.releases.current())
 
+    def widened_by(self, columns: StructType) -> StructType:
+        """The current columns, followed by those of ``columns`` that they lack."""
+        current = self.schema()
+        return StructType([*current, *(column for column in columns if column.name not in current.names)])
+
     def days(self, since: dt.date | None = None) -> list[str]:
         """The days that have rows, in order and from ``since`` on. Undated rows come last."""
         return sorted(day for day in self.releases.current().folders if since is None or day >= str(since))
@@ -124,11 +129,12 @@ class Table:
     ) -> list[str]:
         """Replace the rows of ``days`` (all if None) by what ``change`` makes of them.
 
-        Rows that it returns for other days are added to those days. A ``mark`` is stored in the same
-        step as the rows. Returns the days that were written.
+        Rows that it returns for other days are added to those days. Without a ``schema``, declared
+        columns that a refresh left out come back. A ``mark`` is stored in the same step as the rows.
+        Returns the days that were written.
         """
         base = self.releases.current()
-        schema = self._schema(base) if schema is None else schema
+        schema = self.widened_by(self.declared) if schema is None else schema
         rows = conformed(change(self._scan(self.releases.paths(base, days), schema)), schema)
         return self.releases.publish(
             base,
@@ -147,20 +153,22 @@ class Table:
         return self.spark.read.load(paths, self.file_format, schema, **self.options)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        """Write few, evenly sized files. Rebalancing joins small days and splits a day or station that is large."""
-        by_day, shares = [], list(self.distribute_by)
+        by_day = []
         if self.day_column:
             name = DAY_FOLDER
             while name in rows.columns:
                 name += "_"
             rows, by_day = rows.withColumn(name, day_of(self.day_column)), [name]
-        if by_day and shares:
-            buckets = setting(self.spark, "bucketsPerDay", max(self.spark.sparkContext.defaultParallelism // 4, 1))
-            rows, shares = rows.withColumn("_bucket", F.pmod(F.xxhash64(*shares), buckets)), ["_bucket"]
-        rows = rows.hint("rebalance", *by_day, *shares)
-        if "_bucket" in shares:
-            rows = rows.drop("_bucket")
+        rows = self._dealt_to_files(rows, by_day)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*by_day, *self.sort_by)
         writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **self.options)
         writer.save(folder, self.file_format, partitionBy=by_day or None)
+
+    def _dealt_to_files(self, rows: DataFrame, by_day: Sequence[str]) -> DataFrame:
+        """Rebalancing gives few, even files: it joins small shares and splits a large day or station."""
+        if not (by_day and self.distribute_by):
+            return rows.hint("rebalance", *by_day, *self.distribute_by)
+        buckets = setting(self.spark, "bucketsPerDay", max(self.spark.sparkContext.defaultParallelism // 4, 1))
+        bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*self.distribute_by), buckets))
+        return bucketed.hint("rebalance", *by_day, "_bucket").drop("_bucket")

@@ -13,7 +13,7 @@ from brisa.plans.loads.refresh import EmptyBatchError, ignored_parameters, refre
 from brisa.plans.loads.repair import repair_measurements, repair_stations, stations_without_id
 from brisa.plans.loads.widen import load_and_widen
 from brisa.plans.reports.publish import REPORTS
-from brisa.plans.reports.scheduled import Retries, run_day
+from brisa.plans.reports.scheduled import Retries, report_stored_day, run_day
 from brisa.schemas import COUNTRY_NAMES, MEASUREMENTS, PARAMETERS, POLLS, REGISTRY, STATIONS
 from brisa.sources.inputs import Landing
 from brisa.sources.warehouse import Warehouse
@@ -118,6 +118,14 @@ def test_a_refresh_replaces_rows_and_columns_and_leaves_the_stations(stocked, la
     assert stocked.stations.releases.current() == stations
 
 
+def test_a_table_that_a_refresh_narrowed_can_still_be_reported_and_loaded(spark, stocked, landing):
+    refresh(stocked, landing)
+    report = report_stored_day(stocked, frame(spark, [], COUNTRY_NAMES), DAY)
+    assert rows_of(report, "pm25", "pm1") == [(20.0, None)] * 2
+    load_measurement_polls(stocked, landing.latest_polls, landing.registry)
+    assert set(stocked.measurements.read().columns) == {*MEASUREMENTS.names, "no2"}
+
+
 def test_a_refresh_refuses_an_empty_batch(stocked, landing):
     with pytest.raises(EmptyBatchError):
         refresh(stocked, replace(landing, latest_polls=landing.latest_polls.where("poll_id > 3")))
