@@ -7,6 +7,7 @@ times that fall in its daylight-saving gaps. These expressions give one answer i
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -101,6 +102,13 @@ def utc_span(day: dt.date, zone: str = LOCAL_ZONE) -> tuple[dt.datetime, dt.date
     return start, end
 
 
+def is_on_days(time: str, days: Iterable[dt.date], zone: str = LOCAL_ZONE) -> Column:
+    """Whether a time lies on one of the ``days`` of ``zone``, in a form that scans can skip by."""
+    spans = (utc_span(day, zone) for day in days)
+    tests = [f"({time} >= TIMESTAMP_NTZ '{start}' AND {time} < TIMESTAMP_NTZ '{end}')" for start, end in spans]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def parse_time(text: Column) -> Column:
     """The UTC time of ``YYYY-MM-DDThh:mm:ss[.ffffff][Z|±hh:mm]``, and null for any other text."""
     sign = F.substring(text, -6, 1)

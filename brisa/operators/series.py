@@ -7,6 +7,8 @@ calendar (8,784 rows a year at most), not by the size of the table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ from brisa.functions.readings import valid
 from brisa.functions.times import LOCAL_ZONE, hour_number, local_day
 
 
+def days_in(measurements: DataFrame, zone: str = LOCAL_ZONE) -> list[dt.date]:
+    """The calendar days of ``zone`` that have rows, in order."""
+    return sorted(day for (day,) in measurements.select(local_day("date", zone)).distinct().collect())
+
+
 def station_hours(measurements: DataFrame, **values: Column) -> DataFrame:
     """One row per station and ``date`` with the given aggregates, and the date as a number, ``hour``."""
     aggregates = (value.alias(name) for name, value in values.items())

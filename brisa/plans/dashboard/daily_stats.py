@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.functions.times import LOCAL_ZONE, is_within, local_day, utc_span
+from brisa.functions.times import LOCAL_ZONE, is_on_days, local_day
 from brisa.operators.joins import upserted
-from brisa.operators.series import hourly_means
+from brisa.operators.series import days_in, hourly_means
 from brisa.operators.shapes import by_parameter
 from brisa.schemas import BIGINT, DATE, DOUBLE, MEASUREMENT_KEY, REPORT_PARAMETERS, TEXT, struct
 from brisa.sources.inputs import Inputs
@@ -52,12 +52,9 @@ def update_stats(warehouse: Warehouse, stored: DataFrame, batch: DataFrame, zone
 
     ``stored`` is the measurement table either before or after the batch is upserted into it.
     """
-    days = sorted(day for (day,) in batch.select(local_day("date", zone)).distinct().collect())
-    if not days:
-        return
-    span = is_within("date", utc_span(days[0], zone)[0], utc_span(days[-1], zone)[1])
-    merged = upserted(stored.where(span & local_day("date", zone).isin(days)), batch, MEASUREMENT_KEY)
-    stats_table(warehouse).rewrite([str(day) for day in days], lambda _: daily_stats(merged, zone))
+    if days := days_in(batch, zone):
+        merged = upserted(stored.where(is_on_days("date", days, zone)), batch, MEASUREMENT_KEY)
+        stats_table(warehouse).rewrite([str(day) for day in days], lambda _: daily_stats(merged, zone))
 
 
 def station_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brisa.functions.readings import count_true
+from brisa.functions.times import is_on_days
 from brisa.operators.joins import with_keys_in
+from brisa.operators.series import days_in
 from brisa.schemas import MEASUREMENT_KEY, PARAMETERS
 from brisa.sources.inputs import Inputs
 from brisa.sources.tables import Table
@@ -31,7 +33,8 @@ def stage_and_upsert(
 
 def describe_upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """For each key of a measurement batch, what upserting it would do and how many parameters it drops."""
-    affected = with_keys_in(stored, batch, MEASUREMENT_KEY)
+    on_staged_days = stored.where(is_on_days("date", days_in(batch, "UTC"), "UTC"))
+    affected = with_keys_in(on_staged_days, batch, MEASUREMENT_KEY)
     both = affected.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
     distinct_rows = both.groupBy(*MEASUREMENT_KEY, *PARAMETERS).agg(
         F.count_if("is_new").alias("staged"), F.count_if(~F.col("is_new")).alias("stored")

@@ -36,6 +36,11 @@ def test_the_report_filters_and_prunes_at_the_scan_and_does_not_shuffle(well_spl
     assert "temperature" not in text and "hashpartitioning" not in text
 
 
+def test_a_dry_run_reads_only_the_staged_days(well_split, data_dir, plan):
+    text = plan(entry_points()["merge_change_log"](well_split, data_dir))
+    assert re.search(r"aq_measurements.parquet.*PushedFilters: \[.*GreaterThanOrEqual\(date,", text)
+
+
 def test_polls_become_wide_rows_with_one_parse_and_no_shuffle(well_split, data_dir, plan):
     text = plan(usable(parse_latest(Inputs(well_split, data_dir).latest_polls())).select(measurement_columns()))
     assert "Exchange" not in text and "Python" not in text
