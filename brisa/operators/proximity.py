@@ -19,6 +19,7 @@ from brisa.schemas import BIGINT, DOUBLE, struct
 
 # No chunk reaches beyond one cube of this side, which is also the longest distance to search by.
 REGION_KM = 1_024.0
+CHUNKS_PER_BUNDLE = 128
 # The curve tells apart places that are a region's side over 2**20, or about a metre, from each other.
 _CURVE_BITS = 20
 # Boxes decide only with this margin, so borderline pairs are always measured.
@@ -55,25 +56,35 @@ def in_chunks(points: DataFrame) -> DataFrame:
     return checkpointed(in_order.withColumn("chunk", F.struct("region", run.alias("run"))).drop("region", "place"))
 
 
+def _bundles(chunked: DataFrame, name: str) -> DataFrame:
+    """Runs of chunks along the curve: per ``region``, a box that holds the boxes of its ``chunks``."""
+    low, high = (F.struct(*(end(axis).alias(axis) for axis in AXES)) for end in (F.min, F.max))
+    boxes = chunked.groupBy("chunk").agg(low.alias("low"), high.alias("high"))
+    bundle = F.struct(
+        F.struct(*(F.min(f"low.{axis}").alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(f"high.{axis}").alias(axis) for axis in AXES)).alias("high"),
+        F.collect_list(F.struct("chunk", "low", "high")).alias("chunks"),
+    )
+    runs = boxes.groupBy("chunk.region", F.floor(F.col("chunk.run") / CHUNKS_PER_BUNDLE))
+    return runs.agg(bundle.alias(name)).select("region", name)
+
+
 def chunks_in_reach(left: DataFrame, right: DataFrame, km: float) -> DataFrame:
-    """The chunks ``one`` and ``other`` that may hold points within ``km``, and bounds on their distances."""
+    """The chunks ``one`` and ``other`` that may hold points within ``km``, and bounds on their distances.
+
+    Whole bundles of chunks are compared first, so that chunks far apart in one region never meet.
+    """
     if km > REGION_KM:
         raise ValueError(f"cannot search further than {REGION_KM} km")
-    corners = F.array(*map(F.min, AXES)), F.array(*map(F.max, AXES))
-    ones = left.groupBy("chunk").agg(*corners).toDF("one", "one_low", "one_high")
-    others = right.groupBy("chunk").agg(*corners).toDF("other", "other_low", "other_high")
-    around = ones.withColumn("region", F.explode(cubes_around(F.col("one.region"))))
-    gaps = [
-        (F.col("one_low")[axis] - F.col("other_high")[axis], F.col("other_low")[axis] - F.col("one_high")[axis])
-        for axis in range(len(AXES))
-    ]
-    pairs = around.join(others, F.col("region") == F.col("other.region")).select(
-        "one",
-        "other",
-        (length_km(*(F.greatest(*gap, F.lit(0.0)) for gap in gaps)) - _MARGIN_KM).alias("at_least"),
-        (length_km(*(F.least(*gap) for gap in gaps)) + _MARGIN_KM).alias("at_most"),
-    )
-    return pairs.where(F.col("at_least") <= chord_km(km))
+    gaps = [(F.expr(f"one.low.{a} - other.high.{a}"), F.expr(f"other.low.{a} - one.high.{a}")) for a in AXES]
+    at_least = length_km(*(F.greatest(*gap, F.lit(0.0)) for gap in gaps)) - _MARGIN_KM
+    at_most = length_km(*(F.least(*gap) for gap in gaps)) + _MARGIN_KM
+
+    around = _bundles(left, "one").withColumn("region", F.explode(cubes_around(F.col("region"))))
+    pairs = around.join(_bundles(right, "other"), "region").where(at_least <= chord_km(km))
+    for side in ("one", "other"):
+        pairs = pairs.withColumn(side, F.explode(f"{side}.chunks")).where(at_least <= chord_km(km))
+    return pairs.select("one.chunk", "other.chunk", at_least, at_most).toDF("one", "other", "at_least", "at_most")
 
 
 def with_chunk_rows(pairs: DataFrame, left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:

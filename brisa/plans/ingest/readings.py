@@ -13,7 +13,8 @@ from brisa.sources.inputs import Inputs
 
 def unnest(polls: DataFrame) -> DataFrame:
     """One row per named item of each usable poll. ``is_last`` marks the item that a load would keep."""
-    lists = once_each(usable(parse_latest(polls)).select(*POLL_HEAD.names, "items"))
+    untimed = F.arrays_zip("items.parameter", "items.value", "items.unit").alias("items")
+    lists = once_each(usable(parse_latest(polls)).select(*POLL_HEAD.names, untimed))
     items = lists.withColumn("names", F.col("items.parameter"))
     items = items.select(*POLL_HEAD.names, "names", F.posexplode("items").alias("pos", "item"))
     is_last = last_index(F.col("names"), F.col("item.parameter")) == F.col("pos")
