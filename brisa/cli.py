@@ -13,7 +13,7 @@ from brisa.catalog import entry_points
 from brisa.functions.times import LOCAL_ZONE, today
 from brisa.operators.polls import ENDPOINTS
 from brisa.plans.ingest.archive import archive, replay
-from brisa.plans.ingest.fetch import current_run, fetch
+from brisa.plans.ingest.fetch import EXAMPLE_BASE_URL, current_run, fetch
 from brisa.plans.loads.export import export_tables
 from brisa.plans.loads.polled import backfill, load_measurement_polls, load_station_polls
 from brisa.plans.loads.refresh import preview, refresh
@@ -70,13 +70,13 @@ class Commands:
         args, registry = self.args, self.inputs.registry()
         if args.replay_day:
             return Landing(registry, *(replay(self.warehouse, name, args.replay_day) for name in ENDPOINTS))
-        if not args.base_url:
-            return self.inputs.landing()
         if args.recorded:
             service = RecordedService(self.inputs.recorded_answers())
-        else:
+        elif args.base_url:
             service = LiveService(args.connections, headers=settings_under(self.spark, "header"))
-        return fetch(self.warehouse, registry, service, args.base_url, args.run_at or current_run())
+        else:
+            return self.inputs.landing()
+        return fetch(self.warehouse, registry, service, args.base_url or EXAMPLE_BASE_URL, args.run_at or current_run())
 
     def daily_run(self) -> None:
         """ensure the tables, load stations and measurements, and publish the day's report"""

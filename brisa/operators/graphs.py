@@ -60,6 +60,12 @@ def _accepted(state: DataFrame, offers: DataFrame) -> DataFrame:
     return chosen.select("chunk", "point", *AXES, "best.*", "changed")
 
 
+def _with_a_changed_chunk(pairs: DataFrame, state: DataFrame) -> DataFrame:
+    changed = state.where("changed").select("chunk").distinct()
+    ends = pairs.withColumn("chunk", F.explode(F.array("one", "other")))
+    return ends.join(changed, "chunk").drop("chunk").distinct()
+
+
 def spread_labels(points: DataFrame, km: float, step_cost: int) -> DataFrame:
     """Each ``point`` that steps of at most ``km`` connect with a point marked ``is_seed``.
 
@@ -79,8 +85,9 @@ def spread_labels(points: DataFrame, km: float, step_cost: int) -> DataFrame:
         if any_wholly_near:
             offers = offers.unionByName(_wholesale_offers(state, active.where(wholly_near), step_cost))
         state = written(_accepted(state, offers))
-        changed = state.where("changed").select("chunk").distinct()
-        ends = pairs.where(crossing).withColumn("chunk", F.explode(F.array("one", "other")))
-        active = ends.join(changed, "chunk").drop("chunk").distinct()
-        if not any_crossing or (active := checkpointed(active)).isEmpty():
-            return state.where(F.col("cost") < _UNREACHED).select("point", F.col("cost").cast("int"), "label")
+        if not any_crossing:
+            break
+        active = checkpointed(_with_a_changed_chunk(pairs.where(crossing), state))
+        if active.isEmpty():
+            break
+    return state.where(F.col("cost") < _UNREACHED).select("point", F.col("cost").cast("int"), "label")

@@ -35,7 +35,7 @@ def _log_surplus(warehouse: Warehouse, name: str, table: Table) -> Table:
     """Store, for each repeated key of ``table``, the number of rows beyond its first."""
     counts = table.read().dropna(subset=list(table.keys)).groupBy(*table.keys).count()
     surplus = counts.select(*table.keys, (F.col("count") - 1).alias("removed")).where(F.col("removed") > 0)
-    columns = struct(**{key: table.declared[key].dataType for key in table.keys}, removed=BIGINT)
+    columns = struct(table.key_columns, removed=BIGINT)
     log = warehouse.table(f"repairs/{name}", columns, keys=table.keys, day_column=table.day_column)
     log.overwrite(surplus)
     return log

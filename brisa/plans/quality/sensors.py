@@ -29,7 +29,7 @@ def gaps(measurements: DataFrame) -> DataFrame:
 
 
 def frozen_runs(measurements: DataFrame, shortest: int = SHORTEST_FROZEN_RUN) -> DataFrame:
-    """Runs of at least ``shortest`` equal hourly values. Hours without a value do not break a run."""
+    """Runs of ``shortest`` or more equal hourly values, two at least. Hours without a value do not break a run."""
     hourly = station_hours(measurements, **{name: F.max(name) for name in REPORT_PARAMETERS})
     earlier, so_far = (along_hours().rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
     changes = hourly.withColumns({

@@ -46,6 +46,11 @@ class Table:
         """The table's published states."""
         return Releases(self.spark, self.path)
 
+    @property
+    def key_columns(self) -> StructType:
+        """The declared columns of the key."""
+        return StructType([self.declared[key] for key in self.keys])
+
     def schema(self) -> StructType:
         """The current columns, which a refresh or a widening load may have changed."""
         return self._schema(self.releases.current())

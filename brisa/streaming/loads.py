@@ -6,9 +6,9 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from brisa.operators.joins import with_keys_in
-from brisa.operators.polls import LOCATIONS, POLL_ORDER, measurement_columns, newest_poll, station_columns
+from brisa.operators.polls import LOCATIONS, POLL_ORDER, measurement_columns, newest_poll, once_each, station_columns
 from brisa.plans.loads.polled import screen_and_load
+from brisa.runtime import checkpointed
 from brisa.schemas import BIGINT, TIMESTAMP, struct
 from brisa.sources.inputs import Inputs
 from brisa.sources.tables import Table
@@ -19,8 +19,8 @@ from brisa.streaming.base import PollStreamJob
 class _Load(PollStreamJob):
     """An upsert in which a late poll never overwrites a newer one.
 
-    The main tables do not say which poll a row came from, so a second table keeps each key's winning
-    poll. Every batch competes with that table, and its keys' winners are then upserted.
+    The main tables do not say which poll a row came from, so a narrow second table names each key's
+    winning poll. Every batch competes with that table, and those of its polls that win are upserted.
     """
 
     @abstractmethod
@@ -33,10 +33,11 @@ class _Load(PollStreamJob):
 
     def _upsert(self, rows: DataFrame) -> None:
         table = self.table
-        columns = struct(table.declared, fetched_at=TIMESTAMP, poll_id=BIGINT)
+        columns = struct(table.key_columns, fetched_at=TIMESTAMP, poll_id=BIGINT)
         winners = self.warehouse.table(f"ledgers/{self.name}", columns, day_column=table.day_column)
-        if days := winners.merge(rows, lambda both: newest_poll(both, table.keys)):
-            table.upsert(with_keys_in(winners.read(days), rows, table.keys).drop(*POLL_ORDER), days)
+        if days := winners.merge(rows.select(columns.names), lambda both: newest_poll(both, table.keys)):
+            winning = once_each(rows).join(winners.read(days), "poll_id", "left_semi")
+            table.upsert(checkpointed(winning.drop(*POLL_ORDER)), days)
 
 
 class StationLoad(_Load):
