@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from brisa.functions.geo import AXES, chord_km, cube
 from brisa.operators.blocks import block_rows, km_between, map_blocks
 from brisa.operators.joins import lookup_join, with_keys_in
-from brisa.operators.sequences import in_slices, with_running_total
+from brisa.operators.sequences import numbered
 from brisa.runtime import checkpointed
 from brisa.schemas import BIGINT, doubles, struct
 
@@ -35,8 +35,8 @@ def _bands(rows: DataFrame, reach: float, size: int) -> DataFrame:
     area = F.struct(*(F.col(f"area_{axis}").alias(axis) for axis in AXES)).alias("area")
     reaching = with_keys_in(reaching.select(area, *_PLACE_DAY, "value"), rows, ["area"])
 
-    ranked = with_running_total(in_slices(reaching, _AREA_DAY, ["value"]), _AREA_DAY, ["value"], F.lit(1))
-    return ranked.groupBy(*_AREA_DAY, F.ceil(F.col("running") / size).alias("band")).agg(
+    ranked = numbered(reaching, _AREA_DAY, ["value"], "rank")
+    return ranked.groupBy(*_AREA_DAY, F.ceil(F.col("rank") / size).alias("band")).agg(
         F.ceil(F.max("total") / size).alias("bands"),
         F.sort_array(F.collect_list(F.struct("value", *AXES))).alias("candidates"),
     )

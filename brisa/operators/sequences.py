@@ -12,10 +12,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from brisa.operators.shapes import in_ranges
+from brisa.operators.shapes import in_order, in_ranges
 from brisa.runtime import checkpointed
 
 SLICE = "_slice"
+POSITION = "_position"
 
 # An aggregate that can be applied again to its own partial results, such as a sum or a maximum.
 Combine = Callable[[str], Column]
@@ -41,23 +42,26 @@ def _with_slice_columns(rows: DataFrame, slices: DataFrame, keys: Sequence[str])
     return rows.join(slices.withColumnsRenamed(twins), same_slice).drop(*twins.values())
 
 
-def with_running_total(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
-) -> DataFrame:
-    """Add ``running``, the group's ``weight`` up to and including each row, and its ``total``."""
-    slices = sliced.groupBy(*keys, SLICE).agg(F.sum(weight).alias("_weight")).select(
-        *keys,
-        SLICE,
-        F.coalesce(F.sum("_weight").over(_earlier_slices(keys)), F.lit(0)).alias("_before"),
-        F.sum("_weight").over(Window.partitionBy(*keys)).alias("total"),
-    )
-    running = F.col("_before") + F.sum(weight).over(_up_to_this_row(keys, order))
-    return _with_slice_columns(sliced, slices, keys).withColumn("running", running).drop("_before")
+def _with_slice_totals(sliced: DataFrame, keys: Sequence[str], weight: Column, *also: Column) -> DataFrame:
+    """Add the group's ``total`` weight, its weight ``_before`` the row's slice, and other slice aggregates."""
+    slices = sliced.groupBy(*keys, SLICE).agg(F.sum(weight).alias("total"), *also).withColumns({
+        "_before": F.coalesce(F.sum("total").over(_earlier_slices(keys)), F.lit(0)),
+        "total": F.sum("total").over(Window.partitionBy(*keys)),
+    })
+    return _with_slice_columns(sliced, slices, keys)
 
 
-def with_row_number(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name``: each row's place in its group, from 1."""
-    return with_running_total(sliced, keys, order, F.lit(1)).withColumnRenamed("running", name).drop("total")
+def numbered_by_position(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """As :func:`numbered`, for rows whose ``POSITION`` already counts up by one through each slice."""
+    counted = _with_slice_totals(sliced, keys, F.lit(1), F.min(POSITION).alias("_start"))
+    number = F.col("_before") + F.col(POSITION) - F.col("_start") + 1
+    return counted.withColumn(name, number).drop("_before", "_start", POSITION, SLICE)
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name``, each row's place in its group from 1, and the group's ``total`` of rows."""
+    positions = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return numbered_by_position(checkpointed(in_order(rows, [*keys, *order]).withColumns(positions)), keys, name)
 
 
 def carried_forward(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
@@ -74,13 +78,13 @@ def _fused(
     runs: DataFrame, group: Sequence[str], may_continue: Column, totals: Mapping[str, Combine]
 ) -> DataFrame:
     """Within each group, fuse a run into the one before it if it may continue it and has its state."""
-    in_order = Window.partitionBy(*group).orderBy("first")
-    continues = may_continue & F.col("state").eqNullSafe(F.lag("state").over(in_order))
+    along = Window.partitionBy(*group).orderBy("first")
+    continues = may_continue & F.col("state").eqNullSafe(F.lag("state").over(along))
     marked = runs.withColumns({
         "_starts": (~continues).cast("int"),
-        "next": F.coalesce("next", F.lead("first").over(in_order)),
+        "next": F.coalesce("next", F.lead("first").over(along)),
     })
-    numbered = marked.withColumn("_run", F.sum("_starts").over(in_order))
+    numbered = marked.withColumn("_run", F.sum("_starts").over(along))
     return numbered.groupBy(*group, "_run").agg(
         F.min_by("state", "first").alias("state"),
         F.min("first").alias("first"),
@@ -127,14 +131,10 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     A value fills the places ``first_place`` to ``last_place``, counted from 1, of ``total``.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ranked = with_running_total(in_slices(counts, keys, [value]), keys, [value], F.col("_copies"))
-    return ranked.select(
-        *keys,
-        value,
-        (F.col("running") - F.col("_copies") + 1).alias("first_place"),
-        F.col("running").alias("last_place"),
-        "total",
-    )
+    counted = _with_slice_totals(in_slices(counts, keys, [value]), keys, F.col("_copies"))
+    last_place = F.col("_before") + F.sum("_copies").over(_up_to_this_row(keys, [value]))
+    first_place = last_place - F.col("_copies") + 1
+    return counted.select(*keys, value, first_place.alias("first_place"), last_place.alias("last_place"), "total")
 
 
 def value_at(value: str, place: Column) -> Column:

@@ -68,3 +68,8 @@ def in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Partition by ascending ranges of ``columns``, evenly even if many rows tie in all of them."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartitionByRange(*columns, "_origin").drop("_origin")
+
+
+def in_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A total sort whose partitions stay even when many rows tie."""
+    return in_ranges(rows, columns).sortWithinPartitions(*columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.readings import parameter_columns
 from brisa.operators.polls import newest_poll, once_each, parse_latest, parse_locations, station_columns, usable
-from brisa.operators.sequences import carried_forward, in_slices, runs_of_equal_state, with_row_number
+from brisa.operators.sequences import carried_forward, in_slices, numbered, runs_of_equal_state
 from brisa.operators.stations import DESCRIPTION
 from brisa.schemas import POLL_HEAD, STATION_KEY
 from brisa.sources.inputs import Inputs
@@ -24,8 +24,8 @@ def versions(location_polls: DataFrame) -> DataFrame:
     described = in_slices(_descriptions(location_polls), STATION_KEY, ["fetched_at"]).withColumn("polls", F.lit(1))
     runs = runs_of_equal_state(described, STATION_KEY, ["fetched_at"], DESCRIPTION, polls=F.sum)
     periods = F.col("first.fetched_at").alias("valid_from"), F.col("next.fetched_at").alias("valid_to")
-    spans = in_slices(runs.select("location_id", "state.*", *periods, "polls"), STATION_KEY, ["valid_from"])
-    return with_row_number(spans, STATION_KEY, ["valid_from"], "version_no").select(
+    spans = runs.select("location_id", "state.*", *periods, "polls")
+    return numbered(spans, STATION_KEY, ["valid_from"], "version_no").select(
         "location_id", F.col("version_no").cast("int"), *DESCRIPTION, "valid_from", "valid_to", "polls"
     )
 

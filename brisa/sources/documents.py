@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.operators.sequences import SLICE, with_row_number
-from brisa.operators.shapes import in_ranges
+from brisa.operators.sequences import POSITION, SLICE, numbered_by_position
+from brisa.operators.shapes import in_order
 from brisa.sources.releases import DAY_FOLDER, Releases
 
 
@@ -22,7 +22,7 @@ class Documents:
 
     def replace_day(self, day: dt.date, lines: DataFrame, order: Sequence[str]) -> None:
         """Publish column ``line``, sorted by ``order``, in place of that day's earlier document."""
-        writer = _sorted(lines, order).select("line").write
+        writer = in_order(lines, order).select("line").write
         self.releases.publish(
             self.releases.current(), [str(day)], lambda folder: writer.text(f"{folder}/{DAY_FOLDER}={day}")
         )
@@ -31,7 +31,7 @@ class Documents:
         """As :meth:`replace_day`, at once for every value of column ``day``."""
         dated = lines.withColumn(DAY_FOLDER, F.col("day").cast("string"))
         days = [day for (day,) in dated.select(DAY_FOLDER).distinct().collect()]
-        writer = _sorted(dated, [DAY_FOLDER, *order]).select(DAY_FOLDER, "line").write
+        writer = in_order(dated, [DAY_FOLDER, *order]).select(DAY_FOLDER, "line").write
         self.releases.publish(self.releases.current(), days, writer.partitionBy(DAY_FOLDER).text)
 
     def folder(self, day: dt.date) -> str:
@@ -45,12 +45,8 @@ class Documents:
         """A day's document as ``line_no``, from 1, and ``line``."""
         lines = self.spark.read.text(self.folder(day), lineSep="\n").select(
             F.col("value").alias("line"),
-            F.regexp_extract("_metadata.file_path", "^(.*)/", 1).alias("document"),
+            F.substring_index("_metadata.file_path", "/part-", 1).alias("document"),
             F.struct("_metadata.file_name", "_metadata.file_block_start").alias(SLICE),
-            F.monotonically_increasing_id().alias("place"),
+            F.monotonically_increasing_id().alias(POSITION),
         )
-        return with_row_number(lines, ["document"], ["place"], "line_no").select("line_no", "line")
-
-
-def _sorted(lines: DataFrame, order: Sequence[str]) -> DataFrame:
-    return in_ranges(lines, order).sortWithinPartitions(*order)
+        return numbered_by_position(lines, ["document"], "line_no").select("line_no", "line")

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from brisa import schemas
 from brisa.operators.polls import LATEST, LOCATIONS
+from brisa.operators.shapes import conformed
+from brisa.sources.tables import Table
 
 _POLL_TABLES = {LOCATIONS: "location_payloads", LATEST: "latest_payloads"}
 
@@ -28,7 +30,10 @@ class Landing:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Read-only access to the input tables, always with their declared schemas."""
+    """Read-only access to the input tables, always with their declared schemas.
+
+    If the folder is also the root of a warehouse, stations and measurements are those stored there.
+    """
 
     spark: SparkSession
     folder: str
@@ -36,6 +41,13 @@ class Inputs:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
+    def _read_main(self, table: str, schema: StructType) -> DataFrame:
+        stored = Table(self.spark, f"{self.folder}/{table}", schema)
+        if not stored.exists():
+            return self._read(table, schema)
+        rows = stored.read()
+        return conformed(rows.select([name for name in schema.names if name in rows.columns]), schema)
+
     def registry(self) -> DataFrame:
         """The stations to poll. One station may be listed under several labels."""
         return self._read("station_registry", schemas.REGISTRY)
@@ -68,7 +80,7 @@ class Inputs:
 
     def stations(self) -> DataFrame:
         """The station table. Its key may repeat or be null."""
-        return self._read("locations", schemas.STATIONS)
+        return self._read_main("locations", schemas.STATIONS)
 
     def staged_stations(self) -> DataFrame:
         """A batch of station rows that waits to be loaded."""
@@ -76,7 +88,7 @@ class Inputs:
 
     def measurements(self) -> DataFrame:
         """The hourly measurement table. Its key may repeat."""
-        return self._read("aq_measurements", schemas.MEASUREMENTS)
+        return self._read_main("aq_measurements", schemas.MEASUREMENTS)
 
     def staged_measurements(self) -> DataFrame:
         """A batch of measurement rows that waits to be loaded."""

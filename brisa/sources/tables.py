@@ -83,9 +83,13 @@ class Table:
         rows = self.read([day for day in self.days(since=start.date()) if day <= str(last_day)])
         return rows.where(is_within(self.day_column, start, end))
 
+    def exists(self) -> bool:
+        """Whether the table was ever created or written."""
+        return self.releases.current().number > 0
+
     def create_if_absent(self) -> None:
         """Create the table empty, unless it exists."""
-        if self.releases.current().number == 0:
+        if not self.exists():
             self.recreate()
 
     def recreate(self) -> None:

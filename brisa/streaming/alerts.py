@@ -66,7 +66,7 @@ class Pm25Alerts(LedgerJob):
         return readings.where(F.col("pm25") >= 0)
 
     def fold(self, new: DataFrame, mark: int) -> None:
-        if self.table.releases.current().number == 0:
+        if not self.table.exists():
             self.table.append(alerts_in(new), mark)
             return
         earliest = new.agg(F.min("fetched_at")).first()[0]

@@ -31,7 +31,8 @@ _SIGHTING = struct(of=struct(parameter=TEXT, observed_at=TIMESTAMP), value=DOUBL
 
 
 def _sighting(item: Column) -> Column:
-    of = F.struct(item["parameter"].alias("parameter"), parse_time(item["lastUpdated"]).alias("observed_at"))
+    observed_at = F.get("times", F.array_position("time_texts", item["lastUpdated"]).cast("int") - 1)
+    of = F.struct(item["parameter"].alias("parameter"), observed_at.alias("observed_at"))
     return F.struct(of.alias("of"), item["value"].alias("value"), item["unit"].alias("unit"))
 
 
@@ -55,8 +56,11 @@ class SensorObservations(LedgerJob):
         return self.warehouse.table(self.name, _OBSERVATIONS, day_column="observed_at")
 
     def entries(self, polls: DataFrame) -> DataFrame:
-        sightings = F.transform("items", _sighting).alias("sightings")
-        return usable(parse_latest(polls)).select(*POLL_HEAD.names, sightings)
+        # The items of a poll mostly share their time, so each distinct text is parsed only once. The
+        # one-row generator keeps the optimizer from moving that parse back into the loop over the items.
+        listed = usable(parse_latest(polls)).withColumn("time_texts", F.array_distinct("items.lastUpdated"))
+        timed = listed.withColumn("times", F.explode(F.array(F.transform("time_texts", parse_time))))
+        return timed.select(*POLL_HEAD.names, F.transform("items", _sighting).alias("sightings"))
 
     def fold(self, new: DataFrame, mark: int) -> None:
         listed = new.withColumn("listed", F.col("sightings.of"))

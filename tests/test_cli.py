@@ -75,6 +75,12 @@ def test_any_job_runs_by_name(spark, brisa, folder, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "finding") == [("repeated_station",)]
 
 
+def test_jobs_follow_the_loads_when_the_input_folder_is_the_warehouse(brisa, folder):
+    assert "12.5" not in brisa(f"run current_conditions --input {folder}")
+    brisa(f"refresh --input {folder} --warehouse {folder}")
+    assert "12.5" in brisa(f"run current_conditions --input {folder}")
+
+
 def test_an_export_needs_a_database(brisa, warehouse):
     with pytest.raises(SystemExit, match="spark.brisa.jdbc.url"):
         brisa(f"export --warehouse {warehouse.root}")

@@ -45,9 +45,10 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_row_numbers_equal_those_of_one_window(sliced):
-    plain = sliced.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(ORDER)))
-    numbered = sequences.with_row_number(sliced, ["key"], ORDER, "place")
+def test_row_numbers_equal_those_of_one_window(cramped, events):
+    rows = frame(cramped, events[::-1], EVENTS)
+    plain = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(ORDER)))
+    numbered = sequences.numbered(rows, ["key"], ORDER, "place")
     assert rows_of(numbered, "id", "place") == rows_of(plain, "id", "place")
 
 
