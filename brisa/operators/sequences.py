@@ -81,15 +81,14 @@ def _fused(
     along = Window.partitionBy(*group).orderBy("first")
     continues = may_continue & F.col("state").eqNullSafe(F.lag("state").over(along))
     marked = runs.withColumns({
+        "_place": F.row_number().over(along),
         "_starts": (~continues).cast("int"),
         "next": F.coalesce("next", F.lead("first").over(along)),
     })
-    numbered = marked.withColumn("_run", F.sum("_starts").over(along))
-    return numbered.groupBy(*group, "_run").agg(
-        F.min_by("state", "first").alias("state"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max_by("next", "last").alias("next"),
+    run = F.sum("_starts").over(along.rowsBetween(Window.unboundedPreceding, 0))
+    return marked.withColumn("_run", run).groupBy(*group, "_run").agg(
+        *(F.min_by(name, "_place").alias(name) for name in ("state", "first")),
+        *(F.max_by(name, "_place").alias(name) for name in ("last", "next")),
         *(combine(name).alias(name) for name, combine in totals.items()),
     )
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from brisa.functions.times import hour_number, hours, midnight_of
 from brisa.operators.polls import POLL_ORDER, measurement_columns, newest_poll, parse_latest, usable
 from brisa.plans.loads.staged import stage_and_upsert
-from brisa.runtime import side_by_side
+from brisa.runtime import setting, side_by_side
 from brisa.schemas import (
     BIGINT,
     DAILY_MEASUREMENTS,
@@ -84,6 +85,16 @@ class HourlySnapshot(PollStreamJob):
     def table(self) -> Table:
         return self.warehouse.table(self.name, MEASUREMENTS, keys=MEASUREMENT_KEY, day_column="date")
 
+    def start(self, polls: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
+        """The first start fixes the number of state partitions, each of which writes files in every batch."""
+        spark, key = self.warehouse.spark, "spark.sql.shuffle.partitions"
+        for_batch_jobs = spark.conf.get(key)
+        spark.conf.set(key, setting(spark, "statePartitions", spark.sparkContext.defaultParallelism))
+        try:
+            return super().start(polls, every)
+        finally:
+            spark.conf.set(key, for_batch_jobs)
+
     def prepare(self, polls: DataFrame) -> DataFrame:
         rows = usable(parse_latest(polls)).select(measurement_columns())
         timed = rows.withColumn("event_time", F.timestamp_seconds(hour_number("date") * 3600))
