@@ -7,8 +7,6 @@ turns a number or a list into text wherever text is declared.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +14,10 @@ from pyspark.sql import types as T
 
 from brisa.schemas import BIGINT, TEXT, struct
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
-_READS_LIKE_ANOTHER_TYPE = r"^(?:[\[{]|(?:true|false|[-+.\deE]++)\z)"
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+)
+_READS_LIKE_ANOTHER_TYPE = r"^(?:[\\[{]|(?:true|false|[-+.0-9eE]++)$)"
 
 
 def json_type(value: Column) -> Column:
@@ -42,21 +38,21 @@ def _texts_as_variants(shape: T.DataType) -> T.DataType:
     return T.VariantType() if shape == TEXT else shape
 
 
-def _any_text(value: Column, shape: T.DataType, test: Callable[[Column], Column]) -> Column:
-    """Whether ``test`` holds anywhere that ``shape`` declares text. Null stands for no."""
+def _any_text(value: str, shape: T.DataType, test: Callable[[str], str]) -> str:
+    """SQL for whether ``test`` holds anywhere that ``shape`` declares text. Null stands for no."""
     if isinstance(shape, T.StructType):
-        return reduce(or_, (_any_text(value[field.name], field.dataType, test) for field in shape))
+        return " OR ".join(_any_text(f"{value}.{field.name}", field.dataType, test) for field in shape)
     if isinstance(shape, T.ArrayType):
-        return F.exists(value, lambda each: _any_text(each, shape.elementType, test))
-    return test(value) if shape == TEXT else F.lit(False)
+        return f"exists({value}, each -> {_any_text('each', shape.elementType, test)})"
+    return test(value) if shape == TEXT else "false"
 
 
-def _has_unquoted_text(value: Column, text: Column, shape: T.DataType) -> Column:
-    """Whether a declared text was sent as another type. Only suspects are parsed a second time."""
-    suspect = _any_text(value, shape, lambda each: each.rlike(_READS_LIKE_ANOTHER_TYPE))
-    as_sent = F.from_json(text, _texts_as_variants(shape))
-    proven = _any_text(as_sent, shape, lambda each: ~json_type(each).isin("STRING", "VOID"))
-    return F.when(suspect, proven).eqNullSafe(True)
+def _has_unquoted_text(value: str, text: str, shape: T.DataType) -> str:
+    """SQL for whether a declared text was sent as another type. Only suspects are parsed a second time."""
+    suspect = _any_text(value, shape, lambda each: f"{each} RLIKE '{_READS_LIKE_ANOTHER_TYPE}'")
+    as_sent = f"from_json({text}, '{_texts_as_variants(shape).simpleString()}')"
+    proven = _any_text(as_sent, shape, lambda each: f"schema_of_variant({each}) NOT IN ('STRING', 'VOID')")
+    return f"(if({suspect}, {proven}, false) IS TRUE)"
 
 
 def with_parsed(rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType) -> DataFrame:
@@ -66,14 +62,11 @@ def with_parsed(rows: DataFrame, name: str, text: Column, shape: T.StructType |
     after the object breaks the envelope. The result comes out of a one-row generator, which keeps the
     optimizer from repeating the parse in every filter on it.
     """
-    length = F.octet_length(text)
-    sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), length.cast("string"), F.lit("}"))
-    envelope = struct(values=T.ArrayType(shape), seal=BIGINT, damage=TEXT)
-
-    def unwrap(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        intact = parsed["damage"].isNull() & (parsed["seal"] == length) & (F.size(parsed["values"]) == 1)
-        return F.when(intact & ~_has_unquoted_text(value, text, shape), value)
-
-    parsed = F.array(F.from_json(sealed, envelope, _STANDARD_JSON))
-    return rows.withColumn(name, F.explode(F.transform(parsed, unwrap)))
+    sealed = """concat('{"found":[', _text, '],"seal":', string(octet_length(_text)), '}')"""
+    envelope = struct(found=T.ArrayType(shape), seal=BIGINT, damage=TEXT)
+    intact = "parsed.damage IS NULL AND parsed.seal = octet_length(_text) AND size(parsed.found) = 1"
+    value = "get(parsed.found, 0)"
+    unwrapped = F.expr(f"""
+        transform(array(from_json({sealed}, '{envelope.simpleString()}', {_STANDARD_JSON})),
+                  parsed -> if({intact} AND NOT {_has_unquoted_text(value, '_text', shape)}, {value}, NULL))""")
+    return rows.withColumn("_text", text).withColumn(name, F.explode(unwrapped)).drop("_text")

@@ -20,6 +20,10 @@ def evaluate(spark, function, values, kind):
     return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
 
 
+def as_decimals(spark, numbers):
+    return evaluate(spark, lambda _: html.plain_decimal("value"), numbers, DOUBLE)
+
+
 def digits_in(number: str) -> int:
     return len(Decimal(number).normalize().as_tuple().digits)
 
@@ -66,14 +70,14 @@ def test_cells_are_escaped_once(spark):
 def test_numbers_print_without_exponent(spark):
     numbers = [50.0, 0.0005, 1e7, -1.25e-5, 12345678.9, -0.0, None]
     printed = ["50.0", "0.0005", "10000000.0", "-0.0000125", "12345678.9", "-0.0", None]
-    assert evaluate(spark, html.plain_decimal, numbers, DOUBLE) == printed
+    assert as_decimals(spark, numbers) == printed
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=100, max_size=100))
 @example([2e23, 1e23, 2.82879384806159e17, 2.0**-44, 5e-324, 1.7976931348623157e308, 0.1 + 0.2])
 def test_numbers_print_as_briefly_as_reads_back_equal(spark, numbers):
-    for number, text in zip(numbers, evaluate(spark, html.plain_decimal, numbers, DOUBLE)):
+    for number, text in zip(numbers, as_decimals(spark, numbers)):
         assert re.fullmatch(r"-?(0|[1-9]\d*)\.(0|\d*[1-9])", text)
         assert float(text) == number
         assert digits_in(text) == digits_in(repr(number))
