@@ -64,6 +64,13 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     return numbered_by_position(checkpointed(in_order(rows, [*keys, *order]).withColumns(positions)), keys, name)
 
 
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str, name: str) -> DataFrame:
+    """Add column ``name``, the group's ``weight`` up to and including each row, and its ``total`` weight."""
+    counted = _with_slice_totals(in_slices(rows, keys, order), keys, F.col(weight))
+    so_far = F.col("_before") + F.sum(weight).over(_up_to_this_row(keys, order))
+    return counted.withColumn(name, so_far).drop("_before", SLICE)
+
+
 def carried_forward(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Replace each null in ``column`` by the group's latest non-null value before it, if any."""
     place_if_filled = F.when(F.col(column).isNotNull(), F.struct(*order))
@@ -130,10 +137,9 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     A value fills the places ``first_place`` to ``last_place``, counted from 1, of ``total``.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    counted = _with_slice_totals(in_slices(counts, keys, [value]), keys, F.col("_copies"))
-    last_place = F.col("_before") + F.sum("_copies").over(_up_to_this_row(keys, [value]))
-    first_place = last_place - F.col("_copies") + 1
-    return counted.select(*keys, value, first_place.alias("first_place"), last_place.alias("last_place"), "total")
+    counted = running_total(counts, keys, [value], "_copies", "last_place")
+    first_place = F.col("last_place") - F.col("_copies") + 1
+    return counted.select(*keys, value, first_place.alias("first_place"), "last_place", "total")
 
 
 def value_at(value: str, place: Column) -> Column:
