@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.operators.shapes import quoted
@@ -18,6 +18,7 @@ KEY = ("id", "tie")
 NO_ID = 2**63 - 1
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _COPIES_AT_ONCE = 65_536
 
 
@@ -44,12 +45,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session names a size.
+
+    Spark's default is 64 MB, of which the JVM and every Python worker, idle or not, keep several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark drop the shuffle files that led to them.
 
     The table outlives any executor. Without the second step, a job's disk use would be the sum of all
     its shuffles instead of the largest.
     """
+    use_small_batches(rows.sparkSession)
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.llm import fingerprints, html_text, mixing, packing, quality, repeats, search, sharding, simhash, toxicity
-from brisa.llm.corpus import KEY, whole_text
+from brisa.llm.corpus import KEY, use_small_batches, whole_text
 from brisa.llm.successors import with_successors
 from brisa.operators.shapes import spread
 from brisa.runtime import new_scratch_folder
@@ -23,6 +23,7 @@ QUERY_EVERY = 50
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with all its columns."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

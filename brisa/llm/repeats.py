@@ -38,7 +38,7 @@ MIN_LENGTH = 100
 # A bucket is dealt again if its distinct passages are longer than this many windows.
 _BUCKET_WINDOWS = 128
 _HASHED_AT_ONCE = 1 << 15
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 20
 
 _PLACE = [*KEY, "start"]
 _ANCHORS = "id bigint, tie bigint, start bigint, first bigint, windows bigint, anchor bigint"

@@ -71,10 +71,13 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Index:
     Every row counts as a document, repeats too. One with a null or empty text can never be found.
     """
     def index_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
         for batch in batches:
-            sizes = byte_lengths(batch["text"]) + _BYTES_PER_DOCUMENT
-            shards = 1 + sizes.sum() // shard_bytes
-            yield from (_indexed(batch[part]) for part in chunks(sizes, 1 + sizes.sum() // shards))
+            rows = pa.concat_batches([*unfinished, batch])
+            *full, rest = chunks(byte_lengths(rows["text"]) + _BYTES_PER_DOCUMENT, shard_bytes)
+            yield from (_indexed(rows[part]) for part in full)
+            unfinished = [rows[rest]]
+        yield from map(_indexed, unfinished)
 
     shards = staged(spread(docs.select(*key(), "text"), "tie").select("id", "text").mapInArrow(index_all, _SHARDS))
     counts = shards.select(F.inline(F.arrays_zip("terms", "holders")))
