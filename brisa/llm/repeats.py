@@ -62,35 +62,49 @@ def _routings(window: int) -> list[_Routing]:
     ]
 
 
-def _least_hashes(data: np.ndarray, routing: _Routing) -> np.ndarray:
-    """The anchor of the window at each position. Hashes and minima both double their reach per step."""
-    width = 8 if routing.anchor >= 8 else 1
-    hashes = mixed(np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64))
-    while step := min(width, routing.anchor - width):
-        hashes, width = mixed(hashes[:-step] * np.uint64(2 * width + 1) + hashes[step:]), width + step
-    reach = 1
-    while step := min(reach, routing.window - routing.anchor + 1 - reach):
-        hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes at each position, whose reach doubles with every step."""
+    reach = 8 if length >= 8 else 1
+    hashes = mixed(np.ndarray(len(data) - reach + 1, f"<u{reach}", data, strides=1).astype(np.uint64))
+    while step := min(reach, length - reach):
+        hashes, reach = mixed(hashes[:-step] * np.uint64(2 * reach + 1) + hashes[step:]), reach + step
     return hashes
 
 
-def _anchor_runs(texts: pa.RecordBatch, routing: _Routing) -> pa.RecordBatch:
-    """Each run of windows with one anchor. All texts are hashed as one, and then parted."""
-    data, lengths = joined_bytes(texts["bytes"]), byte_lengths(texts["bytes"])
-    changes, anchors = [], []
+def _minima(values: np.ndarray, length: int) -> np.ndarray:
+    """The least of the ``length`` values at each position."""
+    reach = 1
+    while step := min(reach, length - reach):
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
+def _anchor_changes(data: np.ndarray, routing: _Routing) -> tuple[np.ndarray, ...]:
+    """The windows at which the anchor changes, the new anchors, and the windows that start with their anchor."""
+    found = []
     for at in range(0, len(data) - routing.window + 1, _HASHED_AT_ONCE):
-        least = _least_hashes(data[at : at + _HASHED_AT_ONCE + routing.window - 1], routing)
+        hashes = _hashes(data[at : at + _HASHED_AT_ONCE + routing.window - 1], routing.anchor)
+        least = _minima(hashes, routing.window - routing.anchor + 1)
         firsts, _ = runs(least)
-        changes.append(at + firsts)
-        anchors.append(least[firsts])
-    real, _ = runs(anchors := np.concatenate(anchors))
-    changes, anchors = np.concatenate(changes)[real], anchors[real]
+        found.append((at + firsts, least[firsts], at + np.flatnonzero(least == hashes[: len(least)])))
+    changes, anchors, leading = map(np.concatenate, zip(*found))
+    real, _ = runs(anchors)
+    return changes[real], anchors[real], leading
 
-    starts = starts_of(lengths)
+
+def _anchor_runs(texts: pa.RecordBatch, routing: _Routing) -> pa.RecordBatch:
+    """Each run of windows with one anchor. All texts are hashed as one, and then parted.
+
+    A run that goes on after its anchor's substring has slid out holds that substring again, as
+    periodic text does. It is listed twice, since its windows may repeat each other.
+    """
+    data, lengths = joined_bytes(texts["bytes"]), byte_lengths(texts["bytes"])
+    (changes, anchors, leading), starts = _anchor_changes(data, routing), starts_of(lengths)
     firsts = np.sort(np.append(changes, starts))
     rows = starts.searchsorted(firsts, "right") - 1
     windows = np.minimum(np.append(firsts[1:], len(data)), (starts + lengths - routing.window + 1)[rows]) - firsts
-    firsts, rows, windows = (column[windows > 0] for column in (firsts, rows, windows))
+    times = (windows > 0) * (1 + (leading.searchsorted(firsts) < leading.searchsorted(firsts + windows - 1)))
+    firsts, rows, windows = (column.repeat(times) for column in (firsts, rows, windows))
     found = [firsts - starts[rows], windows, anchors[changes.searchsorted(firsts, "right") - 1].view(np.int64)]
     return pa.record_batch(texts.select(_PLACE).take(rows).columns + found, [*_PLACE, "first", "windows", "anchor"])
 
