@@ -46,6 +46,8 @@ _DECAY = 1e-3
 _STEPS = 100
 _CORPUS_PASSES = 3
 _PRIOR_BINS = 100
+# The least of many noisy ratios is too low. This weighs against bins that hold few trusted texts.
+_PRIOR_CAUTION = 4
 
 
 def _statistics(text: bytes) -> np.ndarray:
@@ -151,7 +153,7 @@ def _estimated_prior(model: QualityModel, unseen_trusted: np.ndarray, unlabelled
     cuts = np.unique(trusted[np.arange(_PRIOR_BINS) * len(trusted) // _PRIOR_BINS])
     of_trusted = 1 - trusted.searchsorted(cuts) / len(trusted)
     of_corpus = _corpus_mean(unlabelled, lambda rows: len(rows) - np.sort(model.margins(rows)).searchsorted(cuts))
-    best = np.argmin((of_corpus + 2 / np.sqrt(len(trusted))) / of_trusted)
+    best = np.argmin((of_corpus + _PRIOR_CAUTION / np.sqrt(len(trusted))) / of_trusted)
     return min(1.0, float(of_corpus[best] / of_trusted[best]))
 
 
