@@ -96,6 +96,14 @@ def _best_fit(pieces: Iterable[_Piece], capacity: int, max_sources: int) -> Iter
         bins.put(bin_)
 
 
+def _in_turn(block: pa.Table) -> pa.Table:
+    """Longest first, but after the members of large clusters, which would find too few bins with room left."""
+    block = block.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in (*KEY, "copy", "first_token"))])
+    members = Counter(clusters := block["cluster"].to_pylist())
+    can_wait = [cluster is None or members[cluster] ** 2 <= len(block) for cluster in clusters]
+    return block.take(sorted(range(len(block)), key=can_wait.__getitem__))
+
+
 def _with_bitmaps(block: pa.Table, rivals: Rivals) -> Iterator[_Piece]:
     """Bits are given out within the block, so a bitmap is never wider than the block is long."""
     lengths, sources, clusters = (block[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
@@ -142,8 +150,7 @@ def plan_packing(
     pieces = staged(rows.withColumn("first_token", F.explode(firsts)).withColumn("n_tokens", length))
 
     def pack(block_number: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        in_turn = [("n_tokens", "descending"), *((name, "ascending") for name in (*KEY, "copy", "first_token"))]
-        block, first_id = block.drop_columns("block").sort_by(in_turn), block_number[0].as_py() << 32
+        block, first_id = _in_turn(block.drop_columns("block")), block_number[0].as_py() << 32
         places = list(_best_fit(_with_bitmaps(block, rivals), capacity, max_sources))
         sequence_ids = pa.array([place and first_id + place[0] for place in places], pa.int64())
         offsets = pa.array([place and place[1] for place in places], pa.int64())
