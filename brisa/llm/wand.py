@@ -23,7 +23,7 @@ BLOCK_DOCUMENTS = 32
 # Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
 DECIMALS = 6
 
-_LONG_LIST_SHARE = 1 / 16
+_LONG_LIST_SHARE = 1 / 12
 _MAX_LONG_LISTS = 1_024
 _QUERIES_AT_ONCE = 512
 _POSTINGS_AT_ONCE = 1 << 15
@@ -84,11 +84,13 @@ class Shard:
         found = np.flatnonzero(lengths)
         lengths, starts = lengths.take(found), self.starts.take(queries.entries.take(found))
         asking, weights = owners(queries.lengths).take(found), queries.weights.take(found)
-        scores = np.zeros(len(queries.lengths) * width)
-        for part in chunks(lengths, _POSTINGS_AT_ONCE):
+        scores = np.empty((len(queries.lengths), width))
+        for rows in chunks(np.bincount(asking, lengths, len(scores)) + width, _POSTINGS_AT_ONCE):
+            part = slice(*asking.searchsorted([rows.start, rows.stop]))
             places = ranges(starts[part], lengths[part])
-            cells = (asking[part] * width).repeat(lengths[part]) + self.postings.entries.take(places)
-            np.add.at(scores, cells, weights[part].repeat(lengths[part]) * self.postings.weights.take(places))
+            cells = ((asking[part] - rows.start) * width).repeat(lengths[part]) + self.postings.entries.take(places)
+            gains = weights[part].repeat(lengths[part]) * self.postings.weights.take(places)
+            scores[rows] = np.bincount(cells, gains, scores[rows].size).reshape(-1, width)
         return scores.reshape(-1, self.blocks, BLOCK_DOCUMENTS)
 
     def _search_some(self, queries: Lists, first: int, leaders: Leaders) -> None:
