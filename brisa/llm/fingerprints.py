@@ -76,7 +76,8 @@ class MinHash:
             return F.shiftleft(word, self.bits).bitwiseOR(value.bitwiseAND((1 << self.bits) - 1))
 
         firsts = F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_word))
-        return F.transform(firsts, lambda at: F.aggregate(F.slice(values, at, per_word), F.lit(0).cast("bigint"), pushed))
+        blank = F.lit(0).cast("bigint")
+        return F.transform(firsts, lambda at: F.aggregate(F.slice(values, at, per_word), blank, pushed))
 
     def fingerprint(self, text: Column) -> Column:
         """The packed fingerprint of a whole text, as 64-bit words. Null counts as empty; equal texts agree."""

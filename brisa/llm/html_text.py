@@ -30,6 +30,7 @@ _PREFORMATTED = tags("listing pre textarea xmp")
 _SET_OFF = HEADINGS | _LISTS | tags("blockquote dl figure hr listing p pre table xmp")
 _ON_OWN_LINES = BLOCKS | CELLS | tags("caption option textarea tr")
 _INDENTS = {"blockquote": "    ", "dd": "    "}
+_VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
 _BULLET = "* "
 _GAP = "  "
 # Longer cells and wider spans push their neighbours aside, and do not pad every other row.
@@ -172,7 +173,7 @@ class _Renderer:
             elif (style := self._style(child)).get("display") != "none":
                 own = setting
                 if style or child.tag in _PREFORMATTED:
-                    visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), own.visible)
+                    visible = _VISIBILITIES.get(style.get("visibility"), own.visible)
                     spacing = style.get("white-space", "pre" if own.preformatted or child.tag in _PREFORMATTED else "")
                     own = _Setting(visible, spacing.startswith("pre"), own.in_item)
                 yield child, style, own

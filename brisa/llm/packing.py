@@ -98,7 +98,8 @@ def _best_fit(pieces: Iterable[_Piece], capacity: int, max_sources: int) -> Iter
 
 def _in_turn(block: pa.Table) -> pa.Table:
     """Longest first, but after the members of large clusters, which would find too few bins with room left."""
-    block = block.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in (*KEY, "copy", "first_token"))])
+    ties = [(name, "ascending") for name in (*KEY, "copy", "first_token")]
+    block = block.sort_by([("n_tokens", "descending"), *ties])
     members = Counter(clusters := block["cluster"].to_pylist())
     can_wait = [cluster is None or members[cluster] ** 2 <= len(block) for cluster in clusters]
     return block.take(sorted(range(len(block)), key=can_wait.__getitem__))
@@ -170,11 +171,12 @@ def packed_sequences(
     """
     def cut(whole: Column) -> Column:
         firsts = F.sequence(F.lit(0), F.greatest(F.size(whole) - 1, F.lit(0)), F.lit(capacity))
-        return F.transform(firsts, lambda at: F.struct(at.alias("first_token"), F.slice(whole, at + 1, capacity).alias("part")))
+        parts = F.transform(firsts, lambda at: F.slice(whole, at + 1, capacity))
+        return F.arrays_zip(firsts, parts)
 
     distinct = docs.select(*key("source"), let(_or_words(tokens), cut).alias("parts")).dropDuplicates(list(KEY))
     placed = plan.where(F.col("sequence_id").isNotNull())
-    filled = placed.join(distinct.select(*KEY, F.inline("parts")), [*KEY, "first_token"])
+    filled = placed.join(distinct.select(*KEY, F.inline("parts").alias("first_token", "part")), [*KEY, "first_token"])
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "part"))).alias("pieces")
     return filled.groupBy("sequence_id").agg(in_order).selectExpr(
         "sequence_id", "flatten(pieces.part) AS tokens", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"

@@ -152,9 +152,11 @@ def top_matches(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    parsed = queries.select(*key(), "text").dropDuplicates(list(KEY)).select(*KEY, _distinct_terms("text").alias("terms"))
+    distinct = queries.select(*key(), "text").dropDuplicates(list(KEY))
+    parsed = distinct.select(*KEY, _distinct_terms("text").alias("terms"))
     sized = staged(parsed).withColumn("size", F.size("terms") + k)
-    in_blocks = staged(running_total(sized, [], KEY, "size", "end").withColumn("block", F.expr(f"end DIV {block_terms}")))
+    block = F.expr(f"end DIV {block_terms}")
+    in_blocks = staged(running_total(sized, [], KEY, "size", "end").withColumn("block", block))
     numbers = sorted(number for (number,) in in_blocks.select("block").distinct().collect())
     hits = stacked([_best_per_task(index, in_blocks.where(F.col("block") == n), k, k1, b) for n in numbers or [0]])
 

@@ -46,7 +46,8 @@ def _located(rows: DataFrame) -> DataFrame:
     """Rows straight from files, each as its ``uri``, its ``line`` there, its ``size`` and the whole ``row``."""
     origin = rows.metadataColumn("_metadata")
     whole = F.struct(*map(quoted, rows.columns)).alias("row")
-    return rows.select(origin["file_path"].alias("uri"), origin["row_index"].alias("line"), stored_size().alias("size"), whole)
+    place = origin["file_path"].alias("uri"), origin["row_index"].alias("line")
+    return rows.select(*place, stored_size().alias("size"), whole)
 
 
 def _listed(rows: DataFrame) -> list[ShardFile]:
@@ -159,7 +160,8 @@ def _blocks(shard: int, files: Sequence[ShardFile], amounts: np.ndarray) -> Iter
     ends, start = amounts[receivers.astype(int)].cumsum(), 0
     for file in files:
         first, last = ends.searchsorted(start, "right"), ends.searchsorted(start + file.size)
-        yield {"uri": file.uri, "shards": receivers[first : last + 1].tolist(), "cuts": (ends[first:last] - start).tolist()}
+        shards, cuts = receivers[first : last + 1], ends[first:last] - start
+        yield {"uri": file.uri, "shards": shards.tolist(), "cuts": cuts.tolist()}
         start += file.size
 
 

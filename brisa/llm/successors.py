@@ -58,5 +58,6 @@ def with_successors(docs: DataFrame, enrich: Callable[[DataFrame], DataFrame] =
     enriched = enrich(dealt)
     shown = ["doc_id", "text", *enriched.drop(*dealt.columns).columns]
     along = Window.partitionBy("slice").orderBy("guest", *KEY)
-    paired = enriched.select(*shown, *(F.lead(name).over(along).alias(f"next_{name}") for name in shown), "guest", "count")
+    following = (F.lead(name).over(along).alias(f"next_{name}") for name in shown)
+    paired = enriched.select(*shown, *following, "guest", "count")
     return copied(paired.where(F.col("guest") == 0), "count").drop("guest", "copy")
