@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brisa.schemas import BIGINT, TEXT, struct
+from brisa.schemas import TEXT, struct
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
@@ -58,15 +58,22 @@ def _has_unquoted_text(value: str, text: str, shape: T.DataType) -> str:
 def with_parsed(rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType) -> DataFrame:
     """Add column ``name``: the object in ``text``, or null if it is damaged or of another shape.
 
-    The text is parsed inside an envelope that ends with the text's own length, so anything before or
-    after the object breaks the envelope. The result comes out of a one-row generator, which keeps the
-    optimizer from repeating the parse in every filter on it.
+    The text is parsed as the middle of a list, between two seals that hold its own hash. So anything
+    before or after the object, even brackets that would close the list, parts it from a seal. The result
+    comes out of a one-row generator, which keeps the optimizer from repeating the parse in every filter.
     """
-    sealed = """concat('{"found":[', _text, '],"seal":', string(octet_length(_text)), '}')"""
-    envelope = struct(found=T.ArrayType(shape), seal=BIGINT, damage=TEXT)
-    intact = "parsed.damage IS NULL AND parsed.seal = octet_length(_text) AND size(parsed.found) = 1"
-    value = "get(parsed.found, 0)"
+    if isinstance(shape, T.MapType):
+        element, value = shape, "get(parsed.found, 1)"
+    else:
+        fields = ", ".join(f"'{field}', get(parsed.found, 1).{field}" for field in shape.names)
+        element, value = struct(shape, _seal=TEXT), f"named_struct({fields})"
+    sealed = """concat('{"found":[{"_seal":"', seal, '"},', _text, ',{"_seal":"', seal, '"}]}')"""
+    envelope = struct(found=T.ArrayType(element), damage=TEXT)
+    seals_hold = " AND ".join(f"try_cast(get(parsed.found, {end})['_seal'] AS STRING) = seal" for end in (0, 2))
+    intact = f"parsed.damage IS NULL AND size(parsed.found) = 3 AND {seals_hold} AND get(parsed.found, 1) IS NOT NULL"
+    mistyped = _has_unquoted_text("get(parsed.found, 1)", "_text", shape)
     unwrapped = F.expr(f"""
-        transform(array(from_json({sealed}, '{envelope.simpleString()}', {_STANDARD_JSON})),
-                  parsed -> if({intact} AND NOT {_has_unquoted_text(value, '_text', shape)}, {value}, NULL))""")
+        transform(array(hex(xxhash64(_text))), seal ->
+            transform(array(from_json({sealed}, '{envelope.simpleString()}', {_STANDARD_JSON})),
+                      parsed -> if({intact} AND NOT {mistyped}, {value}, NULL))[0])""")
     return rows.withColumn("_text", text).withColumn(name, F.explode(unwrapped)).drop("_text")

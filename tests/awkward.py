@@ -22,6 +22,7 @@ _GOOD = readings_body(pm25=1.0)
 DAMAGED_BODIES = [
     None, "", " ", "null", "7", '"results"', "<html></html>", _GOOD[:-2], _GOOD + " x", _GOOD + _GOOD, _GOOD + "]}",
     f"{_GOOD},{_GOOD}", f"[{_GOOD}]", _GOOD.replace('"', "'"), '{"results": [],}', '{"other": NaN}',
+    _GOOD + '],"x":[1', f'{_GOOD}],"found":[{_GOOD}', _GOOD + ',{"_seal":"0"}],"x":[1',
     '{"results": {}}', '{"results": ""}', '{"results": [[]]}', '{"results": [1]}',
 ]
 MISTYPED_READINGS = [
