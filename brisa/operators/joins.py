@@ -4,23 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from brisa.operators.shapes import quoted
 from brisa.runtime import checkpointed, setting
 
 ROWS_PER_SHARD = 2_000_000
-MAX_SALTED_KEYS = 10_000
+# Shards grow so that the hot keys' rows fill no more than this many, which also bounds the hot keys.
+MAX_FULL_SHARDS = 10_000
+
+
+def _bytes_in(value: Column, kind: T.DataType) -> Column:
+    """About the room that a value takes in a row: a word, and its content if that varies in length."""
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_in(value[field.name], field.dataType) for field in kind), F.lit(0))
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+    return _bytes_in(value.cast("string"), T.StringType()) if isinstance(kind, T.ArrayType | T.MapType) else F.lit(8)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's broadcast threshold.
 
-    Spark's estimate is far too high after an aggregation or a join, so above it the rows are counted.
+    Spark's estimate is far too high after an aggregation or a join, so above it the rows are measured.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return limit > 0 and (estimate <= limit or rows.count() * rows._jdf.schema().defaultSize() <= limit)
+    if limit <= 0 or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return limit > 0
+    size = sum(_bytes_in(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
 def lookup_join(
@@ -34,18 +48,18 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, list(keys), how, _hot_keys(facts if origin is None else origin, keys))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than ``spark.brisa.rowsPerShard`` rows, and how many ``_shards`` each needs.
-
-    Only the hottest ``MAX_SALTED_KEYS`` are listed. Any other holds too small a share of the rows to
-    hold up a stage, and is joined in one piece.
-    """
-    shards = F.ceil(F.count("*") / setting(rows.sparkSession, "rowsPerShard", ROWS_PER_SHARD))
-    hot = rows.groupBy(*keys).agg(shards.alias("_shards")).where(F.col("_shards") > 1)
-    return F.broadcast(checkpointed(hot.orderBy(F.desc("_shards")).limit(MAX_SALTED_KEYS)))
+    hot = _hot_keys(facts if origin is None else origin, keys)
+    return facts.join(lookup, list(keys), how) if hot is None else _salted_join(facts, lookup, list(keys), how, hot)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Every key that overfills a shard of at least ``spark.brisa.rowsPerShard`` rows, and its ``_shards``."""
+    least = setting(rows.sparkSession, "rowsPerShard", ROWS_PER_SHARD)
+    large = checkpointed(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > least))
+    if (total := large.agg(F.sum("_rows")).first()[0]) is None:
+        return None
+    shards = F.ceil(F.col("_rows") / max(least, total / MAX_FULL_SHARDS)).alias("_shards")
+    return F.broadcast(large.select(*keys, shards).where(F.col("_shards") > 1))
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brisa.runtime import setting
 
-MAX_COLUMNS = 10_000
-
 
 def quoted(name: str) -> str:
     """A column name in a form that Spark reads literally, dots and all."""
@@ -38,12 +36,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def column_names(found: DataFrame) -> list[Row]:
     """Fetch the distinct rows that will each become a column, in order.
 
-    More than ``spark.brisa.maxColumns`` means that the source puts data into its names. That stops
-    the job, where leaving some columns out would lose values unnoticed.
+    There is no limit unless ``spark.brisa.maxColumns`` sets one, against a source that puts data into
+    its names. Passing it stops the job, where leaving some columns out would lose values unnoticed.
     """
-    most = setting(found.sparkSession, "maxColumns", MAX_COLUMNS)
-    rows = found.distinct().orderBy(*found.columns).take(most + 1)
-    if len(rows) > most:
+    names, most = found.distinct().orderBy(*found.columns), setting(found.sparkSession, "maxColumns", 0)
+    rows = names.take(most + 1) if most else names.collect()
+    if most and len(rows) > most:
         raise ValueError(f"the data names more than {most} columns")
     return rows
 
@@ -64,7 +62,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
-def in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def in_ranges(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Partition by ascending ranges of ``columns``, evenly even if many rows tie in all of them."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartitionByRange(*columns, "_origin").drop("_origin")

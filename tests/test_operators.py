@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from brisa.operators import sequences
+from brisa.operators import components, joins, sequences
 from brisa.operators.joins import lookup_join
 from brisa.operators.shapes import column_names, in_ranges
 from brisa.schemas import BIGINT, TIMESTAMP, struct
@@ -93,12 +93,28 @@ def test_a_salted_join_spreads_one_key_over_the_partitions(cramped):
     assert largest_share(lookup_join(facts, cramped.range(3).toDF("key"), ["key"])) < 0.5
 
 
+def test_shards_grow_until_the_list_of_hot_keys_is_short(cramped, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FULL_SHARDS", 10)
+    facts = cramped.range(6_000).selectExpr("if(id < 3000, -1, id % 100) AS key")
+    assert rows_of(joins._hot_keys(facts, ["key"])) == [(-1, 5)]
+
+
+def test_a_long_chain_and_a_large_star_become_components_in_few_passes(cramped, monkeypatch):
+    chain, passes, are_stars = Random(6).sample(range(1_000), 1_000), [], components._are_stars
+    monkeypatch.setattr(components, "_are_stars", lambda links: passes.append(1) or are_stars(links))
+    links = [*itertools.pairwise(chain), *((5_000, leaf) for leaf in range(2_000, 2_500)), (-7, -7), (-1, -2), (-2, -1)]
+    found = components.connected_components(cramped.createDataFrame(links, components.LINKS))
+    expected = [(node, 0) for node in range(1, 1_000)] + [(node, 2_000) for node in [*range(2_001, 2_500), 5_000]]
+    assert rows_of(found) == [(-1, -2), *expected] and len(passes) <= 10
+
+
 def test_equal_rows_are_spread_over_the_ranges(cramped):
     copies = cramped.range(4_000, numPartitions=40).select(F.floor(F.col("id") / 10_000).alias("key"))
     assert largest_share(in_ranges(copies, ["key"])) < 0.5
 
 
-def test_too_many_columns_stop_the_job(spark):
+def test_too_many_columns_stop_the_job_only_if_a_limit_is_set(spark):
+    assert len(column_names(spark.range(10_001))) == 10_001
     session = spark.newSession()
     session.conf.set("spark.brisa.maxColumns", "3")
     assert len(column_names(session.range(3))) == 3
