@@ -54,7 +54,7 @@ def refresh(
     """
 
     def replace_stations(rows: DataFrame) -> None:
-        warehouse.stations.overwrite(newest_poll(rows, STATION_KEY).drop(*POLL_ORDER))
+        warehouse.replace_rows(warehouse.stations, newest_poll(rows, STATION_KEY).drop(*POLL_ORDER))
 
     def replace_measurements(rows: DataFrame) -> None:
         newest = checkpointed(newest_poll(rows, STATION_KEY))
@@ -62,7 +62,7 @@ def refresh(
             raise EmptyBatchError(f"no usable poll to replace {warehouse.measurements.path} with")
         names = discover_parameters(newest) if parameters is None else parameters
         wide = newest.select(*MEASUREMENT_KEY, *parameter_columns(names))
-        warehouse.measurements.overwrite(wide, wide.schema)
+        warehouse.replace_rows(warehouse.measurements, wide, wide.schema)
         ignored = parameters_sent(newest).where(~F.col("parameter").isin(list(names)))
         ignored_parameters(warehouse).overwrite(ignored.groupBy("parameter").agg(F.count("*").alias("items")))
 

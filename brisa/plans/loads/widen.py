@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.readings import parameter_columns
-from brisa.operators.polls import LATEST, item_columns, newest_poll
+from brisa.operators.polls import LATEST, POLL_ORDER, item_columns, newest_poll
 from brisa.operators.shapes import column_names
-from brisa.plans.loads.polled import screen_and_load
-from brisa.plans.loads.staged import stage_and_upsert
+from brisa.plans.loads.polled import screen_and_load, upsert_unless_outdated
 from brisa.runtime import checkpointed
 from brisa.schemas import MEASUREMENT_KEY, PARAMETERS, doubles
 from brisa.sources.inputs import Inputs
@@ -43,8 +42,9 @@ def load_and_widen(warehouse: Warehouse, polls: DataFrame, registry: DataFrame)
     def load(rows: DataFrame) -> None:
         newest = checkpointed(newest_poll(rows, MEASUREMENT_KEY))
         parameters = discover_parameters(newest)
-        batch = newest.select(*MEASUREMENT_KEY, *parameter_columns(parameters))
-        stage_and_upsert(table, warehouse.staged_measurements, batch, table.widened_by(doubles(parameters)))
+        batch = newest.select(*MEASUREMENT_KEY, *POLL_ORDER, F.struct(*parameter_columns(parameters)).alias("values"))
+        columns = table.widened_by(doubles(parameters))
+        upsert_unless_outdated(warehouse, table, warehouse.staged_measurements, batch, columns)
 
     warehouse.check_grain()
     screen_and_load(warehouse, LATEST, polls, registry, item_columns(warehouse.grain), load)

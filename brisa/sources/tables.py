@@ -7,14 +7,14 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brisa.functions.times import day_of, is_within
-from brisa.operators.joins import upserted, with_keys_in, without_keys_in
-from brisa.operators.shapes import conformed, no_rows
-from brisa.runtime import setting
+from brisa.operators.joins import upserted
+from brisa.operators.shapes import conformed, in_ranges, no_rows
+from brisa.sources import buckets
 from brisa.sources.releases import DAY_FOLDER, UNDATED, Release, Releases
 
 Change = Callable[[DataFrame], DataFrame]
@@ -22,13 +22,30 @@ Change = Callable[[DataFrame], DataFrame]
 MAX_ROWS_PER_FILE = 5_000_000
 
 
+def _day(part: str) -> str:
+    return part.partition(".")[0]
+
+
+def _overlapping(release: Release, wanted: Collection[str] | None) -> list[str]:
+    """The stored days and parts that may hold rows of the ``wanted`` ones, or all if that is None."""
+    if wanted is None:
+        return sorted(release.folders)
+    named, whole_days = set(wanted), set(map(_day, wanted))
+    return sorted(part for part in release.folders if part in named or part in whole_days or _day(part) in named)
+
+
 @dataclass
 class Table:
     """A table at ``path``. A change reads and rewrites only the days it touches.
 
     Days are ISO texts taken from ``day_column``; rows with equal ``keys`` must share their day.
-    A day's rows are dealt to its files by a hash of ``distribute_by``, and inside a file they follow
-    ``sort_by``. One job at a time may write to a table.
+    A job with many small changes gives ``split_days_by``, a number that depends on the key alone. It
+    then writes *parts* such as ``2024-01-15.7``, which count wherever a day does, and leaves a day's
+    other parts alone.
+
+    Each file holds its own range of ``distribute_by``, and its rows follow ``sort_by``. A table that is
+    first written with ``shards`` also keeps each file to one of so many hash buckets, for good.
+    One job at a time may write to a table.
     """
 
     spark: SparkSession
@@ -36,7 +53,9 @@ class Table:
     declared: StructType
     keys: Sequence[str] = ()
     day_column: str | None = None
+    split_days_by: Column | None = None
     distribute_by: Sequence[str] = ()
+    shards: int | None = None
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -62,20 +81,33 @@ class Table:
 
     def days(self, since: dt.date | None = None) -> list[str]:
         """The days that have rows, in order and from ``since`` on. Undated rows come last."""
-        return sorted(day for day in self.releases.current().folders if since is None or day >= str(since))
+        return sorted({_day(part) for part in self.releases.current().folders if since is None or part >= str(since)})
+
+    def shard_count(self) -> int | None:
+        """The shards recorded with the table, whatever this session asked for."""
+        return buckets.recorded_in(self.schema()) if self.exists() else self.shards
 
     def days_touched_by(self, batch: DataFrame) -> list[str]:
-        """The stored days that ``batch`` has rows for."""
-        stored = self.days()
-        if not stored or self.day_column is None:
-            return stored
-        days = batch.select(day_of(self.day_column)).distinct().collect()
-        return sorted({str(day or UNDATED) for (day,) in days}.intersection(stored))
+        """The stored days, or parts of days, that ``batch`` has rows for."""
+        release = self.releases.current()
+        if not release.folders or self.day_column is None:
+            return sorted(release.folders)
+        parts = batch.select(self._part()).distinct().collect()
+        return _overlapping(release, [str(part or UNDATED) for (part,) in parts])
 
     def read(self, days: Collection[str] | None = None, after_release: int = 0) -> DataFrame:
         """The current rows: of some ``days`` only, or only those written after a release, if asked."""
         release = self.releases.current()
-        return self._scan(self.releases.paths(release, days, after_release), self._schema(release))
+        paths = self.releases.paths(release, _overlapping(release, days), after_release)
+        return self._scan(paths, self._schema(release))
+
+    def read_sharded(self, days: Collection[str] | None = None) -> DataFrame:
+        """As :meth:`read`, with each row's ``shard``, and so that Spark's filters and joins use the shards."""
+        if not self.shard_count():
+            raise ValueError(f"{self.path} is not stored in shards")
+        release = self.releases.current()
+        paths = self.releases.paths(release, _overlapping(release, days))
+        return buckets.read(self.spark, self.path, paths, self._schema(release), self.distribute_by, self.shard_count())
 
     def read_between(self, start: dt.datetime, end: dt.datetime) -> DataFrame:
         """The rows from ``start`` up to, not including, ``end``. Other days' files are not even listed."""
@@ -95,7 +127,7 @@ class Table:
     def recreate(self) -> None:
         """Start the table over, with no rows and the declared columns."""
         base = self.releases.current()
-        self.releases.publish(base, base.folders, None, schema=self.declared.jsonValue(), mark=0)
+        self.releases.publish(base, base.folders, None, schema=self._recorded(self.declared), mark=0)
 
     def append(self, rows: DataFrame, mark: int | None = None) -> list[str]:
         """Add rows, matching columns by name. No stored file is read or rewritten."""
@@ -109,7 +141,7 @@ class Table:
         self, batch: DataFrame, days: Collection[str] | None = None, schema: StructType | None = None
     ) -> list[str]:
         """Replace the rows of the batch's keys by the batch. Pass its ``days`` if they are known."""
-        touched = self.days_touched_by(batch) if days is None else set(days).intersection(self.days())
+        touched = self.days_touched_by(batch) if days is None else _overlapping(self.releases.current(), days)
         return self.rewrite(
             touched, lambda stored: upserted(stored, batch, self.keys) if touched else batch, schema
         )
@@ -117,17 +149,27 @@ class Table:
     def insert_missing(self, batch: DataFrame, origin: DataFrame | None = None) -> list[str]:
         """Add the rows whose key is not stored yet, so that doing it again adds nothing.
 
-        If the batch is costly to compute, pass the ``origin`` that holds all its keys and days.
+        The batch has one row per key, so no key is hot. If the batch is costly to compute, pass the
+        ``origin`` that holds all its keys and days.
         """
         origin = batch if origin is None else origin
         if touched := self.days_touched_by(origin):
-            batch = without_keys_in(batch, with_keys_in(self.read(touched), origin, self.keys), self.keys, origin)
+            keys = list(self.keys)
+            known = self.read(touched).join(origin.select(keys).distinct(), keys, "left_semi")
+            batch = batch.join(known.select(keys).distinct(), keys, "left_anti")
         return self.append(batch)
 
     def merge(self, batch: DataFrame, combine: Change, mark: int | None = None) -> list[str]:
-        """Replace the batch's days by ``combine`` applied to their rows and the batch together."""
-        touched = self.days_touched_by(batch)
-        return self.rewrite(touched, lambda stored: combine(stored.unionByName(batch)), mark=mark)
+        """Replace the stored rows of the batch's keys, or else of its days, by ``combine`` of them and the batch."""
+        touched, keys = self.days_touched_by(batch), list(self.keys)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if not (keys and touched):
+                return combine(stored.unionByName(batch))
+            met, spared = (stored.join(batch.select(keys).distinct(), keys, how) for how in ("left_semi", "left_anti"))
+            return spared.unionByName(combine(met.unionByName(batch)))
+
+        return self.rewrite(touched, merged, mark=mark)
 
     def rewrite(
         self,
@@ -144,15 +186,24 @@ class Table:
         """
         base = self.releases.current()
         schema = self.widened_by(self.declared) if schema is None else schema
-        rows = conformed(change(self._scan(self.releases.paths(base, days), schema)), schema)
+        replaced = _overlapping(base, days)
+        rows = conformed(change(self._scan(self.releases.paths(base, replaced), schema)), schema)
         return self.releases.publish(
             base,
-            base.folders if days is None else days,
+            replaced,
             lambda folder: self._write(rows, folder),
-            schema=schema.jsonValue(),
+            schema=self._recorded(schema),
             mark=base.mark if mark is None else mark,
         )
 
+    def _part(self) -> Column:
+        """The day, or the part of it, that a row belongs to."""
+        day = day_of(self.day_column)
+        return day if self.split_days_by is None else F.concat(day.cast("string"), F.lit("."), self.split_days_by)
+
+    def _recorded(self, schema: StructType) -> dict:
+        return buckets.with_record(schema, self.distribute_by, self.shard_count()).jsonValue()
+
     def _schema(self, release: Release) -> StructType:
         return StructType.fromJson(release.schema) if release.schema else self.declared
 
@@ -167,17 +218,18 @@ class Table:
             name = DAY_FOLDER
             while name in rows.columns:
                 name += "_"
-            rows, by_day = rows.withColumn(name, day_of(self.day_column)), [name]
-        rows = self._dealt_to_files(rows, by_day)
-        if self.sort_by:
+            rows, by_day = rows.withColumn(name, self._part()), [name]
+        shards = self.shard_count()
+        by_shard = [buckets.shard_of(self.distribute_by, shards)] if shards else []
+        if self.distribute_by:
+            # Ranges go on into the sort order, so a key with too many rows for one task is split.
+            rows = in_ranges(rows, [*by_day, *by_shard, *dict.fromkeys([*self.distribute_by, *self.sort_by])])
+        else:
+            rows = rows.hint("rebalance", *by_day)
+        if self.sort_by and not shards:
             rows = rows.sortWithinPartitions(*by_day, *self.sort_by)
-        writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **self.options)
-        writer.save(folder, self.file_format, partitionBy=by_day or None)
-
-    def _dealt_to_files(self, rows: DataFrame, by_day: Sequence[str]) -> DataFrame:
-        """Rebalancing gives few, even files: it joins small shares and splits a large day or station."""
-        if not (by_day and self.distribute_by):
-            return rows.hint("rebalance", *by_day, *self.distribute_by)
-        buckets = setting(self.spark, "bucketsPerDay", max(self.spark.sparkContext.defaultParallelism // 4, 1))
-        bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*self.distribute_by), buckets))
-        return bucketed.hint("rebalance", *by_day, "_bucket").drop("_bucket")
+        writer = rows.write.format(self.file_format).options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **self.options)
+        if shards:
+            buckets.save(self.spark, writer.partitionBy(by_day), folder, self.distribute_by, self.sort_by, shards)
+        else:
+            writer.save(folder, partitionBy=by_day or None)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from brisa import schemas
 from brisa.runtime import new_scratch_folder, side_by_side
-from brisa.schemas import MEASUREMENT_KEY, STATION_KEY
+from brisa.schemas import BIGINT, MEASUREMENT_KEY, STATION_KEY, TIMESTAMP, struct
 from brisa.sources.documents import Documents
 from brisa.sources.tables import Table
 
@@ -20,30 +20,29 @@ class Warehouse:
     """Stations, measurements at the ``grain`` of an hour or a day, and what belongs to their loads.
 
     Both main tables are distributed by station. Stations are sorted by id and measurements by date.
+    A warehouse that is first written with ``shards`` keeps every station in one of them from then on.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "hour"):
+    def __init__(self, spark: SparkSession, root: str, grain: str = "hour", shards: int | None = None):
         self.spark, self.root, self.grain = spark, str(root).rstrip("/"), grain
         self._tables: dict[str, Table] = {}
-        measurements = MEASUREMENT_SCHEMAS[grain]
-        self.stations = self.table(
-            "locations", schemas.STATIONS, keys=STATION_KEY, distribute_by=STATION_KEY, sort_by=STATION_KEY
-        )
+        measurements, by_station = MEASUREMENT_SCHEMAS[grain], {"distribute_by": STATION_KEY, "shards": shards}
+        self.stations = self.table("locations", schemas.STATIONS, keys=STATION_KEY, sort_by=STATION_KEY, **by_station)
         self.measurements = self.table(
             "aq_measurements",
             measurements,
             keys=MEASUREMENT_KEY,
             day_column="date",
-            distribute_by=STATION_KEY,
             sort_by=("date", "location_id"),
+            **by_station,
         )
         self.staged_stations = self.table("locations_stg", schemas.STATIONS)
         self.staged_measurements = self.table("aq_measurements_stg", measurements, day_column="date")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, grain: str = "hour") -> Warehouse:
+    def scratch(cls, spark: SparkSession, grain: str = "hour", shards: int | None = None) -> Warehouse:
         """A new, empty warehouse in the shared folder."""
-        return cls(spark, new_scratch_folder(spark), grain)
+        return cls(spark, new_scratch_folder(spark), grain, shards)
 
     def table(self, name: str, schema: StructType, **layout: Any) -> Table:
         """The table of that name; see :class:`Table` for the layout."""
@@ -58,6 +57,19 @@ class Warehouse:
         name = f"skipped_polls/{endpoint}"
         return self.table(name, schemas.SKIPPED_POLLS, keys=["poll_id"], day_column="fetched_at")
 
+    def winners(self, table: Table) -> Table:
+        """For each key of a main table that was loaded from polls, the poll that supplied its row."""
+        columns = struct(table.key_columns, fetched_at=TIMESTAMP, poll_id=BIGINT)
+        layout = {"keys": table.keys, "day_column": table.day_column, "split_days_by": table.split_days_by}
+        load = "load_stations" if table.path == self.stations.path else "load_measurements"
+        return Table(self.spark, f"{self.root}/ledgers/{load}", columns, **layout)
+
+    def replace_rows(self, table: Table, rows: DataFrame, schema: StructType | None = None) -> None:
+        """Overwrite a main table, and forget which polls its old rows came from."""
+        if (winners := self.winners(table)).exists():
+            winners.recreate()
+        table.overwrite(rows, schema)
+
     def create_if_absent(self) -> None:
         """Create both main tables and both staging tables, keeping any that exist."""
         for table in (self.stations, self.staged_stations, self.measurements, self.staged_measurements):
@@ -67,8 +79,8 @@ class Warehouse:
         """Make both main tables copies of tables kept elsewhere, laid out as declared here."""
         side_by_side(
             self.spark,
-            lambda: self.stations.overwrite(stations),
-            lambda: self.measurements.overwrite(measurements),
+            lambda: self.replace_rows(self.stations, stations),
+            lambda: self.replace_rows(self.measurements, measurements),
         )
 
     def check_grain(self) -> None:

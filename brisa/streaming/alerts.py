@@ -9,6 +9,7 @@ from brisa.functions.readings import parameter_columns
 from brisa.operators.joins import lookup_join
 from brisa.operators.polls import POLL_ORDER, parse_latest, usable
 from brisa.operators.sequences import carried_forward, in_slices, runs_of_equal_state
+from brisa.runtime import checkpointed
 from brisa.schemas import BIGINT, DOUBLE, POLL_HEAD, STATION_KEY, TIMESTAMP, struct
 from brisa.sources.inputs import Inputs
 from brisa.sources.tables import Table
@@ -25,18 +26,38 @@ _ALERTS = struct(
     closed_at=TIMESTAMP,
     readings=BIGINT,
     peak_pm25=DOUBLE,
+    last_poll=struct(fetched_at=TIMESTAMP, poll_id=BIGINT),
 )
 
 
+def _single(entries: DataFrame) -> DataFrame:
+    """Readings that each stand for themselves alone."""
+    return entries.withColumns({"readings": F.lit(1), "last_poll": F.struct(*POLL_ORDER)})
+
+
+def _as_one_reading(alerts: DataFrame) -> DataFrame:
+    """An alert so far, as a reading that opens it again and stands for all of its own."""
+    return alerts.selectExpr(
+        "opening_poll_id AS poll_id",
+        "location_id",
+        "opened_at AS fetched_at",
+        "peak_pm25 AS pm25",
+        "readings",
+        "last_poll",
+    )
+
+
 def alerts_in(readings: DataFrame) -> DataFrame:
     """The alerts in each station's ``pm25`` readings, starting with none open.
 
-    A reading between the thresholds keeps the state of the last one outside them.
+    A reading between the thresholds keeps the state of the last one outside them. Each row stands for
+    so many ``readings``, up to its ``last_poll``.
     """
     decided = F.when(F.col("pm25") > OPENS_ABOVE, True).when(F.col("pm25") < CLOSES_BELOW, False)
-    sliced = in_slices(readings, STATION_KEY, POLL_ORDER).withColumns({"alerted": decided, "readings": F.lit(1)})
+    sliced = in_slices(readings, STATION_KEY, POLL_ORDER).withColumn("alerted", decided)
     states = carried_forward(sliced, STATION_KEY, POLL_ORDER, "alerted")
-    runs = runs_of_equal_state(states, STATION_KEY, POLL_ORDER, ["alerted"], readings=F.sum, pm25=F.max)
+    totals = {"readings": F.sum, "pm25": F.max, "last_poll": F.max}
+    runs = runs_of_equal_state(states, STATION_KEY, POLL_ORDER, ["alerted"], **totals)
     return runs.where("state.alerted").select(
         F.col("first.poll_id").alias("opening_poll_id"),
         "location_id",
@@ -44,14 +65,16 @@ def alerts_in(readings: DataFrame) -> DataFrame:
         F.col("next.fetched_at").alias("closed_at"),
         "readings",
         F.col("pm25").alias("peak_pm25"),
+        "last_poll",
     )
 
 
 class Pm25Alerts(LedgerJob):
     """Keeps the alert table right even when a late poll opens, splits or lengthens an old alert.
 
-    An alert that closed before its station's earliest new reading is final. From the first one that
-    did not, the station's readings are followed again. Alerts are stored by the day they closed.
+    An alert that closed before its station's earliest new reading is final. One whose readings all
+    precede it goes on from its stored totals, however old it is. Only a late reading inside an alert
+    has that alert followed again from its start. Alerts are stored by the day they closed.
     """
 
     name = "pm25_alerts"
@@ -67,7 +90,7 @@ class Pm25Alerts(LedgerJob):
 
     def fold(self, new: DataFrame, mark: int) -> None:
         if not self.table.exists():
-            self.table.append(alerts_in(new), mark)
+            self.table.append(alerts_in(_single(new)), mark)
             return
         earliest = new.agg(F.min("fetched_at")).first()[0]
         days = self.table.days(since=earliest.date())
@@ -78,15 +101,17 @@ class Pm25Alerts(LedgerJob):
         judged = lookup_join(stored, news, STATION_KEY, "left")
         final = F.col("start").isNull() | (F.col("closed_at") < F.col("start.fetched_at")).eqNullSafe(True)
         opening = F.struct(F.col("opened_at").alias("fetched_at"), F.col("opening_poll_id").alias("poll_id"))
-        reopened = judged.where(~final).select("location_id", opening.alias("start"))
-        starts = news.unionByName(reopened).groupBy("location_id").agg(F.min("start").alias("start"))
+        goes_on = (F.col("last_poll") < F.col("start")).eqNullSafe(True)
+        reopened = judged.where(~final & ~goes_on).select("location_id", opening.alias("start"))
+        starts = checkpointed(news.unionByName(reopened).groupBy("location_id").agg(F.min("start").alias("start")))
 
         earliest = starts.agg(F.min("start.fetched_at")).first()[0]
         recent = self.ledger.read(self.ledger.days(since=earliest.date()))
         readings = lookup_join(recent, starts, STATION_KEY).where(F.struct(*POLL_ORDER) >= F.col("start"))
-        return judged.where(final).drop("start").unionByName(alerts_in(readings.drop("start")))
+        followed = _as_one_reading(judged.where(~final & goes_on)).unionByName(_single(readings.drop("start")))
+        return judged.where(final).drop("start").unionByName(alerts_in(followed))
 
 
 def stream_pm25_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pm25 alert in the landed polls, with when it opened and, if it has, when it closed."""
-    return Pm25Alerts(Warehouse.scratch(spark), Inputs(spark, data_dir)).drain()
+    return Pm25Alerts(Warehouse.scratch(spark), Inputs(spark, data_dir)).drain().drop("last_poll")

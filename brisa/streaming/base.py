@@ -2,7 +2,7 @@
 
 A poll may land days late and more than once, and must still count exactly once. A watermark would
 drop it, and operator state without a watermark would grow for ever. So these jobs keep their state
-in stored tables in folders by day, where a micro-batch reads only the days that it touches.
+in stored tables in folders by day or hour, where a micro-batch reads only those that it touches.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ class PollStreamJob(ABC):
 
     name: str
     endpoint = LATEST
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse, inputs: Inputs):
         self.warehouse, self.inputs = warehouse, inputs
@@ -38,18 +37,12 @@ class PollStreamJob(ABC):
     def process(self, batch: DataFrame) -> None:
         """Take in one micro-batch. It must do no harm to get the same rows again after a stop."""
 
-    def prepare(self, polls: DataFrame) -> DataFrame:
-        """The stream whose micro-batches go to :meth:`process`; by default the raw polls."""
-        return polls
-
     def start(self, polls: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
         """Resume on ``polls``, by default the input folder's. Without ``every``, stop once caught up."""
         polls = self.inputs.poll_stream(self.endpoint) if polls is None else polls
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(polls)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
+            polls.writeStream.option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
             .trigger(**trigger)
             .foreachBatch(lambda batch, _: self.process(batch))
             .start()

@@ -1,46 +1,19 @@
-"""Upsert polls into the station and measurement tables as they land."""
+"""Upsert polls into the station and measurement tables as they land. A late poll never overwrites a newer one."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from brisa.operators.polls import LOCATIONS, POLL_ORDER, measurement_columns, newest_poll, once_each, station_columns
-from brisa.plans.loads.polled import screen_and_load
-from brisa.runtime import checkpointed
-from brisa.schemas import BIGINT, TIMESTAMP, struct
+from brisa.operators.polls import LOCATIONS
+from brisa.plans.loads.polled import load_measurement_polls, load_station_polls
 from brisa.sources.inputs import Inputs
 from brisa.sources.tables import Table
 from brisa.sources.warehouse import Warehouse
 from brisa.streaming.base import PollStreamJob
 
 
-class _Load(PollStreamJob):
-    """An upsert in which a late poll never overwrites a newer one.
-
-    The main tables do not say which poll a row came from, so a narrow second table names each key's
-    winning poll. Every batch competes with that table, and those of its polls that win are upserted.
-    """
-
-    @abstractmethod
-    def columns(self) -> list[Column | str]:
-        """A parsed poll as a row of the table, with the poll's order columns."""
-
-    def process(self, batch: DataFrame) -> None:
-        registry = self.inputs.registry()
-        screen_and_load(self.warehouse, self.endpoint, batch, registry, self.columns(), self._upsert)
-
-    def _upsert(self, rows: DataFrame) -> None:
-        table = self.table
-        columns = struct(table.key_columns, fetched_at=TIMESTAMP, poll_id=BIGINT)
-        winners = self.warehouse.table(f"ledgers/{self.name}", columns, day_column=table.day_column)
-        if days := winners.merge(rows.select(columns.names), lambda both: newest_poll(both, table.keys)):
-            winning = once_each(rows).join(winners.read(days), "poll_id", "left_semi")
-            table.upsert(checkpointed(winning.drop(*POLL_ORDER)), days)
-
-
-class StationLoad(_Load):
+class StationLoad(PollStreamJob):
     """Keeps one row per station, from its newest usable description."""
 
     name = "load_stations"
@@ -50,12 +23,15 @@ class StationLoad(_Load):
     def table(self) -> Table:
         return self.warehouse.stations
 
-    def columns(self) -> list[Column | str]:
-        return station_columns()
+    def process(self, batch: DataFrame) -> None:
+        load_station_polls(self.warehouse, batch, self.inputs.registry())
+
 
+class MeasurementLoad(PollStreamJob):
+    """Keeps one row per station and hour, or day, from its newest usable poll.
 
-class MeasurementLoad(_Load):
-    """Keeps one row per station and hour, or day, from its newest usable poll."""
+    An hourly table gets a folder per hour, so that a micro-batch rewrites only the hours that it has polls for.
+    """
 
     name = "load_measurements"
 
@@ -63,9 +39,9 @@ class MeasurementLoad(_Load):
     def table(self) -> Table:
         return self.warehouse.measurements
 
-    def columns(self) -> list[Column | str]:
-        self.warehouse.check_grain()
-        return measurement_columns(self.warehouse.grain)
+    def process(self, batch: DataFrame) -> None:
+        hour = F.hour("date") if self.warehouse.grain == "hour" else None
+        load_measurement_polls(self.warehouse, batch, self.inputs.registry(), split_days_by=hour)
 
 
 def stream_load_stations(spark: SparkSession, data_dir: str) -> DataFrame:

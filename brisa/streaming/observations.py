@@ -46,14 +46,18 @@ def _combined(observations: DataFrame) -> DataFrame:
 
 
 class SensorObservations(LedgerJob):
-    """One row per station, parameter and sensor time, with the value from the latest poll to carry it."""
+    """One row per station, parameter and sensor time, with the value from the latest poll to carry it.
+
+    Folders are by the sensor's hour, so a frozen sensor costs a rewrite of that hour and not of its day.
+    """
 
     name = "sensor_observations"
     entry_schema = struct(POLL_HEAD, sightings=ArrayType(_SIGHTING))
 
     @property
     def table(self) -> Table:
-        return self.warehouse.table(self.name, _OBSERVATIONS, day_column="observed_at")
+        by_hour = {"day_column": "observed_at", "split_days_by": F.hour("observed_at")}
+        return self.warehouse.table(self.name, _OBSERVATIONS, keys=_KEY, **by_hour)
 
     def entries(self, polls: DataFrame) -> DataFrame:
         # The items of a poll mostly share their time, so each distinct text is parsed only once. The

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from brisa.functions.times import hour_number, hours, midnight_of
 from brisa.operators.polls import POLL_ORDER, measurement_columns, newest_poll, parse_latest, usable
-from brisa.plans.loads.staged import stage_and_upsert
-from brisa.runtime import setting, side_by_side
+from brisa.runtime import cached, side_by_side
 from brisa.schemas import (
     BIGINT,
     DAILY_MEASUREMENTS,
@@ -71,41 +69,21 @@ class DailySnapshot(LedgerJob):
 
 
 class HourlySnapshot(PollStreamJob):
-    """Each station's last poll of an hour, as a watermarked aggregation that needs no ledger.
+    """Each station's last poll of an hour, however late it lands.
 
-    Spark holds only the hours that are still open. In return, a poll may be dropped once polls fetched
-    more than ``patience`` after it have been seen.
+    A row names its poll, and taking the newer of two can be repeated at will, so no ledger is needed.
     """
 
     name = "hourly_snapshot"
-    output_mode = "update"
-    patience = "48 hours"
 
     @property
     def table(self) -> Table:
-        return self.warehouse.table(self.name, MEASUREMENTS, keys=MEASUREMENT_KEY, day_column="date")
-
-    def start(self, polls: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
-        """The first start fixes the number of state partitions, each of which writes files in every batch."""
-        spark, key = self.warehouse.spark, "spark.sql.shuffle.partitions"
-        for_batch_jobs = spark.conf.get(key)
-        spark.conf.set(key, setting(spark, "statePartitions", spark.sparkContext.defaultParallelism))
-        try:
-            return super().start(polls, every)
-        finally:
-            spark.conf.set(key, for_batch_jobs)
-
-    def prepare(self, polls: DataFrame) -> DataFrame:
-        rows = usable(parse_latest(polls)).select(measurement_columns())
-        timed = rows.withColumn("event_time", F.timestamp_seconds(hour_number("date") * 3600))
-        windowed = timed.withWatermark("event_time", self.patience).select(
-            F.window("event_time", "1 hour"), *rows.columns
-        )
-        return newest_poll(windowed, ["window", "location_id"]).select(*MEASUREMENTS.names)
+        columns = struct(MEASUREMENTS, fetched_at=TIMESTAMP, poll_id=BIGINT)
+        return self.warehouse.table(self.name, columns, day_column="date", split_days_by=F.hour("date"))
 
     def process(self, batch: DataFrame) -> None:
-        staging = self.warehouse.table(f"{self.name}_stg", MEASUREMENTS, day_column="date")
-        stage_and_upsert(self.table, staging, batch)
+        with cached(usable(parse_latest(batch)).select(measurement_columns())) as rows:
+            self.table.merge(rows, lambda both: newest_poll(both, MEASUREMENT_KEY))
 
 
 def stream_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +92,5 @@ def stream_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One snapshot per station and UTC hour, kept with a watermark."""
-    return HourlySnapshot(Warehouse.scratch(spark), Inputs(spark, data_dir)).drain()
+    """One snapshot per station and UTC hour, from all landed polls."""
+    return HourlySnapshot(Warehouse.scratch(spark), Inputs(spark, data_dir)).drain().drop(*POLL_ORDER)

@@ -93,6 +93,18 @@ def test_loading_day_by_day_equals_loading_at_once(spark, tmp_path, landing):
         load_measurement_polls(Warehouse(spark, str(tmp_path)), landing.latest_polls, landing.registry)
 
 
+def test_a_poll_that_lands_a_day_late_does_not_overwrite_a_newer_one(spark, tmp_path, landing):
+    warehouse = Warehouse(spark, str(tmp_path), grain="day")
+    newer, older = (frame(spark, [poll(hour, 1, hour, readings_body(pm25=hour))], POLLS) for hour in (20, 8))
+    for polls in (newer, older):
+        load_measurement_polls(warehouse, polls, landing.registry)
+    assert rows_of(warehouse.measurements.read(), "pm25") == [(20.0,)]
+
+    warehouse.replace_rows(warehouse.measurements, warehouse.measurements.read())
+    load_measurement_polls(warehouse, older, landing.registry)
+    assert rows_of(warehouse.measurements.read(), "pm25") == [(8.0,)]
+
+
 def test_a_backfill_inserts_only_missing_past_hours_and_only_once(stocked, landing):
     assert rows_of(backfill(stocked, landing.latest_polls, landing.registry), "date", "pm25") == [(at(2), 10.0)]
     assert backfill(stocked, landing.latest_polls, landing.registry).isEmpty()

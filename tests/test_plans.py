@@ -7,9 +7,11 @@ import re
 import pytest
 
 from brisa.catalog import entry_points
+from brisa.operators import joins
 from brisa.operators.joins import lookup_join
 from brisa.operators.polls import measurement_columns, parse_latest, usable
 from brisa.sources.inputs import Inputs
+from brisa.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +65,21 @@ def test_only_a_small_lookup_is_broadcast(spark, plan):
     facts = session.range(1_000)
     assert "SortMergeJoin" not in plan(lookup_join(facts, facts.where("id < 100"), ["id"]))
     assert "SortMergeJoin" in plan(lookup_join(facts, facts.where("id < 101"), ["id"]))
+
+
+def test_a_lookup_is_sized_by_its_real_texts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    keys = session.range(10_000).selectExpr("id % 20 AS id").distinct()
+    assert joins.fits_broadcast(keys.selectExpr("id", "repeat('x', 50) AS label"))
+    assert not joins.fits_broadcast(keys.selectExpr("id", "struct(repeat('x', 500)) AS label"))
+
+
+def test_adding_missing_polls_counts_no_keys_first(cramped, data_dir, monkeypatch):
+    polls = Inputs(cramped, data_dir).latest_polls().select("poll_id", "fetched_at").distinct()
+    table = Warehouse.scratch(cramped).skipped_polls("latest")
+    table.append(polls.where("poll_id % 2 = 0"))
+    for name in ("fits_broadcast", "_hot_keys"):
+        monkeypatch.setattr(joins, name, lambda *_: pytest.fail("a pass before the join"))
+    table.insert_missing(polls)
+    assert table.read().count() == polls.count()

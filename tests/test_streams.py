@@ -12,6 +12,7 @@ from brisa.expected import expected_sql
 from brisa.operators.polls import LATEST
 from brisa.schemas import POLLS
 from brisa.sources.inputs import Inputs
+from brisa.sources.tables import Table
 from brisa.sources.warehouse import Warehouse
 from brisa.streaming.alerts import Pm25Alerts
 from brisa.streaming.feed import ReportFeed
@@ -21,13 +22,14 @@ from brisa.streaming.observations import SensorObservations
 from brisa.streaming.snapshots import DailySnapshot, HourlySnapshot
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_table, run_sql
-from tests.samples import at, frame, land, poll, readings_body, rows_of, write_tables
+from tests.samples import at, frame, items_body, land, listed, poll, readings_body, rows_of, write_tables
 from tests.stops import stop_before_publishing
 
 STATEMENTS = {
     StationLoad: "load_stations",
     MeasurementLoad: "load_measurements",
     DailySnapshot: "daily_snapshots",
+    HourlySnapshot: "hourly_snapshots",
     ReportFeed: "report_feed",
     IngestHealth: "ingest_health",
     UptimeSessions: "uptime_sessions",
@@ -120,11 +122,42 @@ def test_a_poll_that_lands_after_its_day_closed_is_set_aside(spark, warehouse):
     assert rows_of(job.late_polls.read(), "poll_id") == [(2,)]
 
 
-def test_the_hourly_snapshot_takes_late_polls_until_the_watermark_passes(spark, tmp_path, warehouse):
+def test_the_hourly_snapshot_takes_polls_however_late(spark, tmp_path, warehouse):
     inputs = Inputs(spark, write_tables(tmp_path / "in", latest_payloads=[reading(1, 0.5, 1.0), reading(2, 60.5, 2.0)]))
     land(inputs.folder, "latest_payloads", [reading(3, 100, 3.0)])
     HourlySnapshot(warehouse, inputs).drain()
     land(inputs.folder, "latest_payloads", [reading(4, 0.9, 4.0), reading(5, 60.1, 5.0), reading(6, 61, 6.0)])
     assert rows_of(HourlySnapshot(warehouse, inputs).drain(), "date", "pm25") == [
-        (at(0), 1.0), (at(60), 2.0), (at(61), 6.0), (at(100), 3.0),
+        (at(0), 4.0), (at(60), 2.0), (at(61), 6.0), (at(100), 3.0),
     ]
+
+
+@pytest.mark.parametrize("job_class", [MeasurementLoad, HourlySnapshot, SensorObservations])
+def test_a_batch_rewrites_only_the_hours_that_it_has_polls_for(spark, tmp_path, warehouse, job_class):
+    def observed(poll_id: int, hour: int, value: float) -> dict:
+        item = {"parameter": "pm25", "value": value, "lastUpdated": at(hour).isoformat()}
+        return poll(poll_id, 1, hour + poll_id / 100, items_body(item))
+
+    job = job_class(warehouse, Inputs(spark, write_tables(tmp_path / "in", station_registry=listed(1))))
+    job.process(frame(spark, [observed(1, 1, 1.0), observed(2, 10, 2.0), observed(3, 11, 3.0)], POLLS))
+    tables = [job.table, warehouse.winners(job.table)] if job_class is MeasurementLoad else [job.table]
+    before = [set(table.read().inputFiles()) for table in tables]
+    job.process(frame(spark, [observed(4, 1, 4.0)], POLLS))
+    for table, files in zip(tables, before):
+        assert len(files) == 3 and len(files & set(table.read().inputFiles())) == 2
+    assert rows_of(job.table.read(), "value" if job_class is SensorObservations else "pm25") == [(2.0,), (3.0,), (4.0,)]
+
+
+def test_a_reading_in_order_extends_an_old_alert_without_its_history(spark, warehouse, monkeypatch):
+    job, read, ledger_files = Pm25Alerts(warehouse, None), Table.read, []
+
+    def watched(table, *arguments, **named):
+        rows = read(table, *arguments, **named)
+        ledger_files.extend(rows.inputFiles() if table.path == job.ledger.path else [])
+        return rows
+
+    job.process(frame(spark, [reading(1, -200, 60), reading(2, -100, 90)], POLLS))
+    monkeypatch.setattr(Table, "read", watched)
+    job.process(frame(spark, [reading(3, 1, 40)], POLLS))
+    assert rows_of(job.table.read(), "opened_at", "closed_at", "readings", "peak_pm25") == [(at(-200), None, 3, 90.0)]
+    assert ledger_files and all("dt=2024-01-15" in path for path in ledger_files)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from brisa.plans.loads.sharded import joined_by_station, rows_of_station, shard_directory
 from brisa.plans.loads.staged import stage_and_upsert
 from brisa.schemas import MEASUREMENTS, STATIONS
 from brisa.sources.releases import ConcurrentWriteError
@@ -116,12 +119,48 @@ def test_a_range_is_read_without_the_other_days(table):
     assert all("dt=2024-01-14" in path for path in rows.inputFiles())
 
 
-def test_a_days_files_divide_the_stations_and_are_sorted_by_date(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.brisa.bucketsPerDay", "8")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = batch_of(session, *((each, hour, 1.0) for hour in (5, 1, 3) for each in range(40)))
-    Warehouse(session, str(tmp_path)).measurements.append(rows)
-    files = [pq.ParquetFile(path).read().to_pydict() for path in tmp_path.rglob("*.parquet")]
-    assert len(files) > 1 and sum(len(set(file["location_id"])) for file in files) == 40
-    assert all(file["date"] == sorted(file["date"]) for file in files)
+def test_a_large_days_files_divide_the_stations_and_split_a_hot_one(spark, tmp_path):
+    session, hot = spark.newSession(), 150
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = batch_of(session, *((each, hour, 1.0) for hour in range(23, -1, -1) for each in [*range(300), *[hot] * 150]))
+    Warehouse(session, str(tmp_path)).measurements.append(rows.repartition(16))
+    files = [pq.ParquetFile(path).read().to_pydict() for path in sorted(tmp_path.rglob("*.parquet"))]
+    assert len(files) > 4 and all(file["date"] == sorted(file["date"]) for file in files)
+    assert all(max(one["location_id"]) <= min(other["location_id"]) for one, other in pairwise(files))
+    assert sum(hot in file["location_id"] for file in files) >= 3
+
+
+def test_a_day_can_be_split_into_parts_and_joined_again(spark, table):
+    by_hour = replace(table, split_days_by=F.hour("date"))
+    by_hour.upsert(batch_of(spark, (1, 0, 5.0), (1, 1, 6.0), (1, 12, 7.0)))
+    assert sorted(table.releases.current().folders) == ["2024-01-14", "2024-01-15.0", "2024-01-15.1", "2024-01-15.12"]
+    assert table.days() == ["2024-01-14", "2024-01-15"] and table.read(["2024-01-15.1"]).count() == 1
+    table.upsert(batch_of(spark, (1, 12, 8.0)))
+    assert sorted(table.releases.current().folders) == table.days()
+    assert rows_of(table.read(["2024-01-15"]), "pm25") == [(4.0,), (5.0,), (6.0,), (8.0,)]
+
+
+def test_shards_outlast_upserts_and_sessions_and_spare_reads_and_shuffles(spark, cramped, tmp_path, capsys):
+    first = Warehouse(spark, str(tmp_path), shards=4)
+    stations = frame(spark, [station(each) for each in [*range(40), None]], STATIONS)
+    first.take_in(stations, batch_of(spark, *((each, hour, 1.0) for hour in (30, 2, 1) for each in range(40))))
+    before = dict(rows_of(shard_directory(first), "location_id", "shard"))
+
+    later = Warehouse(cramped, str(tmp_path))
+    later.stations.upsert(frame(cramped, [station(7, name="renamed")], STATIONS))
+    later.measurements.upsert(batch_of(cramped, (7, 1, 2.0), (7, 0, 3.0)))
+    assert rows_of(shard_directory(later), "location_id", "shard") == sorted(before.items())
+    assert len(before) == 40 and set(before.values()) == {0, 1, 2, 3}
+    assert joined_by_station(later).count() == 121
+    joined_by_station(later).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    for path in later.measurements.read().inputFiles():
+        dates = pq.ParquetFile(path.removeprefix("file://")).read()["date"].to_pylist()
+        assert dates == sorted(dates)
+
+    # The other shards' files are spoilt on purpose, so that opening one would fail.
+    for path in set(tmp_path.rglob("*.parquet")) - set(tmp_path.rglob(f"*_{before[7]:05d}.c*.parquet")):
+        path.write_bytes(b"spoilt")
+    described, measured = rows_of_station(later, 7)
+    assert rows_of(described, "name") == [("renamed",)] and measured.count() == 4
