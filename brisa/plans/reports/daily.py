@@ -38,6 +38,13 @@ def report(
     return labelled_readings(measurements.where(on_day), stations, country_names)
 
 
+def report_of(inputs: Inputs, day: dt.date) -> DataFrame:
+    """The report from an input folder. A table stored by day has no hours to shift into the local zone."""
+    grain = inputs.grain()
+    zone = LOCAL_ZONE if grain == "hour" else "UTC"
+    return report(inputs.measurements(grain), inputs.stations(), inputs.country_names(), day, zone)
+
+
 def report_from_polls(
     polls: DataFrame, registry: DataFrame, stations: DataFrame, country_names: DataFrame, day: dt.date
 ) -> DataFrame:
@@ -50,8 +57,7 @@ def report_from_polls(
 
 def daily_report(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
     """The report of one local day from the stored tables."""
-    inputs = Inputs(spark, data_dir)
-    return report(inputs.measurements(), inputs.stations(), inputs.country_names(), day).select(*REPORT_COLUMNS)
+    return report_of(Inputs(spark, data_dir), day).select(*REPORT_COLUMNS)
 
 
 def day_grain_report(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:

@@ -86,8 +86,19 @@ class Inputs:
         """A batch of station rows that waits to be loaded."""
         return self._read("locations_stg", schemas.STATIONS)
 
-    def measurements(self) -> DataFrame:
-        """The hourly measurement table. Its key may repeat."""
+    def grain(self) -> str:
+        """Whether a row of the measurement table stands for an ``hour`` or a ``day``."""
+        stored = Table(self.spark, f"{self.folder}/aq_measurements", schemas.MEASUREMENTS)
+        return "day" if stored.schema()["date"].dataType == schemas.DATE else "hour"
+
+    def measurements(self, grain: str = "hour") -> DataFrame:
+        """The measurement table, whose key may repeat.
+
+        Days come as their UTC midnights, and only to a caller whose ``grain`` says that days will do.
+        Taken for hours, they would shift into the wrong local day.
+        """
+        if grain == "hour" and self.grain() == "day":
+            raise ValueError(f"this job needs hours, but the measurements in {self.folder} are stored by day")
         return self._read_main("aq_measurements", schemas.MEASUREMENTS)
 
     def staged_measurements(self) -> DataFrame:
