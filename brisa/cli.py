@@ -13,20 +13,21 @@ from brisa.catalog import entry_points
 from brisa.functions.times import LOCAL_ZONE, today
 from brisa.operators.polls import ENDPOINTS
 from brisa.plans.ingest.archive import archive, replay
-from brisa.plans.ingest.fetch import EXAMPLE_BASE_URL, current_run, fetch
+from brisa.plans.ingest.fetch import EXAMPLE_BASE_URL, fetch
 from brisa.plans.loads.export import export_tables
 from brisa.plans.loads.polled import backfill, load_measurement_polls, load_station_polls
 from brisa.plans.loads.refresh import preview, refresh
 from brisa.plans.loads.repair import repair_measurements, repair_stations
 from brisa.plans.loads.widen import load_and_widen
+from brisa.plans.reports.database_run import DatabaseRun
 from brisa.plans.reports.publish import REPORTS
-from brisa.plans.reports.scheduled import report_stored_day, run_day
+from brisa.plans.reports.scheduled import Retries, report_stored_day, run_day
 from brisa.runtime import build_session, settings_under
 from brisa.schemas import PARAMETERS
 from brisa.sources.database import Database
 from brisa.sources.inputs import Inputs, Landing
 from brisa.sources.releases import Releases
-from brisa.sources.service import LiveService, RecordedService
+from brisa.sources.service import LiveService, RecordedService, Service
 from brisa.sources.warehouse import MEASUREMENT_SCHEMAS, Warehouse
 from brisa.streaming.alerts import Pm25Alerts
 from brisa.streaming.feed import ReportFeed
@@ -63,25 +64,42 @@ class Commands:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse, self.args.grain)
+        return Warehouse(self.spark, self.args.warehouse, self.args.grain, self.args.shards)
+
+    @property
+    def service(self) -> Service:
+        if self.args.recorded:
+            return RecordedService(self.inputs.recorded_answers())
+        return LiveService(self.args.connections, headers=settings_under(self.spark, "header"))
+
+    @property
+    def database(self) -> Database:
+        if "url" not in settings_under(self.spark, "jdbc"):
+            raise SystemExit("set spark.brisa.jdbc.url to the database to write to")
+        return Database.from_settings(self.spark)
 
     def landing(self) -> Landing:
         """The polls to work on: fetched now, replayed from the archive, or those of the input folder."""
         args, registry = self.args, self.inputs.registry()
         if args.replay_day:
             return Landing(registry, *(replay(self.warehouse, name, args.replay_day) for name in ENDPOINTS))
-        if args.recorded:
-            service = RecordedService(self.inputs.recorded_answers())
-        elif args.base_url:
-            service = LiveService(args.connections, headers=settings_under(self.spark, "header"))
-        else:
+        if not (args.recorded or args.base_url):
             return self.inputs.landing()
-        return fetch(self.warehouse, registry, service, args.base_url or EXAMPLE_BASE_URL, args.run_at or current_run())
+        return fetch(self.warehouse, registry, self.service, args.base_url or EXAMPLE_BASE_URL, args.run_at)
 
     def daily_run(self) -> None:
         """ensure the tables, load stations and measurements, and publish the day's report"""
         day = self.args.day or today(self.args.zone)
-        run_day(self.warehouse, self.landing(), self.inputs.country_names(), day, self.args.zone)
+        run_day(self.warehouse, self.landing, self.inputs.country_names(), day, self.args.zone)
+        print(self.warehouse.documents(REPORTS).folder(day))
+
+    def database_run(self) -> None:
+        """poll the service, load the database named by spark.brisa.jdbc.url, and publish the day's report from it"""
+        args, day = self.args, self.args.day or today(self.args.zone)
+        retries = Retries(delay_seconds=0) if args.recorded else Retries()
+        registry = self.inputs.registry()
+        job = DatabaseRun(day, registry, self.service, self.database, self.warehouse, args.base_url, retries)
+        job.run(self.inputs.country_names())
         print(self.warehouse.documents(REPORTS).folder(day))
 
     def report(self) -> None:
@@ -123,7 +141,7 @@ class Commands:
 
     def take_in(self) -> None:
         """start the warehouse's two main tables as copies of those in the input folder"""
-        self.warehouse.take_in(self.inputs.stations(), self.inputs.measurements())
+        self.warehouse.take_in(self.inputs.stations(), self.inputs.measurements(self.args.grain))
 
     def repair(self) -> None:
         """bring both main tables back to one row per key"""
@@ -132,9 +150,7 @@ class Commands:
 
     def export(self) -> None:
         """upsert both main tables into the database named by spark.brisa.jdbc.url"""
-        if "url" not in settings_under(self.spark, "jdbc"):
-            raise SystemExit("set spark.brisa.jdbc.url to the database to export to")
-        export_tables(self.warehouse, Database.from_settings(self.spark), self.args.since)
+        export_tables(self.warehouse, self.database, self.args.since)
 
     def folders(self) -> None:
         """list a table's current folders for other readers, or its superseded ones for clean-up"""
@@ -156,16 +172,18 @@ class Commands:
 
 
 def _parser() -> argparse.ArgumentParser:
-    reads, stores, polls, reports = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    reads, stores, asks, reports = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     reads.add_argument("--input", required=True, help="folder of the input tables")
     stores.add_argument("--warehouse", required=True, help="folder of the stored tables and documents")
     stores.add_argument("--grain", choices=MEASUREMENT_SCHEMAS, default="hour", help="of the measurement table")
+    stores.add_argument("--shards", type=int, help="keep new main tables in so many shards by station, for good")
+    asks.add_argument("--recorded", action="store_true", help="answer requests from the input folder's recording")
+    asks.add_argument("--connections", type=int, default=LiveService.connections, help="requests at a time")
+    polls = argparse.ArgumentParser(add_help=False, parents=[asks])
     source = polls.add_mutually_exclusive_group()
     source.add_argument("--base-url", help="poll this service first, in place of the input folder's polls")
     source.add_argument("--replay-day", type=dt.date.fromisoformat, help="take this UTC day's archived polls")
-    polls.add_argument("--recorded", action="store_true", help="answer requests from the input folder's recording")
-    polls.add_argument("--connections", type=int, default=LiveService.connections, help="requests at a time")
-    polls.add_argument("--run-at", type=dt.datetime.fromisoformat, help="the fetch to resume; default: this UTC hour")
+    polls.add_argument("--run-at", type=dt.datetime.fromisoformat, help="the fetch to resume; default: a stopped one")
     reports.add_argument("--day", type=dt.date.fromisoformat, help="default: today in the zone")
     reports.add_argument("--zone", default=LOCAL_ZONE, help="default: %(default)s")
 
@@ -178,6 +196,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(Commands.daily_run, reads, stores, polls, reports)
+    to_database = add(Commands.database_run, reads, stores, asks, reports)
+    to_database.add_argument("--base-url", required=True, help="the service to poll")
     add(Commands.report, reads, stores, reports)
     add(Commands.load_stations, reads, stores, polls)
     load = add(Commands.load_measurements, reads, stores, polls)

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from brisa.cli import main
-from tests.samples import listed, measurement, poll, readings_body, rows_of, station, station_body, write_tables
+from brisa.plans.reports import scheduled
+from tests.samples import land, listed, measurement, poll, readings_body, rows_of, station, station_body, write_tables
+from tests.stops import stop_before_publishing
 
 
 @pytest.fixture
@@ -81,6 +84,22 @@ def test_jobs_follow_the_loads_when_the_input_folder_is_the_warehouse(brisa, fol
     assert "12.5" in brisa(f"run current_conditions --input {folder}")
 
 
+def test_a_warehouse_of_days_reports_the_day_asked_for_and_refuses_hourly_jobs(brisa, folder):
+    land(folder, "latest_payloads", [poll(2, 1, 30, readings_body(pm25=99.5))])
+    brisa(f"load-measurements --input {folder} --warehouse {folder} --grain day")
+    shown = brisa(f"run daily_report --input {folder}")
+    assert "12.5" in shown and "99.5" not in shown
+    with pytest.raises(ValueError, match="needs hours"):
+        brisa(f"run map_grid_daily --input {folder}")
+
+
+def test_a_daily_run_retries_a_wave_that_failed(brisa, monkeypatch):
+    monkeypatch.setattr(scheduled, "time", SimpleNamespace(sleep=lambda seconds: None))
+    with stop_before_publishing("landed_polls", times=1) as stops:
+        printed = brisa("daily-run {both} --recorded --grain day --zone UTC")
+    assert stops and "77.0" in document(printed)
+
+
 def test_an_export_needs_a_database(brisa, warehouse):
     with pytest.raises(SystemExit, match="spark.brisa.jdbc.url"):
         brisa(f"export --warehouse {warehouse.root}")

@@ -74,7 +74,7 @@ class StopsAfter:
         return self.inner.transport()
 
 
-def test_a_restarted_fetch_asks_only_for_what_has_not_landed(spark, warehouse):
+def test_a_restarted_fetch_asks_only_for_what_has_not_landed(spark, warehouse, monkeypatch):
     def saying(body: str) -> RecordedService:
         rows = [
             {"location_id": each, "endpoint": endpoint, "attempt": 1, "status_code": 200, "body": body}
@@ -87,13 +87,14 @@ def test_a_restarted_fetch_asks_only_for_what_has_not_landed(spark, warehouse):
     with pytest.raises(Stopped):
         fetch(warehouse, registry, StopsAfter(1, saying("first")), EXAMPLE_BASE_URL, at(0), requests_per_wave=12)
     before = rows_of(landed_polls(warehouse, at(0)))
-    landing = fetch(warehouse, registry, saying("second"), EXAMPLE_BASE_URL + "/", at(0))
+    monkeypatch.setattr("brisa.plans.ingest.fetch.current_run", lambda: at(1))
+    landing = fetch(warehouse, registry, saying("second"), EXAMPLE_BASE_URL + "/")
     landed = landed_polls(warehouse, at(0))
     assert 0 < len(before) < 24 and rows_of(landed.where("body = 'first'")) == before
     assert landed.count() == landed.select("url").distinct().count() == 24 and (URL,) in rows_of(landed, "url")
     assert landing.latest_polls.schema == POLLS and landing.latest_polls.count() == 12
 
-    fetch(warehouse, registry, saying("next run"), EXAMPLE_BASE_URL, at(1))
+    fetch(warehouse, registry, saying("next run"), EXAMPLE_BASE_URL)
     assert landed.union(landed_polls(warehouse, at(1))).select("poll_id").distinct().count() == 48
 
 
