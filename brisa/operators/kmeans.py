@@ -1,53 +1,81 @@
 """k-means whose groups depend on the rows alone, not on how they happen to be partitioned.
 
-MLlib's seeding draws per partition and may leave a group empty. Here the start comes from a small
-sample chosen by a hash of the ids, and Lloyd's passes over all rows are aggregations.
+MLlib's seeding draws per partition and may leave a group empty. Here several starts are seeded over
+all rows by k-means++, with hashes of the ids in place of random numbers. They share their first
+passes, and the one with the least error over all rows is carried on. Every pass is one aggregation.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_SAMPLE = 256
-SEED_TRIES = 16
+STARTS = 16
+SHARED_PASSES = 3
 MAX_PASSES = 200
 # The passes end once no more than this share of the rows is nearer to another group's mean.
 UNSETTLED_SHARE = 0.005
 # Vectors whose squared distance is below this differ only by rounding.
 _SAME = 1e-20
 
-
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((vectors[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+Centres = list[list[float]]
 
 
-def _seed_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ on the sample, refined there. Fewer than ``k`` if the sample has fewer distinct rows."""
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < k and (gaps := _squared_distances(sample, centres).min(axis=1)).max() > _SAME:
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=gaps / gaps.sum())]])
-    for _ in range(10):
-        groups = _squared_distances(sample, centres).argmin(axis=1)
-        centres = np.array([sample[groups == group].mean(axis=0) for group in np.unique(groups)])
-    return centres
+def _literal(values: Sequence, depth: int) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<" * depth + "double" + ">" * depth)
 
 
-def _distances_to(centres: np.ndarray, vector: str) -> Column:
+def _distances_to(centres: Column, vector: str) -> Column:
     """An array with a row's squared distance to each centre."""
-    literal = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
-
     def squared_distance(centre: Column) -> Column:
         squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(F.expr(f"array({literal})"), squared_distance)
+    return F.transform(centres, squared_distance)
+
+
+def _nearest(centres: Column, vector: str) -> Column:
+    """The squared ``gap`` to the nearest centre, and its ``place``."""
+    gaps = _distances_to(centres, vector)
+    return F.array_min(F.transform(gaps, lambda gap, place: F.struct(gap.alias("gap"), place.alias("place"))))
+
+
+def _mean(vector: str, length: int) -> Column:
+    return F.expr(f"array({', '.join(f'avg({vector}[{place}])' for place in range(length))})")
+
+
+def _against_each(rows: DataFrame, vector: str, starts: Sequence[Centres]) -> DataFrame:
+    """Each row once per ``start``, with its ``nearest`` centre there."""
+    nearest = F.transform(_literal(starts, 3), lambda centres: _nearest(centres, vector))
+    return rows.select("*", F.posexplode(nearest).alias("start", "nearest"))
+
+
+def _seeded(rows: DataFrame, key: str, vector: str, k: int) -> list[Centres]:
+    """Draw each next centre with odds of its squared gap: the row whose exponential clock rings first."""
+    starts: list[Centres] = [[] for _ in range(STARTS)]
+    gap = F.coalesce("nearest.gap", F.lit(1.0))
+    for number in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, "start", F.lit(number)), 12) + 0.5) / 2.0**52
+        apart = _against_each(rows, vector, starts).where(gap > _SAME)
+        for start, centre in apart.groupBy("start").agg(F.min_by(vector, -F.log(uniform) / gap)).collect():
+            starts[start].append(centre)
+    return starts
 
 
-def _nearest(centres: np.ndarray, vector: str) -> Column:
-    numbered = F.transform(_distances_to(centres, vector), lambda gap, place: F.struct(gap, place.alias("place")))
-    return F.array_min(numbered)["place"]
+def _best_start(rows: DataFrame, vector: str, starts: list[Centres]) -> Centres:
+    mean = _mean(vector, len(starts[0][0]))
+    for _ in range(SHARED_PASSES):
+        groups = _against_each(rows, vector, starts).groupBy("start", "nearest.place").agg(mean, F.sum("nearest.gap"))
+        starts, errors = [[] for _ in range(STARTS)], np.zeros(STARTS)
+        for start, _, centre, error in sorted(groups.collect()):
+            starts[start].append(centre)
+            errors[start] += error
+    # Single precision keeps the order of the additions from deciding between equal starts.
+    return starts[errors.astype(np.float32).round(9).argmin()]
 
 
 def with_clusters(rows: DataFrame, key: str, vector: str, k: int) -> DataFrame:
@@ -56,26 +84,21 @@ def with_clusters(rows: DataFrame, key: str, vector: str, k: int) -> DataFrame:
     All ``k`` groups have rows, unless there are fewer distinct vectors. ``rows`` is read once per pass,
     so it should be checkpointed.
     """
-    drawn = rows.orderBy(F.xxhash64(key), key).select(vector).take(SEED_SAMPLE)
-    if not drawn:
+    if rows.isEmpty():
         return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    sample, random = np.array([row[0] for row in drawn]), np.random.default_rng(0)
-    starts = [_seed_centres(sample, k, random) for _ in range(SEED_TRIES)]
-    centres = min(starts, key=lambda start: np.float32(_squared_distances(sample, start).min(axis=1).sum()))
-    mean = F.array(*(F.avg(F.col(vector)[place]) for place in range(sample.shape[1]))).alias("mean")
+    centres = _best_start(rows, vector, _seeded(rows, key, vector, k))
 
     for _ in range(MAX_PASSES):
-        grouped = rows.withColumn("cluster_no", _nearest(centres, vector))
-        groups = sorted(grouped.groupBy("cluster_no").agg(mean).collect())
-        means = np.array([group["mean"] for group in groups])
-        gap = F.array_min(_distances_to(means, vector))
-        unsettled, farthest = grouped.agg(
-            F.avg((_nearest(means, vector) != F.col("cluster_no")).cast("int")), F.max(F.struct(gap, vector))
+        grouped = rows.withColumn("cluster_no", _nearest(_literal(centres, 2), vector)["place"])
+        groups = grouped.groupBy("cluster_no").agg(_mean(vector, len(centres[0])))
+        means = [mean for _, mean in sorted(groups.collect())]
+        unsettled, farthest = grouped.withColumn("nearest", _nearest(_literal(means, 2), vector)).agg(
+            F.avg((F.col("nearest.place") != F.col("cluster_no")).cast("int")), F.max(F.struct("nearest.gap", vector))
         ).first()
         if len(means) < k and farthest[0] > _SAME:
-            means = np.vstack([means, farthest[1]])
+            means.append(farthest[1])
         elif len(means) == len(centres) and unsettled <= UNSETTLED_SHARE:
-            distance = F.sqrt(F.get(_distances_to(means, vector), "cluster_no"))
-            return grouped.withColumn("distance", distance)
+            own_gap = F.get(_distances_to(_literal(means, 2), vector), "cluster_no")
+            return grouped.withColumn("distance", F.sqrt(own_gap))
         centres = means
     raise RuntimeError(f"the groups did not settle in {MAX_PASSES} passes")

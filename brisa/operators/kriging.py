@@ -1,8 +1,8 @@
 """Ordinary kriging: estimates between measured places, weighted by how fast values part with distance.
 
-The stations of each small cube are first pooled into one *support*. Geometry then bounds how many
-supports lie around a map tile, however many stations crowd there, so that each tile and day is one
-small linear system.
+The stations of each small cube are first pooled into one *support*, and the further supports lie
+from a map tile, the more of them are pooled again. Geometry then bounds their number, however many
+stations crowd there and however far the field reaches, so each tile and day is one small linear system.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from brisa.schemas import doubles
 
 SUPPORT_KM = 3.0
 TILES_PER_DEGREE = 2
-# A tile's estimates use every support that lies in it or within this distance of it.
-REACH_KM = 20.0
+# The variogram is fitted to the pairs of supports that lie in one tile or within this distance of it.
+PAIRS_KM = 25.0
 # The width of the distance bins that the variogram is fitted to.
 LAG_KM = 1.5
 _LEAST_VARIANCE = 1e-6
@@ -41,6 +41,11 @@ class Variogram:
         """The covariance of the noise-free field between places so far apart."""
         return self.sill * np.exp(-km / self.range_km)
 
+    @property
+    def reach_km(self) -> float:
+        """Where the covariance has fallen to 5 percent, or as far as the fit looked everywhere if that is more."""
+        return max(3 * self.range_km, PAIRS_KM)
+
 
 def pooled_supports(values: DataFrame) -> DataFrame:
     """Pool rows with ``day``, ``value``, ``x``, ``y`` and ``z`` into their means per small cube and day."""
@@ -69,7 +74,7 @@ def _in_tiles(supports: DataFrame, reach_km: float) -> DataFrame:
 def fit_variogram(supports: DataFrame) -> Variogram:
     """Fit an exponential variogram to the differences between nearby supports of one day."""
     place = F.struct("cube", "value", *AXES)
-    ones = _in_tiles(supports, REACH_KM).select(*_TILE_DAY, place.alias("one"))
+    ones = _in_tiles(supports, PAIRS_KM).select(*_TILE_DAY, place.alias("one"))
     others = _in_tiles(supports, 0.0).select(*_TILE_DAY, place.alias("other"))
     pairs = ones.join(others, _TILE_DAY).where(F.col("one.cube") < F.col("other.cube")).select(
         length_km(*(F.col(f"one.{axis}") - F.col(f"other.{axis}") for axis in AXES)).alias("km"),
@@ -79,13 +84,16 @@ def fit_variogram(supports: DataFrame) -> Variogram:
     if bins := sorted(lags.collect()):
         return _fit_bins(*np.array(bins, dtype=float).T[1:])
     variance = max(supports.agg(F.var_pop("value")).first()[0] or 0.0, _LEAST_VARIANCE)
-    return Variogram(variance / 2, variance / 2, REACH_KM)
+    return Variogram(variance / 2, variance / 2, PAIRS_KM)
 
 
 def _fit_bins(km: np.ndarray, semivariance: np.ndarray, pairs: np.ndarray) -> Variogram:
-    """Weighted least squares for nugget and sill at each of a ladder of ranges; the best fit wins."""
+    """Weighted least squares for nugget and sill at each of a ladder of ranges; the best fit wins.
+
+    The bins cannot tell ranges apart that exceed half of their longest distance.
+    """
     weights, fits = np.sqrt(pairs), []
-    for range_km in np.geomspace(LAG_KM, 10 * REACH_KM, 25):
+    for range_km in np.geomspace(LAG_KM, max(km.max(), PAIRS_KM) / 2, 25):
         design = np.column_stack([np.ones_like(km), 1 - np.exp(-km / range_km)]) * weights[:, None]
         parts = np.maximum(np.linalg.lstsq(design, semivariance * weights)[0], _LEAST_VARIANCE)
         fits.append((np.linalg.norm(design @ parts - semivariance * weights), *parts, range_km))
@@ -111,8 +119,21 @@ def _solve(supports: np.ndarray, to_targets: np.ndarray, variogram: Variogram) -
     return supports["value"] @ weights[:count], np.maximum(variance, 0.0)
 
 
-def krige_grid(supports: DataFrame, variogram: Variogram, nodes_per_degree: int, cover_km: float) -> DataFrame:
-    """Per day, the ``estimate`` and its ``variance`` at each grid node within ``cover_km`` of a support.
+def _pooled_by_distance(around: DataFrame) -> DataFrame:
+    """For each tile, pool the supports outside it in cubes of a side up to half their distance from it."""
+    east, north = (F.radians((F.col(name) + 0.5) / TILES_PER_DEGREE) for name in ("column", "row"))
+    centre = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
+    to_corner_km = EARTH_RADIUS_KM * math.radians(math.sqrt(0.5) / TILES_PER_DEGREE)
+    outside_km = length_km(*(F.col(axis) - EARTH_RADIUS_KM * part for axis, part in zip(AXES, centre))) - to_corner_km
+    doublings = F.floor(F.log2(F.greatest(outside_km / 2 / SUPPORT_KM, F.lit(1.0))))
+    coarse = (F.floor(F.col(f"cube.{axis}") / F.pow(2, "doublings")) for axis in AXES)
+    return around.withColumn("doublings", doublings).groupBy(*_TILE_DAY, "doublings", *coarse).agg(
+        F.sum("stations").alias("stations"), *(F.avg(name).alias(name) for name in ("value", *AXES))
+    )
+
+
+def krige_grid(supports: DataFrame, variogram: Variogram, nodes_per_degree: int, reach_km: float) -> DataFrame:
+    """Per day, the ``estimate`` and its ``variance`` at every node of the tiles within ``reach_km`` of a support.
 
     The variance is that of the error against a new station at the node, noise included. ``stations``
     counts those that the estimate draws on, and ``nearest_km`` tells how close their supports come.
@@ -126,11 +147,9 @@ def krige_grid(supports: DataFrame, variogram: Variogram, nodes_per_degree: int,
         longitude = (known["column"][0] * per_tile + steps_east) / nodes_per_degree
         latitude = (known["row"][0] * per_tile + steps_north) / nodes_per_degree
         km = km_between(known, _on_sphere(longitude, latitude))
-        nearest = km.min(axis=0)
-        covered = nearest <= cover_km
-        return longitude[covered], latitude[covered], *_solve(known, km[:, covered], variogram), nearest[covered]
+        return longitude, latitude, *_solve(known, km, variogram), km.min(axis=0)
 
-    tiles = _in_tiles(supports, REACH_KM).groupBy(*_TILE_DAY).agg(
+    tiles = _pooled_by_distance(_in_tiles(supports, reach_km)).groupBy(*_TILE_DAY).agg(
         F.sum("stations").alias("stations"),
         F.sort_array(F.collect_list(F.struct(*AXES, "value", "column", "row"))).alias("known"),
     )

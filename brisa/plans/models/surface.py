@@ -13,23 +13,27 @@ from brisa.runtime import checkpointed
 from brisa.sources.inputs import Inputs
 
 NODES_PER_DEGREE = 20
-# The map stays blank further than this from any place that was measured that day.
-COVER_KM = 10.0
 # Standard deviations on either side of an estimate that hold nine in ten outcomes.
 _NINETY_PERCENT = 1.645
 
 
-def daily_surface(measurements: DataFrame, stations: DataFrame, per_degree: int = NODES_PER_DEGREE) -> DataFrame:
+def daily_surface(
+    measurements: DataFrame, stations: DataFrame, per_degree: int = NODES_PER_DEGREE, reach_km: float | None = None
+) -> DataFrame:
     """Kriged ``pm25`` per local day and map node, with a 90 percent range for a new station there.
 
     The field is modelled on the log scale, so the estimate is a median and the range is never negative.
     ``stations`` counts those that the estimate draws on, and ``nearest_km`` tells how close they come.
+
+    The map extends, and each estimate draws on stations, at least ``reach_km`` far. By default that is
+    as far as the fitted variogram says that a station tells anything, and the range widens on the way.
     """
     values = daily_pm25(measurements).join(placed_stations(stations).withColumns(cartesian()), "location_id")
     supports = checkpointed(pooled_supports(values.withColumn("value", F.log1p("pm25"))))
     margin = F.sqrt("variance") * _NINETY_PERCENT
     levels = {"pm25": F.lit(0.0), "pm25_low": -margin, "pm25_high": margin}
-    return krige_grid(supports, fit_variogram(supports), per_degree, COVER_KM).select(
+    variogram = fit_variogram(supports)
+    return krige_grid(supports, variogram, per_degree, reach_km or variogram.reach_km).select(
         "day",
         "longitude",
         "latitude",
@@ -40,6 +44,6 @@ def daily_surface(measurements: DataFrame, stations: DataFrame, per_degree: int
 
 
 def pollution_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily pm25 on a twentieth-of-a-degree grid around the stations, with its likely range."""
+    """Daily pm25 on a twentieth-of-a-degree grid between and around the stations, with its likely range."""
     inputs = Inputs(spark, data_dir)
     return daily_surface(inputs.measurements(), inputs.stations())
