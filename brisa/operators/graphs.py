@@ -1,28 +1,65 @@
-"""Spread labels between nearby points, over any number of steps.
+"""Follow chains of short steps between points, over any number of steps.
 
 One Spark job per step would take thousands of jobs along a road lined with stations. Instead, a task
-follows the steps inside a pair of chunks to their end, and only labels that have to travel on into
-a third chunk need a further pass. Chunks whose labels have settled drop out.
+follows the steps inside a pair of chunks to their end. For sites, that is done once, and the few
+links that remain are joined in logarithmic passes. Counting steps needs a further pass whenever a
+count has to travel on into a third chunk, but such a pass reads and writes only the frontier.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brisa.functions.geo import AXES, chord_km
 from brisa.operators.blocks import km_between, map_blocks
+from brisa.operators.components import connected_components, stars
 from brisa.operators.proximity import chunks_in_reach, in_chunks, with_chunk_rows
-from brisa.runtime import checkpointed, written
+from brisa.runtime import checkpointed, new_scratch_folder, written
 from brisa.schemas import BIGINT, struct
 
 # The cost of a point that no seed has reached yet.
 _UNREACHED = 2**40
 _OFFERS = struct(point=BIGINT, cost=BIGINT, label=BIGINT)
+# A frontier of up to this many chunks is named to the scan, which then skips the files of the others.
+_CHUNKS_TO_NAME = 1_000
 
 
-def _improvements(points: np.ndarray, reach: float, step_cost: int) -> tuple[np.ndarray, ...]:
+def _wholly_near(km: float) -> Column:
+    """Whether all points of two different chunks are in reach of each other, so that none need be measured."""
+    return (F.col("one") != F.col("other")) & (F.col("at_most") <= chord_km(km))
+
+
+def _joint_blocks(state: DataFrame, pairs: DataFrame, *columns: str) -> DataFrame:
+    """Each pair of chunks once, with the ``points`` of both."""
+    together = F.when(F.col("one") == F.col("other"), F.col("ones")).otherwise(F.concat("ones", "others"))
+    blocks = with_chunk_rows(pairs.where(F.col("one") <= F.col("other")), state, state, *columns)
+    return blocks.select("one", "other", together.alias("points"))
+
+
+def chained_groups(points: DataFrame, km: float) -> DataFrame:
+    """Each ``point``, and as its ``label`` the smallest one that steps of at most ``km`` connect it with."""
+    reach = chord_km(km)
+
+    def block_links(block: np.ndarray) -> tuple[np.ndarray, ...]:
+        leaves, roots = stars(*np.triu(km_between(block, block) <= reach, 1).nonzero())
+        return block["point"][leaves], block["point"][roots]
+
+    chunked = in_chunks(points)
+    pairs = checkpointed(chunks_in_reach(chunked, chunked, km))
+    blocks = _joint_blocks(chunked, pairs.where(~_wholly_near(km)))
+    measured = map_blocks(blocks, ["points"], block_links, struct(point=BIGINT, root=BIGINT)).select("point", "root")
+
+    firsts = chunked.groupBy("chunk").agg(F.min("point"))
+    near = pairs.where(_wholly_near(km)).join(firsts.toDF("other", "root"), "other")
+    between = near.join(firsts.toDF("one", "point"), "one").select("point", "root")
+    within = chunked.join(near.groupBy("one").agg(F.min("root")).toDF("chunk", "root"), "chunk").select("point", "root")
+    labels = connected_components(measured.union(between).union(within).toDF("one", "other")).toDF("point", "label")
+    return chunked.join(labels, "point", "left").select("point", F.coalesce("label", "point").alias("label"))
+
+
+def _improvements(points: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
     """Dijkstra's search in one block, settling all points of an equal cost and label at once."""
     near = km_between(points, points) <= reach
     labels, ranks = np.unique(points["label"], return_inverse=True)
@@ -31,63 +68,60 @@ def _improvements(points: np.ndarray, reach: float, step_cost: int) -> tuple[np.
     while waiting.any() and (least := best[waiting].min()) < _UNREACHED * len(labels):
         settled = waiting & (best == least)
         waiting &= ~settled
-        np.minimum(best, least + step_cost * len(labels), out=best, where=near[settled].any(axis=0))
+        np.minimum(best, least + len(labels), out=best, where=near[settled].any(axis=0))
     better = best < given
     costs, ranks = np.divmod(best[better], len(labels))
     return points["point"][better], costs, labels[ranks]
 
 
-def _measured_offers(state: DataFrame, pairs: DataFrame, reach: float, step_cost: int) -> DataFrame:
-    """The better labels that points get from steps inside each pair of chunks."""
-    together = F.when(F.col("one") == F.col("other"), F.col("ones")).otherwise(F.concat("ones", "others"))
-    blocks = with_chunk_rows(pairs.where(F.col("one") <= F.col("other")), state, state, "cost", "label")
-    blocks = blocks.select("one", "other", together.alias("points"))
-    return map_blocks(blocks, ["points"], lambda points: _improvements(points, reach, step_cost), _OFFERS)
-
-
-def _wholesale_offers(state: DataFrame, pairs: DataFrame, step_cost: int) -> DataFrame:
-    """For chunks that lie wholly in reach of each other, only each chunk's best label matters."""
+def _offers(state: DataFrame, pairs: DataFrame, km: float, any_wholly_near: bool) -> DataFrame:
+    """The costs and labels that points get from steps inside each pair of chunks."""
+    blocks, reach = _joint_blocks(state, pairs.where(~_wholly_near(km)), "cost", "label"), chord_km(km)
+    measured = map_blocks(blocks, ["points"], lambda block: _improvements(block, reach), _OFFERS).select(_OFFERS.names)
+    if not any_wholly_near:
+        return measured
     best = state.groupBy(F.col("chunk").alias("one")).agg(F.min(F.struct("cost", "label")).alias("best"))
-    heard = pairs.join(best, "one").groupBy(F.col("other").alias("chunk")).agg(F.min("best").alias("best"))
-    return state.join(heard, "chunk").select("point", (F.col("best.cost") + step_cost).alias("cost"), "best.label")
+    heard = pairs.where(_wholly_near(km)).join(best, "one").groupBy("other").agg(F.min("best")).toDF("chunk", "best")
+    return measured.union(state.join(heard, "chunk").select("point", F.col("best.cost") + 1, "best.label"))
 
 
-def _accepted(state: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each point with the best of its label and its offers, and whether that ``changed`` it."""
+def _improved(state: DataFrame, offers: DataFrame) -> DataFrame:
+    """The points that were offered something better than they hold, with their best offer."""
     held = F.struct("cost", "label")
-    offered = state.join(offers.groupBy("point").agg(F.min(held).alias("offer")), "point", "left")
-    chosen = offered.withColumns({"best": F.least(held, "offer"), "changed": F.col("offer") < held})
-    return chosen.select("chunk", "point", *AXES, "best.*", "changed")
+    offered = state.join(offers.groupBy("point").agg(F.min(held).alias("offer")), "point")
+    return offered.where(F.col("offer") < held).select("chunk", "point", *AXES, "offer.*")
 
 
-def _with_a_changed_chunk(pairs: DataFrame, state: DataFrame) -> DataFrame:
-    changed = state.where("changed").select("chunk").distinct()
-    ends = pairs.withColumn("chunk", F.explode(F.array("one", "other")))
-    return ends.join(changed, "chunk").drop("chunk").distinct()
+def _current(history: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The best that the points in the pairs' chunks have held."""
+    chunks = pairs.select(F.col("one").alias("chunk")).distinct()
+    if len(runs := chunks.select("chunk.run").take(_CHUNKS_TO_NAME + 1)) <= _CHUNKS_TO_NAME:
+        history = history.where(F.col("chunk.run").isin([run for (run,) in runs]))
+    best = F.min(F.struct("cost", "label")).alias("best")
+    points = history.join(chunks, "chunk", "left_semi").groupBy("chunk", "point", *AXES).agg(best)
+    return points.select("chunk", "point", *AXES, "best.*")
 
 
-def spread_labels(points: DataFrame, km: float, step_cost: int) -> DataFrame:
+def steps_from_seeds(points: DataFrame, km: float) -> DataFrame:
     """Each ``point`` that steps of at most ``km`` connect with a point marked ``is_seed``.
 
-    It gets the least ``cost`` of such a path, and as ``label`` the smallest seed at that cost. With a
-    ``step_cost`` of 1 the cost counts steps. With 0, and every point a seed, the labels name the
-    connected components.
+    It gets the fewest such steps as its ``cost``, and as ``label`` the smallest seed that near.
     """
     cost = F.when(F.col("is_seed"), 0).otherwise(_UNREACHED).alias("cost")
     state = in_chunks(points).select("chunk", "point", *AXES, cost, F.col("point").alias("label"))
-    pairs = active = checkpointed(chunks_in_reach(state, state, km))
-    crossing = F.col("one") != F.col("other")
-    wholly_near = crossing & (F.col("at_most") <= chord_km(km))
-    any_crossing, any_wholly_near = pairs.agg(F.bool_or(crossing), F.bool_or(wholly_near)).first()
+    pairs = active = written(chunks_in_reach(state, state, km))
+    crossing = pairs.where(F.col("one") != F.col("other")).withColumn("chunk", F.explode(F.array("one", "other")))
+    any_wholly_near = not pairs.where(_wholly_near(km)).isEmpty()
 
+    folder, reader = new_scratch_folder(points.sparkSession), points.sparkSession.read.schema(state.schema)
+    state.write.parquet(folder)
     while True:
-        offers = _measured_offers(state, active.where(~wholly_near), chord_km(km), step_cost).select(_OFFERS.names)
-        if any_wholly_near:
-            offers = offers.unionByName(_wholesale_offers(state, active.where(wholly_near), step_cost))
-        state = written(_accepted(state, offers))
-        if not any_crossing:
-            break
-        active = checkpointed(_with_a_changed_chunk(pairs.where(crossing), state))
+        frontier = written(_improved(state, _offers(state, active, km, any_wholly_near)))
+        frontier.write.parquet(folder, mode="append")
+        active = checkpointed(crossing.join(frontier, "chunk", "left_semi").drop("chunk").distinct())
         if active.isEmpty():
             break
-    return state.where(F.col("cost") < _UNREACHED).select("point", F.col("cost").cast("int"), "label")
+        state = checkpointed(_current(reader.parquet(folder), active))
+    reached = reader.parquet(folder).where(F.col("cost") < _UNREACHED)
+    best = reached.groupBy("point").agg(F.min(F.struct("cost", "label")).alias("best"))
+    return best.select("point", F.col("best.cost").cast("int").alias("cost"), "best.label")

@@ -4,6 +4,10 @@ The values in reach of an area are sorted and cut into *bands*, and the area's p
 A task meets one shard with one band at a time, both of bounded size. Most areas have a single band
 and are answered at once. A crowded one first counts its neighbours per band, which tells the band
 that holds each median, and then looks only there.
+
+A shard's positions lie close together, and a task halves them again and again. Values that are in
+reach of a whole half, and cannot be its median, are only counted from then on. So just a thin ring
+around each small group is measured, and doubling a crowd costs about three times the distances.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from brisa.functions.geo import AXES, chord_km, cube
 from brisa.operators.blocks import block_rows, km_between, map_blocks
 from brisa.operators.joins import lookup_join, with_keys_in
+from brisa.operators.proximity import MARGIN_KM, place_on_curve
 from brisa.operators.sequences import numbered
 from brisa.runtime import checkpointed
 from brisa.schemas import BIGINT, doubles, struct
@@ -23,6 +28,9 @@ _AREA_DAY = ["area", "day"]
 _PLACE_DAY = [*AXES, "day"]
 # Of n sorted values, those at n // 2 and the two places after it give the median with any one left out.
 _MIDDLE = ("low", "centre", "high")
+# Positions are halved until they are this few, or have this few distances left to measure.
+_FEW_POSITIONS = 16
+_FEW_DISTANCES = 20_000
 
 
 def _bands(rows: DataFrame, reach: float, size: int) -> DataFrame:
@@ -42,27 +50,50 @@ def _bands(rows: DataFrame, reach: float, size: int) -> DataFrame:
     )
 
 
+def _measured(asking: np.ndarray, candidates: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+    near = km_between(asking, candidates) <= reach
+    count = near.sum(axis=1)
+    total = asking["before"] + count + asking["after"]
+    places = total // 2 - asking["before"] + np.arange(len(_MIDDLE))[:, None]
+    found = np.append(candidates["value"][near.nonzero()[1]], np.nan)
+    picks = np.where((places >= 1) & (places <= count), count.cumsum() - count + places - 1, -1)
+    return *(asking[axis] for axis in AXES), *found[picks], total
+
+
+def _narrowed(asking: np.ndarray, candidates: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Drop the values that no position reaches, and count those that all reach but none has in its middle."""
+    centre = {axis: np.array([asking[axis].min() + asking[axis].max()]) / 2 for axis in AXES}
+    radius, (km,) = km_between(centre, asking).max() + MARGIN_KM, km_between(centre, candidates)
+    possible = km <= reach + radius
+    candidates, certain = candidates[possible], km[possible] <= reach - radius
+
+    elsewhere = asking["before"] + asking["after"]
+    first_place = ((elsewhere + certain.sum()) // 2 - asking["before"]).min()
+    last_place = ((elsewhere + len(candidates)) // 2 - asking["before"]).max() + len(_MIDDLE) - 1
+    early, late = certain & (np.arange(len(candidates)) + 1 < first_place), certain & (certain.cumsum() > last_place)
+    asking = asking.copy()
+    asking["before"] += early.sum()
+    asking["after"] += late.sum()
+    return asking, candidates[~(early | late)]
+
+
+def _search(asking: np.ndarray, candidates: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+    if len(asking) <= _FEW_POSITIONS or len(asking) * len(candidates) <= _FEW_DISTANCES:
+        return _measured(asking, candidates, reach)
+    widest = max(AXES, key=lambda axis: np.ptp(asking[axis]))
+    halves = np.array_split(asking[asking[widest].argsort()], 2)
+    return tuple(map(np.concatenate, zip(*(_search(*_narrowed(half, candidates, reach), reach) for half in halves))))
+
+
 def _meet(questions: DataFrame, bands: DataFrame, reach: float) -> DataFrame:
     """For each position and band: the ``total`` of near values, and those middle ones that lie in the band.
 
     A question says how many near values lie ``before`` and ``after`` the band.
     """
-
-    def search(asking: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
-        near = km_between(asking, candidates) <= reach
-        count = near.sum(axis=1)
-        total = asking["before"] + count + asking["after"]
-        places = total // 2 - asking["before"] + np.arange(len(_MIDDLE))[:, None]
-        found = np.append(candidates["value"][near.nonzero()[1]], np.nan)
-        picks = np.where((places >= 1) & (places <= count), count.cumsum() - count + places - 1, -1)
-        return *(asking[axis] for axis in AXES), *found[picks], total
-
-    shard = F.pmod(F.xxhash64(*AXES), F.col("bands"))
-    shards = questions.groupBy(*_AREA_DAY, "band", shard.alias("shard")).agg(
-        F.collect_list(F.struct(*AXES, "before", "after")).alias("asking")
-    )
-    blocks = shards.join(bands, [*_AREA_DAY, "band"])
-    return map_blocks(blocks, ["asking", "candidates"], search, struct(doubles([*AXES, *_MIDDLE]), total=BIGINT))
+    asking = F.collect_list(F.struct(*AXES, "before", "after")).alias("asking")
+    blocks = questions.groupBy(*_AREA_DAY, "band", "shard").agg(asking).join(bands, [*_AREA_DAY, "band"])
+    answers = struct(doubles([*AXES, *_MIDDLE]), total=BIGINT)
+    return map_blocks(blocks, ["asking", "candidates"], lambda *block: _search(*block, reach), answers)
 
 
 def _middle_bands(per_band: DataFrame) -> DataFrame:
@@ -82,12 +113,17 @@ def with_median_of_others(rows: DataFrame, km: float) -> DataFrame:
     """
     reach = chord_km(km)
     rows = checkpointed(rows.withColumn("area", cube(2 * reach)))
-    bands = checkpointed(_bands(rows, reach, block_rows(rows.sparkSession)))
-    places = rows.select("area", *_PLACE_DAY).distinct().withColumns({"before": F.lit(0), "after": F.lit(0)})
-    questions = lookup_join(places, bands.drop("candidates"), _AREA_DAY)
+    # Most pairs of a block are never measured, so blocks can be larger than those of other searches.
+    size, crowded = round(block_rows(rows.sparkSession) ** 1.5), F.col("bands") > 1
+    bands = checkpointed(_bands(rows, reach, size))
+    zeros = dict.fromkeys(("before", "after", "shard"), F.lit(0))
+    places = rows.select("area", *_PLACE_DAY).distinct().withColumns(zeros)
+    if any_crowded := not bands.where(crowded).isEmpty():
+        along_curve = numbered(places.withColumn("place", place_on_curve()), _AREA_DAY, ["place"], "rank")
+        places = along_curve.withColumn("shard", F.ceil(F.col("rank") / size)).select(places.columns)
 
-    crowded = F.col("bands") > 1
-    if not bands.where(crowded).isEmpty():
+    questions = lookup_join(places, bands.drop("candidates"), _AREA_DAY)
+    if any_crowded:
         narrowed = _middle_bands(_meet(questions.where(crowded), bands, reach))
         questions = questions.where(~crowded).unionByName(narrowed.select(questions.columns))
 

@@ -23,7 +23,7 @@ CHUNKS_PER_BUNDLE = 128
 # The curve tells apart places that are a region's side over 2**20, or about a metre, from each other.
 _CURVE_BITS = 20
 # Boxes decide only with this margin, so borderline pairs are always measured.
-_MARGIN_KM = 10.0 ** (1 - KM_DECIMALS)
+MARGIN_KM = 10.0 ** (1 - KM_DECIMALS)
 
 
 def at_points(stations: DataFrame, *also_by: str) -> tuple[DataFrame, DataFrame]:
@@ -39,7 +39,7 @@ def at_points(stations: DataFrame, *also_by: str) -> tuple[DataFrame, DataFrame]
     return points, lookup_join(stations, points.drop("stations"), position)
 
 
-def _place_on_curve() -> Column:
+def place_on_curve() -> Column:
     """The Z-order of a point in its region: the bits of its three coordinates, taken in turn."""
     bits = " + ".join(
         f"shiftleft(bigint(getbit(floor({axis} * {2**_CURVE_BITS / REGION_KM}), bit)), 3 * bit + {turn})"
@@ -50,7 +50,7 @@ def _place_on_curve() -> Column:
 
 def in_chunks(points: DataFrame) -> DataFrame:
     """Add ``x``, ``y``, ``z`` and the ``chunk``. A checkpoint pins the chunks' sampled borders."""
-    placed = points.withColumns(cartesian()).withColumns({"region": cube(REGION_KM), "place": _place_on_curve()})
+    placed = points.withColumns(cartesian()).withColumns({"region": cube(REGION_KM), "place": place_on_curve()})
     in_order = placed.repartitionByRange("region", "place", "point").sortWithinPartitions("region", "place")
     run = F.floor(F.monotonically_increasing_id() / block_rows(points.sparkSession))
     return checkpointed(in_order.withColumn("chunk", F.struct("region", run.alias("run"))).drop("region", "place"))
@@ -77,8 +77,8 @@ def chunks_in_reach(left: DataFrame, right: DataFrame, km: float) -> DataFrame:
     if km > REGION_KM:
         raise ValueError(f"cannot search further than {REGION_KM} km")
     gaps = [(F.expr(f"one.low.{a} - other.high.{a}"), F.expr(f"other.low.{a} - one.high.{a}")) for a in AXES]
-    at_least = length_km(*(F.greatest(*gap, F.lit(0.0)) for gap in gaps)) - _MARGIN_KM
-    at_most = length_km(*(F.least(*gap) for gap in gaps)) + _MARGIN_KM
+    at_least = length_km(*(F.greatest(*gap, F.lit(0.0)) for gap in gaps)) - MARGIN_KM
+    at_most = length_km(*(F.least(*gap) for gap in gaps)) + MARGIN_KM
 
     around = _bundles(left, "one").withColumn("region", F.explode(cubes_around(F.col("region"))))
     pairs = around.join(_bundles(right, "other"), "region").where(at_least <= chord_km(km))

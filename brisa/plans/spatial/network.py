@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.operators.graphs import spread_labels
+from brisa.operators.graphs import chained_groups, steps_from_seeds
 from brisa.operators.joins import lookup_join
 from brisa.operators.proximity import at_points
 from brisa.operators.stations import placed_stations
@@ -19,8 +19,7 @@ COMPARISON_KM = 3.0
 def sites(stations: DataFrame, km: float = SITE_KM) -> DataFrame:
     """Each placed station's site: all stations that a chain of steps of at most ``km`` leads to."""
     points, placed = at_points(placed_stations(stations))
-    labels = spread_labels(points.withColumn("is_seed", F.lit(True)), km, step_cost=0)
-    labels = labels.select("point", F.col("label").alias("site_id"))
+    labels = chained_groups(points, km).toDF("point", "site_id")
     sizes = points.join(labels, "point").groupBy("site_id").agg(F.sum("stations").alias("site_size"))
     sited = lookup_join(placed, labels, ["point"])
     return lookup_join(sited, sizes, ["site_id"]).select("location_id", "site_id", "site_size")
@@ -30,7 +29,7 @@ def hops_to_anchor(stations: DataFrame, km: float = COMPARISON_KM) -> DataFrame:
     """Each placed station's fewest steps of at most ``km`` to a reference-grade monitor, and to which."""
     is_anchor = F.col("sensor_type").eqNullSafe(REFERENCE_GRADE)
     points, placed = at_points(placed_stations(stations).withColumn("is_anchor", is_anchor), "is_anchor")
-    labels = spread_labels(points.withColumnRenamed("is_anchor", "is_seed"), km, step_cost=1)
+    labels = steps_from_seeds(points.withColumnRenamed("is_anchor", "is_seed"), km)
     anchor = F.when(F.col("is_anchor"), F.col("location_id")).otherwise(F.col("label"))
     reached = lookup_join(placed, labels, ["point"], "left")
     return reached.select("location_id", F.col("cost").alias("hops"), anchor.alias("anchor_id"))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from brisa.functions.geo import cartesian
+from brisa.operators import components, graphs, medians
 from brisa.operators.blocks import block_rows
-from brisa.operators.graphs import spread_labels
+from brisa.operators.graphs import chained_groups, steps_from_seeds
 from brisa.operators.medians import with_median_of_others
 from brisa.operators.proximity import chunks_in_reach, in_chunks, nearest_within
 from brisa.plans.spatial.calibration import fit_corrections
@@ -45,11 +46,45 @@ def test_labels_spread_through_a_crowd_by_the_fewest_steps(cramped, town):
         frontier = [int(point) for point in np.flatnonzero(near[earlier].any(axis=0)) if point not in expected]
         for point in frontier:
             expected[point] = steps, min(expected[each][1] for each in earlier if near[each, point])
-    labels = spread_labels(points(cramped, town).withColumn("is_seed", F.col("point").isin(100, 200)), 0.3, step_cost=1)
+    labels = steps_from_seeds(points(cramped, town).withColumn("is_seed", F.col("point").isin(100, 200)), 0.3)
     assert {point: (cost, label) for point, cost, label in labels.collect()} == expected
     assert 100 < len(expected) < len(town)
 
 
+def test_chains_of_steps_group_a_crowd_and_its_outskirts(cramped, town):
+    near, labels = distances(town) <= 0.15, np.arange(len(town))
+    while not np.array_equal(labels, lower := np.where(near, labels, len(town)).min(axis=1)):
+        labels = lower
+    assert rows_of(chained_groups(points(cramped, town), 0.15)) == list(enumerate(labels)) and len(set(labels)) > 10
+
+
+def test_a_road_of_sixteen_thousand_stations_is_one_site_in_few_passes(spark, monkeypatch):
+    passes, are_stars = [], components._are_stars
+    monkeypatch.setattr(components, "_are_stars", lambda links: passes.append(1) or are_stars(links))
+    road = [station(each, 0.9 * place) for place, each in enumerate(Random(1).sample(range(16_000), 16_000))]
+    assert rows_of(sites(frame(spark, road, STATIONS)).drop("location_id").distinct()) == [(0, 16_000)]
+    assert len(passes) <= 8
+
+
+def test_doubling_a_crowd_costs_well_under_four_times_the_distances(monkeypatch):
+    def search(count: int) -> int:
+        random, measured = np.random.default_rng(count), []
+        fields = [(name, float) for name in ("x", "y", "z", "value")] + [("before", int), ("after", int)]
+        crowd = np.zeros(count, fields)
+        crowd["x"], crowd["y"] = random.normal(0, 3, (2, count))
+        crowd["value"] = np.sort(random.integers(500, size=count))
+        monkeypatch.setattr(medians, "km_between", lambda *both: measured.append((km := between(*both)).size) or km)
+        x, y, _, low, centre, high, total = medians._search(crowd, crowd, 5.0)
+        for at in random.integers(count, size=200):
+            near = crowd["value"][np.hypot(crowd["x"] - x[at], crowd["y"] - y[at]) <= 5.0]
+            assert total[at] == len(near) and [low[at], centre[at], high[at]] == list(near[len(near) // 2 - 1 :][:3])
+        return sum(measured)
+
+    between = medians.km_between
+    smaller, larger = search(8_000), search(16_000)
+    assert larger < 3.1 * smaller and larger < 16_000**2 / 5
+
+
 def test_a_crowd_is_cut_into_small_chunks_of_which_far_ones_never_meet(cramped, town):
     chunked = in_chunks(points(cramped, town))
     sizes = [size for _, size in chunked.groupBy("chunk").count().collect()]
@@ -79,12 +114,16 @@ def test_equally_near_targets_go_to_the_smaller_id(spark):
     assert rows_of(nearest_within(points(spark, [station(1, 30.0)]), targets, 3.0)) == [(1, 5)]
 
 
-def test_a_long_road_is_followed_through_every_chunk_and_region(spark):
+def test_a_long_road_is_followed_through_every_chunk_and_region(spark, monkeypatch):
     road = [station(4_000 - n, 0.9 * n, sensor_type=REFERENCE_GRADE if n == 0 else None) for n in range(3_000)]
     stations = frame(spark, [*road, station(1, -1.1)], STATIONS)
     assert set(rows_of(sites(stations), "site_id", "site_size")) == {(1_001, 3_000), (1, 1)}
     hops = [(each, 4_000 - each, 4_000) for each in range(1_001, 4_001)]
+    tables, written = [], graphs.written
+    monkeypatch.setattr(graphs, "written", lambda rows: tables.append(written(rows)) or tables[-1])
     assert rows_of(hops_to_anchor(stations, km=1.0)) == [(1, None, None), *hops]
+    frontiers = [table.count() for table in tables if "cost" in table.columns]
+    assert len(frontiers) > 3 and sum(frontiers) == 2_999
 
 
 def test_corrections_equal_least_squares_and_need_a_unique_fit(spark):
