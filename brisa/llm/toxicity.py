@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.llm.arrays import byte_lengths, chunks, joined_bytes, mixed, owners, ranges, runs, starts_of
+from brisa.llm.arrays import byte_lengths, chunks, joined_bytes, mixed, owners, starts_of
 from brisa.llm.corpus import bounded_sample, staged, unused_name, whole_text
 from brisa.llm.learning import Adam, sigmoid
 from brisa.llm.terms import TermCounts, count_terms
@@ -32,10 +32,13 @@ _BUCKET_BITS = 22
 _DIMENSIONS = 8
 _STEPS = 120
 _BYTES_AT_ONCE = 1 << 21
-# A subword gets a vector if a G-test of its counts against the labels exceeds this (p < 0.001).
-_MIN_EVIDENCE = 10.83
+# A subword gets a vector if its lead in log-odds, less some deviations, is this share of the greatest.
+_DEVIATIONS, _LEAST_LEAD = 2, 0.2
+_COUNTED_REPEATS, _COUNTED_WORDS = 2, 300
+# Toxic examples are learnt as if this many times as long, so that a few toxic lines also tell.
+_DILUTION = 4
 # Words of silence added to every text, so that one word cannot decide a very short one.
-_PADDING = 20
+_PADDING = 60
 
 
 class _Bags(NamedTuple):
@@ -94,6 +97,10 @@ def _in_bags(texts: pa.Array) -> Iterator[_Bags]:
         yield _Bags(len(texts[part]), counts, shares, *_subwords(counts.vocabulary))
 
 
+def _averaged(batches: Iterable[_Bags], values: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(bags.averaged(values) for bags in batches)])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``embeddings[i]`` is the vector of the subwords in ``buckets[i]``. All other subwords have zeros."""
@@ -107,44 +114,45 @@ class ToxicityModel:
         """Each vector's toxic logit less its clean one. Averaging is linear, so it may come after this layer."""
         return np.diff(self.embeddings @ self.output)[:, 0]
 
-    def probabilities(self, batches: Iterable[_Bags], leanings: np.ndarray) -> np.ndarray:
-        """The softmax's probability that each text is toxic, given the leanings of the subwords."""
-        margins = np.concatenate([np.zeros(0), *(bags.averaged(leanings) for bags in batches)])
-        return sigmoid(margins + np.diff(self.bias))
+    def softmax(self, mean_leanings: np.ndarray) -> np.ndarray:
+        """The probability of the toxic class, for texts whose subwords lean so on average."""
+        return sigmoid(mean_leanings + np.diff(self.bias))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         by_bucket = np.zeros(1 << _BUCKET_BITS, np.float32)
         by_bucket[self.buckets] = self.leanings()
-        return self.probabilities(_in_bags(texts), by_bucket)
+        return self.softmax(_averaged(_in_bags(texts), by_bucket))
 
 
-def _texts_holding(texts: pa.Array) -> np.ndarray:
-    """For each bucket, how many of the texts have a subword in it."""
-    holders = np.zeros(1 << _BUCKET_BITS, np.int32)
+def _sightings(texts: pa.Array) -> np.ndarray:
+    """For each bucket, how many words of the texts have a subword in it. Repeats and long texts are damped."""
+    seen = np.zeros(1 << _BUCKET_BITS, np.float32)
     for bags in _in_bags(texts):
-        by_word, lengths = bags.subwords[bags.words.argsort(kind="stable")], np.bincount(bags.words)
-        starts = starts_of(lengths)
-        for words in np.split(bags.counts.terms, runs(bags.counts.texts)[0][1:]):
-            holders[by_word[ranges(starts[words], lengths[words])]] += 1
-    return holders
+        _, text_of, terms, counts = bags.counts
+        weights = np.minimum(counts, _COUNTED_REPEATS) * np.minimum(_COUNTED_WORDS / np.bincount(text_of)[text_of], 1)
+        seen += np.bincount(bags.subwords, np.bincount(terms, weights)[bags.words], len(seen))
+    return seen
 
 
 def _telling_buckets(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that occur with one label more often than chance explains, and how clearly, up to 1."""
-    def information(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
-        return sum(sign * n * np.log(np.maximum(n, 1)) for sign, n in ((1, yes + no), (-1, yes), (-1, no)))
+    """The buckets that are surely seen more with one label than with the other, and how clearly, up to 1.
+
+    What counts is the end of Wilson's interval for their toxic share that is nearer to the overall share.
+    """
+    def log_odds(share: np.ndarray) -> np.ndarray:
+        return np.log(share / (1 - share))
 
-    in_toxic, in_clean = _texts_holding(texts.filter(toxic)), _texts_holding(texts.filter(~toxic))
+    in_toxic, in_clean = _sightings(texts.filter(toxic)), _sightings(texts.filter(~toxic))
     buckets = np.flatnonzero(in_toxic + in_clean > 1)
-    yes, no, all_yes, all_no = in_toxic[buckets], in_clean[buckets], toxic.sum(), (~toxic).sum()
-    evidence = 2 * (information(all_yes, all_no) - information(yes, no) - information(all_yes - yes, all_no - no))
-    # A handful of examples can prove nothing, and then their best evidence has to do.
-    telling = evidence > min(_MIN_EVIDENCE, evidence.max(initial=1) / 2)
-    yes, no = yes[telling] + 0.5, no[telling] + 0.5
-    log_ratio, error = np.log(yes / (all_yes + 1)) - np.log(no / (all_no + 1)), np.sqrt(1 / yes + 1 / no)
-    clarity = np.maximum(np.abs(log_ratio) - error, 0.01) ** 2
-    return buckets[telling], clarity / clarity.max(initial=0)
+    yes, seen = in_toxic[buckets].astype(float), (in_toxic[buckets] + in_clean[buckets]).astype(float)
+    overall = (yes.sum() + 1) / (seen.sum() + 2)
+    yes, seen, doubt = yes + 2 * overall, seen + 2, _DEVIATIONS**2
+    middle = (yes + doubt / 2) / (seen + doubt)
+    margin = np.sqrt(doubt * (yes - yes**2 / seen + doubt / 4)) / (seen + doubt)
+    lead = np.maximum(log_odds(middle - margin) - log_odds(overall), log_odds(overall) - log_odds(middle + margin))
+    telling = lead > _LEAST_LEAD * lead.max(initial=0)
+    return buckets[telling], (lead[telling] / lead.max(initial=0)) ** 2
 
 
 def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
@@ -158,7 +166,7 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     rows[buckets] = np.arange(len(buckets))
     batches = [bags.restricted(rows) for bags in _in_bags(texts)]
     borders = np.cumsum([bags.size for bags in batches])
-    weights = 0.5 / np.where(toxic, toxic.sum(), (~toxic).sum())
+    weights, strengths = 0.5 / np.where(toxic, toxic.sum(), (~toxic).sum()), np.where(toxic, 1 / _DILUTION, 1)
 
     output = np.random.default_rng(seed).normal(size=(_DIMENSIONS, 2))
     model = ToxicityModel(buckets, np.zeros((len(buckets), _DIMENSIONS)), output, bias=np.array([1.0, -1.0]))
@@ -166,8 +174,9 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     # With two classes, the gradients by their logits are each other's opposite.
     classes = np.array([-1.0, 1.0])
     for _ in range(_STEPS if batches else 0):
-        errors = weights * (model.probabilities(batches, model.leanings()) - toxic)
-        by_subword = sum(bags.traced_back(its, len(buckets)) for bags, its in zip(batches, np.split(errors, borders)))
+        errors = weights * (model.softmax(strengths * _averaged(batches, model.leanings())) - toxic)
+        by_text = np.split(errors * strengths, borders)
+        by_subword = sum(bags.traced_back(its, len(buckets)) for bags, its in zip(batches, by_text))
         by_logit = np.outer(by_subword, classes)
         gradients = by_logit @ model.output.T, model.embeddings.T @ by_logit, errors.sum() * classes
         for optimiser, gradient in zip(optimisers, gradients):
@@ -188,7 +197,8 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int, most_bytes: int) ->
         drawn = bounded_sample(fitting, "draw", most // 2).toArrow()
         chosen.append(drawn.filter(drawn["size"].to_numpy().cumsum() <= most_bytes // 2))
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(chosen), offered.schema))
-    sample = texts.join(wanted, "draw").select("draw", "text", "toxic").distinct().toArrow().sort_by("draw")
+    found = texts.join(wanted, "draw").select("draw", F.make_valid_utf8("text").alias("text"), "toxic")
+    sample = found.distinct().toArrow().sort_by("draw")
     return sample["text"].combine_chunks(), sample["toxic"].to_numpy()
 
 
@@ -213,7 +223,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
 
-    return docs.withColumn(name, score("text"))
+    return docs.withColumn(name, score(F.make_valid_utf8("text")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

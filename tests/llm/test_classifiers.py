@@ -49,6 +49,12 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(toxicity_model):
     assert early == pytest.approx(late) and late > 0.5
 
 
+def test_bytes_that_are_no_utf8_are_scored_like_any_separator(spark, toxicity_model):
+    docs = spark.sql("SELECT explode(array(concat('grubwick', string(x'FF'), 'ba'), 'grubwick ba')) AS text")
+    spoilt, plain = toxicity.with_toxicity(docs, toxicity_model).select("toxicity").collect()
+    assert spoilt == plain
+
+
 def test_the_gradient_is_the_transpose_of_the_average():
     (bags,), rng = toxicity._in_bags(pa.array([prose(1, 30), "", prose(2, 5)])), np.random.default_rng(0)
     values, errors = rng.normal(size=bags.subwords.max() + 1), rng.normal(size=3)
