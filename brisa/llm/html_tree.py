@@ -56,10 +56,10 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 class Element:
     """A tag with its attributes, and its children: elements and text."""
 
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "depth", "children")
 
-    def __init__(self, tag: str, attributes: dict[str, str]) -> None:
-        self.tag, self.attributes = tag, attributes
+    def __init__(self, tag: str, attributes: dict[str, str], depth: int = 0) -> None:
+        self.tag, self.attributes, self.depth = tag, attributes, depth
         self.children: list[Element | str] = []
 
 
@@ -125,8 +125,9 @@ class Page:
         if tag in _TABLE_PARTS and (parent := self._depth_of(SECTIONS | {"table", "tr"}, _SCOPE)):
             del self._open[parent + 1 :]
 
-        del self._open[MAX_DEPTH:]
-        element = Element(tag, _attributes(attributes))
+        if self._open[-1].depth == MAX_DEPTH:
+            self._open.pop()
+        element = Element(tag, _attributes(attributes), self._open[-1].depth + 1)
         self._open[-1].children.append(element)
         if tag == "style":
             self.styles.append(element)

@@ -79,7 +79,8 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Index:
             unfinished = [rows[rest]]
         yield from map(_indexed, unfinished)
 
-    shards = staged(spread(docs.select(*key(), "text"), "tie").select("id", "text").mapInArrow(index_all, _SHARDS))
+    texts = spread(docs.select(*key(), F.make_valid_utf8("text").alias("text")), "tie")
+    shards = staged(texts.drop("tie").mapInArrow(index_all, _SHARDS))
     counts = shards.select(F.inline(F.arrays_zip("terms", "holders")))
     vocabulary = staged(counts.groupBy(F.col("terms").alias("term")).agg(F.sum("holders").alias("holders")))
     documents, words = shards.select(F.explode("lengths").alias("length")).agg(F.count("*"), F.sum("length")).first()
@@ -96,7 +97,7 @@ def _distinct_terms(text: str) -> Column:
             parts.append(pa.ListArray.from_arrays(offsets, counts.vocabulary.take(counts.terms)))
         return pa.concat_arrays(parts)
 
-    return listed(text)
+    return listed(F.make_valid_utf8(text))
 
 
 def _weighed(index: Index, block: DataFrame) -> tuple[pa.Table, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
