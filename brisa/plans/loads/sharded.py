@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from brisa.sources.inputs import Inputs
 from brisa.sources.warehouse import Warehouse
 
 SHARDS = 16
+JOINS_SIDE_BY_SIDE = 32
 
 
 def shard_directory(warehouse: Warehouse) -> DataFrame:
     """For each station, the shard whose files hold its rows, how many each table has, and their dates."""
-    stations = warehouse.stations.read_sharded().select("location_id", "shard", F.lit(True).alias("describes"))
-    measurements = warehouse.measurements.read_sharded().select("location_id", "shard", "date")
+    stations = warehouse.stations.read_with_shard().select("location_id", "shard", F.lit(True).alias("describes"))
+    measurements = warehouse.measurements.read_with_shard().select("location_id", "shard", "date")
     both = stations.unionByName(measurements, allowMissingColumns=True).where(F.col("location_id").isNotNull())
     return both.groupBy("location_id", "shard").agg(
         F.count("describes").alias("station_rows"),
@@ -37,10 +39,13 @@ def rows_of_station(warehouse: Warehouse, location_id: int) -> tuple[DataFrame,
 def joined_by_station(warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
     """The measurements of some or all days with their stations' rows. Measurements are never shuffled.
 
-    Stations that are too many to broadcast are joined shard by shard, in one task for each.
+    Stations that are too many to broadcast are joined shard by shard. That takes one task for a shard,
+    so the days are dealt to several joins, which also splits a station with very many rows.
     """
-    stations = warehouse.stations.read_sharded().drop("shard")
-    return warehouse.measurements.read_sharded(days).join(stations, "location_id")
+    days, stations = sorted(warehouse.measurements.days() if days is None else days), warehouse.stations.read_sharded()
+    joins = min(len(days), JOINS_SIDE_BY_SIDE) or 1
+    parts = (warehouse.measurements.read_sharded(days[first::joins]) for first in range(joins))
+    return reduce(DataFrame.union, (part.join(stations, "location_id") for part in parts))
 
 
 def station_shards(spark: SparkSession, data_dir: str) -> DataFrame:

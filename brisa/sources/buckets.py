@@ -22,6 +22,11 @@ def shard_of(columns: Sequence[str], shards: int) -> Column:
     return F.pmod(F.hash(*columns), F.lit(shards))
 
 
+def shard_of_file() -> Column:
+    """The bucket that a scanned row's file is named for."""
+    return F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int")
+
+
 def with_record(schema: StructType, columns: Sequence[str], shards: int | None) -> StructType:
     """``schema`` with the number of shards, if any, noted on the columns that decide them."""
     def noted(field: StructField) -> StructField:
@@ -51,7 +56,7 @@ def _literal(text: str) -> str:
 def read(
     spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, columns: Sequence[str], shards: int
 ) -> DataFrame:
-    """The rows that :func:`save` wrote to ``folders``, each with the ``shard`` that its file is named for."""
+    """The rows that :func:`save` wrote to ``folders``. The catalog keeps one entry for each such choice of folders."""
     name = f"brisa_{hashlib.sha256(repr((root, folders, schema)).encode()).hexdigest()[:32]}"
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, _folder INT) USING parquet PARTITIONED BY (_folder)
@@ -59,5 +64,4 @@ def read(
     if folders:
         parts = (f"PARTITION (_folder = {number}) LOCATION {_literal(path)}" for number, path in enumerate(folders))
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(parts)}")
-    shard = F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int")
-    return spark.table(name).select(*schema.names, shard.alias("shard"))
+    return spark.table(name).drop("_folder")

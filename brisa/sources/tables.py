@@ -102,13 +102,18 @@ class Table:
         return self._scan(paths, self._schema(release))
 
     def read_sharded(self, days: Collection[str] | None = None) -> DataFrame:
-        """As :meth:`read`, with each row's ``shard``, and so that Spark's filters and joins use the shards."""
+        """As :meth:`read`, but so that Spark's filters and joins use the shards."""
         if not self.shard_count():
             raise ValueError(f"{self.path} is not stored in shards")
         release = self.releases.current()
         paths = self.releases.paths(release, _overlapping(release, days))
         return buckets.read(self.spark, self.path, paths, self._schema(release), self.distribute_by, self.shard_count())
 
+    def read_with_shard(self) -> DataFrame:
+        """The current rows with the ``shard`` that they lie in. This scan splits a large shard like any files."""
+        rows = self.read()
+        return rows.withColumn("shard", buckets.shard_of_file() if self.days() else F.lit(None).cast("int"))
+
     def read_between(self, start: dt.datetime, end: dt.datetime) -> DataFrame:
         """The rows from ``start`` up to, not including, ``end``. Other days' files are not even listed."""
         last_day = (end - dt.timedelta(microseconds=1)).date()
