@@ -9,17 +9,16 @@ any size is spread over all tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.runtime import ship_with_tasks, written
+from brisa.runtime import setting, ship_with_tasks, written
 
 LINKS = "one bigint, other bigint"
-_BATCHES_AT_ONCE = 50
+LINKS_PER_TASK = 500_000
 
 ship_with_tasks(__name__)
 
@@ -38,10 +37,25 @@ def stars(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return nodes[leaves], nodes[roots[leaves]]
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        links = pa.Table.from_batches(some)
-        yield pa.record_batch(list(stars(links["one"].to_numpy(), links["other"].to_numpy())), ["one", "other"])
+def _local_stars(links: DataFrame) -> DataFrame:
+    """Join ``spark.brisa.linksPerTask`` links at a time. Tasks with only a few links each would join nothing."""
+    most = setting(links.sparkSession, "linksPerTask", LINKS_PER_TASK)
+
+    def joined(some: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ones, others = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+        return pa.record_batch(list(stars(ones, others)), ["one", "other"])
+
+    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = []
+        for batch in batches:
+            if sum(map(len, some)) >= most:
+                yield joined(some)
+                some = []
+            some.append(batch)
+        if some:
+            yield joined(some)
+
+    return written(links.coalesce(1 + links.count() // most).mapInArrow(join_all, LINKS))
 
 
 def _least_neighbours(links: DataFrame, end: str) -> DataFrame:
@@ -74,7 +88,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Its ``component`` is the smallest such node. Nodes without a row name their own component.
     """
     while True:
-        links = written(links.select("one", "other").distinct().mapInArrow(_local_stars, LINKS))
+        links = _local_stars(written(links.select("one", "other").distinct()))
         if _are_stars(links):
             return links.toDF("node", "component")
         links = _small_star(_large_star(links))

@@ -38,6 +38,7 @@ def cramped(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.brisa.rowsPerShard", "20")
     session.conf.set("spark.brisa.blockRows", "16")
+    session.conf.set("spark.brisa.linksPerTask", "50")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
