@@ -43,8 +43,8 @@ class Variogram:
 
     @property
     def reach_km(self) -> float:
-        """Where the covariance has fallen to 5 percent, or as far as the fit looked everywhere if that is more."""
-        return max(3 * self.range_km, PAIRS_KM)
+        """Where two stations' correlation has fallen to 5 percent, or ``PAIRS_KM`` if that is further."""
+        return max(self.range_km * math.log(self.sill / (self.sill + self.nugget) / 0.05), PAIRS_KM)
 
 
 def pooled_supports(values: DataFrame) -> DataFrame:
@@ -90,9 +90,10 @@ def fit_variogram(supports: DataFrame) -> Variogram:
 def _fit_bins(km: np.ndarray, semivariance: np.ndarray, pairs: np.ndarray) -> Variogram:
     """Weighted least squares for nugget and sill at each of a ladder of ranges; the best fit wins.
 
-    The bins cannot tell ranges apart that exceed half of their longest distance.
+    Short distances weigh most, since they decide the estimates. The bins cannot tell ranges apart that
+    exceed half of their longest distance.
     """
-    weights, fits = np.sqrt(pairs), []
+    weights, fits = np.sqrt(pairs) / np.maximum(km, SUPPORT_KM), []
     for range_km in np.geomspace(LAG_KM, max(km.max(), PAIRS_KM) / 2, 25):
         design = np.column_stack([np.ones_like(km), 1 - np.exp(-km / range_km)]) * weights[:, None]
         parts = np.maximum(np.linalg.lstsq(design, semivariance * weights)[0], _LEAST_VARIANCE)
