@@ -31,7 +31,7 @@ _SHORTEST_GRAM, _LONGEST_GRAM = 3, 6
 _BUCKET_BITS = 22
 _DIMENSIONS = 8
 _STEPS = 120
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 20
 # A subword gets a vector if its lead in log-odds, less some deviations, is this share of the greatest.
 _DEVIATIONS, _LEAST_LEAD = 2, 0.2
 _COUNTED_REPEATS, _COUNTED_WORDS = 2, 300
@@ -66,7 +66,8 @@ class _Bags(NamedTuple):
         used, words = np.unique(self.words[known], return_inverse=True)
         vocabulary, texts, terms, counts = self.counts
         kept = np.isin(terms, used)
-        counts = TermCounts(vocabulary.take(used), texts[kept], used.searchsorted(terms[kept]), counts[kept])
+        entries = (column.astype(np.int32) for column in (texts[kept], used.searchsorted(terms[kept]), counts[kept]))
+        counts = TermCounts(vocabulary.take(used), *entries)
         return _Bags(self.size, counts, self.shares[kept], words, rows[self.subwords[known]])
 
 
