@@ -4,7 +4,7 @@ The old shards' sizes are supplies and the new shards' capacities are demands. A
 its shard costs nothing, and a minimum-cost flow says how many bytes go from where to where. Each
 such transfer is one block of consecutive rows. A file that holds a moving row is rewritten, without
 a shuffle; every other file is taken over as it is. Nothing is deleted, so the old shards stay
-readable. Lists of shards and files are handled on the Spark driver, rows never.
+readable. Only the lists of shards and files are ever collected.
 """
 
 from __future__ import annotations
@@ -64,8 +64,12 @@ class Shards:
 
     @classmethod
     def of_table(cls, table: DataFrame) -> Shards:
-        """Take each file of an unpartitioned Parquet table as a shard, in the order of their names."""
-        return cls(table.sparkSession, table.schema, [[file] for file in _listed(table)])
+        """Take each file of an unpartitioned Parquet table as a shard.
+
+        The largest come first, so they are the ones to stay if the shards get fewer.
+        """
+        files = sorted(_listed(table), key=lambda file: -file.size)
+        return cls(table.sparkSession, table.schema, [[file] for file in files])
 
     def sizes(self) -> list[int]:
         """The bytes in each shard, by :func:`stored_size`."""

@@ -55,10 +55,10 @@ def assert_holds(shards, rows):
 
 def test_rows_that_stay_keep_their_slots_and_unaffected_files_stay(spark, tmp_path):
     rows = [(i, prose(i, 5 + i % 20), "web") for i in range(1_000)]
-    old = table_of(spark, tmp_path / "old", rows[:700], rows[700:750], rows[750:])
-    grown = sharding.reshard(old, [2, 1, 3, 2], str(tmp_path / "grown"))
+    old = table_of(spark, tmp_path / "old", rows[:50], rows[50:750], rows[750:])
+    grown = sharding.reshard(old, [2, 3, 1, 2], str(tmp_path / "grown"))
     before, after = assert_holds(old, rows), assert_holds(grown, rows)
-    assert grown.sizes() == pytest.approx([sum(old.sizes()) * weight / 8 for weight in (2, 1, 3, 2)], abs=200)
+    assert grown.sizes() == pytest.approx([sum(old.sizes()) * weight / 8 for weight in (2, 3, 1, 2)], abs=200)
     assert grown.files[1][0] == old.files[1][0] and grown.files[2][0] == old.files[2][0]
     assert {before[i][0] for i in before if after[i] != before[i]} == {0}
     assert all(after[i] == before[i] for i in before if after[i][0] == 0)
