@@ -36,7 +36,7 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -63,7 +63,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was ``held_out`` of training."""
     docs = spread(_texts(spark, data_dir), "doc_id")
     scored = toxicity.with_toxicity(docs, toxicity_model(spark, data_dir), "score")
-    return _verdicts(scored, _in_fold(0, 5), toxicity.THRESHOLD)
+    return _predictions(scored, _in_fold(0, 5), toxicity.THRESHOLD)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus, held_out = quality.measured(_texts(spark, data_dir)), _in_fold(2, 4)
     good = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
     model = quality.fit_quality(corpus.join(good.select("doc_id"), "doc_id", "left_semi"), corpus)
-    return _verdicts(corpus.withColumn("score", model.score(F.col("statistics"))), held_out, QUALITY_THRESHOLD)
+    return _predictions(corpus.withColumn("score", model.score(F.col("statistics"))), held_out, QUALITY_THRESHOLD)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

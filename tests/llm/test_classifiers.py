@@ -50,6 +50,7 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(toxicity_model):
 
 
 def test_bytes_that_are_no_utf8_are_scored_like_any_separator(spark, toxicity_model):
+    # The first text is corrupted on purpose.
     docs = spark.sql("SELECT explode(array(concat('grubwick', string(x'FF'), 'ba'), 'grubwick ba')) AS text")
     spoilt, plain = toxicity.with_toxicity(docs, toxicity_model).select("toxicity").collect()
     assert spoilt == plain

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from brisa.expected import expected_sql
 from brisa.llm import jobs
 from brisa.llm.corpus import staged
 from tests.compare import assert_same_table, run_sql
-from tests.llm.made_up import as_table, odd_rows, words
+from tests.llm.made_up import as_table, assert_extras_kept, documents, odd_rows, words
 
 
 def rows_of(folder, name):
@@ -107,9 +108,39 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     assert max(Counter((piece.sequence_id, piece.doc_id) for piece in pieces if piece.n_tokens).values()) == 1
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
-def test_the_pipeline_takes_any_table(spark, tmp_path, rows):
+@pytest.fixture(params=[odd_rows(), []], ids=["odd rows", "no rows"])
+def odd(request, tmp_path):
+    rows = request.param
     table = as_table(rows).append_column("spans", pa.nulls(len(rows), pa.int32()))
+    labels = pa.table({"doc_id": [9_004, 9_004, None], "toxic": [0, None, 1], "quality": [1, 1, None]})
     pq.write_table(table, tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": [9_004, None], "toxic": [0, None]}), tmp_path / "labels.parquet")
-    assert bool(corpus_pipeline.run(spark, str(tmp_path)).count()) == bool(rows)
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    return rows, str(tmp_path)
+
+
+def test_the_pipeline_takes_any_table(spark, odd):
+    rows, folder = odd
+    assert bool(corpus_pipeline.run(spark, folder).count()) == bool(rows)
+
+
+def test_each_stage_alone_takes_any_table(spark, odd):
+    def run(stage):
+        session = spark.newSession()
+        return stage(session, documents(session, rows), folder).collect()
+
+    rows, folder = odd
+    with ThreadPoolExecutor() as pool:
+        civil, distinct, shorter, mixed, pieces = pool.map(run, dict(corpus_pipeline.STAGES).values())
+    assert len(civil) == len(shorter) == sum(piece.first_token == 0 for piece in pieces) == len(rows)
+    assert len(distinct) == len({tuple(words(row[1])) for row in rows}) and bool(mixed) == bool(rows)
+    if rows:
+        assert_extras_kept(civil + distinct + shorter + mixed)
+
+
+def test_the_jobs_answer_for_every_row_of_any_table(spark, odd):
+    rows, folder = odd
+    per_row = jobs.toxicity_scores, jobs.quality_scores, jobs.source_mix, jobs.simhash_groups, jobs.repeated_passages
+    with ThreadPoolExecutor() as pool:
+        for found in pool.map(lambda job: job(spark.newSession(), folder).drop("source").collect(), per_row):
+            assert Counter(row.doc_id for row in found) == Counter(row[0] for row in rows)
+            assert all(None not in row[1:] for row in found)
