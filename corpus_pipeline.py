@@ -2,6 +2,12 @@
 
 Each stage takes the documents that the one before it kept. All but the last return the same columns,
 and the last returns where every piece of every document lies in its sequence.
+
+Texts of any length are read whole, and no documents give no rows. A null text counts as empty: it is
+not toxic, one document without words survives as the others' duplicate, and packing lists it with
+no sequence. Null is a source like any other, and a null id loses to every other. Of repeated rows,
+near-duplicate removal keeps one, and the other stages treat each as a document. Other columns pass
+through unchanged, whatever their names.
 """
 
 from __future__ import annotations
