@@ -119,8 +119,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Itera
     """Join adjacent runs of windows that go to one bucket, into passages of at most two stretches."""
     longest = 2 * routing.stretch
     for batch in batches:
-        rows = owners(batch["runs"].value_lengths().to_numpy())
-        first, windows, bucket = (column.to_numpy() for column in batch["runs"].flatten().flatten())
+        rows, its_runs = owners(batch["runs"].value_lengths().to_numpy()), batch["runs"].flatten()
+        first, windows, bucket = (its_runs.field(name).to_numpy() for name in ("first", "windows", "bucket"))
         heads, _ = stretches((np.diff(rows) != 0) | (bucket[1:] != bucket[:-1]) | (np.diff(first) != windows[:-1]))
         windows = np.add.reduceat(windows, heads)
         parts = -(-windows // longest)
@@ -128,7 +128,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Itera
         rows, first = rows[heads], first[heads] + skipped
         lengths = np.minimum(windows.repeat(parts) - skipped, longest) + routing.window - 1
 
-        data, at = joined_bytes(batch["bytes"]).data, starts_of(byte_lengths(batch["bytes"]))[rows] + first
+        # PyArrow never lets go of a memoryview that it has converted, so the slices must be copies.
+        data, at = joined_bytes(batch["bytes"]).tobytes(), starts_of(byte_lengths(batch["bytes"]))[rows] + first
         starts = batch["start"].to_numpy()[rows] + first
         for part in chunks(lengths, _BYTES_AT_ONCE):
             texts = [data[start : start + length] for start, length in zip(at[part].tolist(), lengths[part].tolist())]

@@ -54,6 +54,16 @@ def test_every_window_has_one_anchor_and_equal_windows_one_that_is_listed_twice(
     assert covered == [(i, at) for i, text in enumerate(texts) for at in range(len(text) - routing.window + 1)]
 
 
+def test_cutting_passages_holds_on_to_no_batch():
+    def cut():
+        runs = [{"first": 0, "windows": 9, "bucket": 1}]
+        row = {"id": 1, "tie": 1, "start": 0, "bytes": bytes(1 << 20), "runs": runs}
+        return sum(map(len, repeats._cut_passages([pa.RecordBatch.from_pylist([row])], repeats._routings(100)[0])))
+
+    before = pa.total_allocated_bytes()
+    assert cut() == 1 and pa.total_allocated_bytes() - before < 1 << 19
+
+
 def spans_by_brute_force(rows, length):
     seen, spans = set(), {}
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)):
