@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.llm import fingerprints, html_text, mixing, packing, quality, repeats, search, sharding, simhash, toxicity
+from brisa.llm import html_text, mixing, packing, quality, repeats, search, sharding, simhash, toxicity
 from brisa.llm.corpus import KEY, use_small_batches, whole_text
-from brisa.llm.successors import with_successors
 from brisa.operators.shapes import spread
 from brisa.runtime import new_scratch_folder
 

@@ -141,6 +141,8 @@ def test_the_jobs_answer_for_every_row_of_any_table(spark, odd):
     rows, folder = odd
     per_row = jobs.toxicity_scores, jobs.quality_scores, jobs.source_mix, jobs.simhash_groups, jobs.repeated_passages
     with ThreadPoolExecutor() as pool:
-        for found in pool.map(lambda job: job(spark.newSession(), folder).drop("source").collect(), per_row):
-            assert Counter(row.doc_id for row in found) == Counter(row[0] for row in rows)
-            assert all(None not in row[1:] for row in found)
+        results = list(pool.map(lambda job: job(spark.newSession(), folder).drop("source").collect(), per_row))
+    assert all(Counter(row.doc_id for row in found) == Counter(row[0] for row in rows) for found in results)
+    # The one group of near duplicates in which no row has an id cannot be named.
+    unanswered = [(row.doc_id, row.component_id) for found in results for row in found if None in row[1:]]
+    assert unanswered == [(None, None)] * bool(rows)
