@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.functions.times import hour_number, hours, midnight_of
+from brisa.functions.times import hours, midnight_of
 from brisa.operators.polls import POLL_ORDER, measurement_columns, newest_poll, parse_latest, usable
 from brisa.runtime import cached, side_by_side
 from brisa.schemas import (

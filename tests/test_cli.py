@@ -7,6 +7,7 @@ import pytest
 
 from brisa.cli import main
 from brisa.plans.reports import scheduled
+from brisa.sources.database import Database
 from tests.samples import land, listed, measurement, poll, readings_body, rows_of, station, station_body, write_tables
 from tests.stops import stop_before_publishing
 
@@ -100,6 +101,14 @@ def test_a_daily_run_retries_a_wave_that_failed(brisa, monkeypatch):
     assert stops and "77.0" in document(printed)
 
 
+def test_a_database_run_goes_from_requests_to_the_report(spark, folder, warehouse, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.brisa.jdbc.url", Database.from_settings(spark).url)
+    where = f"--input {folder} --warehouse {warehouse.root}"
+    main(f"database-run {where} --base-url https://aire.example/v2 --recorded".split(), session)
+    assert "<tr><td>Aurora</td><td>None</td><td>None</td><td>77.0</td>" in document(capsys.readouterr().out.strip())
+
+
 def test_an_export_needs_a_database(brisa, warehouse):
     with pytest.raises(SystemExit, match="spark.brisa.jdbc.url"):
         brisa(f"export --warehouse {warehouse.root}")
