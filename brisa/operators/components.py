@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brisa.operators.joins import lookup_join
 from brisa.runtime import setting, ship_with_tasks, written
 
 LINKS = "one bigint, other bigint"
@@ -59,19 +60,19 @@ def _local_stars(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame, end: str) -> DataFrame:
-    """Written out, because Spark splits a hot join key only if no aggregation shares the join's shuffle."""
+    """Written out, so that the join can tell their true size."""
     return written(links.groupBy(F.col("one").alias(end)).agg(F.min("other").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its least neighbour."""
-    joined = links.join(_least_neighbours(links, "other"), "other", "left")
-    return joined.select("one", F.coalesce("least", "other").alias("other"))
+    joined = lookup_join(links, _least_neighbours(links, "other"), ["other"], "left")
+    return written(joined.select("one", F.coalesce("least", "other").alias("other")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    joined = links.join(_least_neighbours(links, "one"), "one")
+    joined = lookup_join(links, _least_neighbours(links, "one"), ["one"])
     return joined.selectExpr("IF(other = least, one, other) AS one", "least AS other")
 
 

@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -48,22 +48,43 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hot = _hot_keys(facts if origin is None else origin, keys)
-    return facts.join(lookup, list(keys), how) if hot is None else _salted_join(facts, lookup, list(keys), how, hot)
+    return _sharded_join(facts, lookup, list(keys), how, _hot_keys(facts if origin is None else origin, keys))
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """As :func:`lookup_join`, where a stored table ``counts`` already has the ``count`` of facts for each key.
+
+    Hot keys are then salted without a pass over the facts. Keys that ``counts`` lacks are taken to be rare.
+    """
+    return _sharded_join(facts, lookup, list(keys), how, _with_shards(_overfull(counts), keys))
+
+
+def _rows_per_shard(rows: DataFrame) -> int:
+    return setting(rows.sparkSession, "rowsPerShard", ROWS_PER_SHARD)
+
+
+def _overfull(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("count") > _rows_per_shard(counts))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    return _with_shards(checkpointed(_overfull(rows.groupBy(*keys).count())), keys)
+
+
+def _with_shards(large: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Every key that overfills a shard of at least ``spark.brisa.rowsPerShard`` rows, and its ``_shards``."""
-    least = setting(rows.sparkSession, "rowsPerShard", ROWS_PER_SHARD)
-    large = checkpointed(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > least))
-    if (total := large.agg(F.sum("_rows")).first()[0]) is None:
+    if (total := large.agg(F.sum("count")).first()[0]) is None:
         return None
-    shards = F.ceil(F.col("_rows") / max(least, total / MAX_FULL_SHARDS)).alias("_shards")
+    shards = F.ceil(F.col("count") / max(_rows_per_shard(large), total / MAX_FULL_SHARDS)).alias("_shards")
     return F.broadcast(large.select(*keys, shards).where(F.col("_shards") > 1))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
+def _sharded_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame | None) -> DataFrame:
     """Deal each hot key's facts out to its shards, and copy its lookup rows to every one of them."""
+    if hot is None:
+        return facts.join(lookup, keys, how)
     shards = F.coalesce("_shards", F.lit(1))
     dealt = facts.join(hot, keys, "left").withColumn("_shard", F.spark_partition_id() % shards)
     copied = lookup.join(hot, keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))

@@ -93,6 +93,19 @@ def test_a_salted_join_spreads_one_key_over_the_partitions(cramped):
     assert largest_share(lookup_join(facts, cramped.range(3).toDF("key"), ["key"])) < 0.5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_salted_by_stored_counts_equals_a_plain_one_even_if_they_are_off(cramped, events, how):
+    facts = frame(cramped, events, EVENTS).repartition(7)
+    lookup = cramped.createDataFrame([(1, 90), (3, 2), (4, 500), (None, 70)], "key bigint, count bigint")
+    assert rows_of(joins.salted_join(facts, lookup, ["key"], lookup, how)) == rows_of(facts.join(lookup, "key", how))
+
+
+def test_stored_counts_spread_one_key_over_the_partitions(cramped):
+    facts = cramped.range(4_000, numPartitions=40).withColumn("key", F.floor(F.col("id") / 10_000))
+    counts = cramped.createDataFrame([(0, 4_000)], "key bigint, count bigint")
+    assert largest_share(joins.salted_join(facts, cramped.range(3).toDF("key"), ["key"], counts)) < 0.5
+
+
 def test_shards_grow_until_the_list_of_hot_keys_is_short(cramped, monkeypatch):
     monkeypatch.setattr(joins, "MAX_FULL_SHARDS", 10)
     facts = cramped.range(6_000).selectExpr("if(id < 3000, -1, id % 100) AS key")
