@@ -12,7 +12,8 @@ the corpus, so the windows are dealt into small buckets in a way that never part
    pass, a bucket's passages all come from a dozen distinct windows, which bounds its size.
 
 In the suffix array of a bucket, equal windows are neighbours, and all but the earliest are repeats.
-Anchors only route: a hash collision costs work, and cannot change the result.
+Anchors only route: a hash collision costs work, and cannot change the result. The joins on anchors
+and buckets are salted where many passages share one.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from brisa.llm.arrays import (
 )
 from brisa.llm.corpus import KEY, key, let, stacked, staged, task_count, unused_name, with_findings
 from brisa.llm.suffix_array import suffix_arrays
+from brisa.operators.joins import salted_join
 from brisa.operators.shapes import spread
 
 MIN_LENGTH = 100
@@ -143,8 +145,9 @@ def _shared_passages(texts: DataFrame, routing: _Routing) -> DataFrame:
     stretch = F.xxhash64(F.expr(f"(start + first) DIV {routing.stretch}"))
     # The high bits come from the document alone, so anchors that always occur together pick the same one.
     home = F.xxhash64(*KEY).bitwiseXOR(F.shiftrightunsigned(stretch, 32))
-    counted = anchors.groupBy("anchor").agg(F.min(home).alias("bucket"), F.count("*").alias("places"))
-    shared = anchors.join(staged(counted.where("places > 1").drop("places")), "anchor")
+    counted = anchors.groupBy("anchor").agg(F.min(home).alias("bucket"), F.count("*").alias("count"))
+    recurring = staged(counted.where(F.col("count") > 1))
+    shared = salted_join(anchors, recurring.drop("count"), ["anchor"], recurring)
     in_order = F.sort_array(F.collect_set(F.struct("first", "windows", "bucket")))
     marked = texts.join(staged(shared.groupBy(*_PLACE).agg(in_order.alias("runs"))), _PLACE)
     return staged(marked.mapInArrow(partial(_cut_passages, routing=routing), _PASSAGES))
@@ -196,12 +199,12 @@ def _repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
         covered = passages.select(*_PLACE, (F.col("start") + F.length("bytes")).alias("end"))
         copies.append(covered.join(distinct, _PLACE, "left_anti"))
 
-        sizes = distinct.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size"))
+        sizes = distinct.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size"), F.count("*").alias("count"))
         if not routings or (crowded := staged(sizes.where(F.col("size") > _BUCKET_WINDOWS * window))).isEmpty():
             buckets.append(distinct)
             break
-        buckets.append(distinct.join(crowded, "bucket", "left_anti"))
-        texts = distinct.join(crowded, "bucket", "left_semi").drop("bucket")
+        buckets.append(salted_join(distinct, crowded, ["bucket"], crowded, "left_anti"))
+        texts = salted_join(distinct, crowded, ["bucket"], crowded, "left_semi").drop("bucket")
 
     numbered = [rows.withColumn("bucket", F.xxhash64("bucket", F.lit(i))) for i, rows in enumerate(buckets)]
     in_order = stacked(numbered).repartition(task_count(docs), "bucket").sortWithinPartitions("bucket", *_PLACE)

@@ -9,6 +9,7 @@ agree under a mask. A pair's first two shared bytes lie among its first ``d + 2`
 masks are those choices of two bytes. A cell that is too large, because the corpus is or because
 many documents are alike, is cut again: its free bits are dealt into ``d + 1`` parts, on one of which
 a linked pair must agree. No link is lost, and a task passes on one link per fingerprint at most.
+Every join on a cell, a group or a fingerprint is salted where many rows share one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from xxhash import xxh64_intdigest
 from brisa.llm.arrays import chunks, group_bounds, owners, ranges, runs, whole_groups
 from brisa.llm.corpus import KEY, key, selection, stacked, staged, task_count
 from brisa.operators.components import LINKS, connected_components, stars
+from brisa.operators.joins import salted_join
 from brisa.operators.shapes import spread
 
 SHINGLE_WORDS = 4
@@ -96,8 +98,8 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> DataFr
     cell, done = ["mask", "bits"], []
     members = under(fingerprints, F.lit(_first_masks(max_distance)).cast("array<bigint>"))
     while not (crowded := staged(members.groupBy(*cell).count().where(is_crowded))).isEmpty():
-        done.append(members.join(crowded, cell, "left_anti"))
-        to_cut = members.join(crowded.select(*cell, finer("mask").alias("finer")), cell)
+        done.append(salted_join(members, crowded, cell, crowded, "left_anti"))
+        to_cut = salted_join(members, crowded.select(*cell, finer("mask").alias("finer")), cell, crowded)
         members = staged(under(to_cut, F.col("finer")).distinct())
     return stacked([*done, members])
 
@@ -149,14 +151,21 @@ def link_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, cell_ro
     return linked.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, and for each fingerprint the ``first`` document of its group."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's fingerprint, and each distinct fingerprint's ``first`` document and ``count`` of rows."""
     texts = spread(docs.select(*key(), "doc_id", "text"), "tie")
     rows = staged(texts.select(*KEY, "doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    distinct = staged(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
+    return rows, _firsts(rows, "fingerprint", F.struct(*KEY, "doc_id"))
+
+
+def _firsts(rows: DataFrame, group: str, document: Column) -> DataFrame:
+    return staged(rows.groupBy(group).agg(F.min(document).alias("first"), F.count("*").alias("count")))
+
+
+def _grouped(distinct: DataFrame, max_distance: int, cell_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint's ``component``, and each component's ``first`` document and ``count`` of fingerprints."""
     linked = link_fingerprints(distinct, max_distance, cell_rows)
-    firsts = staged(linked.groupBy("component").agg(F.min("first").alias("first")))
-    return rows, linked.drop("first").join(firsts, "component").select("fingerprint", "first")
+    return linked.select("fingerprint", "component"), _firsts(linked, "component", F.col("first"))
 
 
 def near_duplicate_groups(
@@ -169,13 +178,16 @@ def near_duplicate_groups(
     row, and ``component_id`` is null only if no member has an id. Other columns are ignored.
     ``cell_rows`` bounds the work of a task, and has no effect on the result.
     """
-    rows, groups = _grouped(docs, shingle_words, max_distance, cell_rows)
-    return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    rows, distinct = _fingerprinted(docs, shingle_words)
+    linked, groups = _grouped(distinct, max_distance, cell_rows)
+    named = salted_join(linked, groups.selectExpr("component", "first.doc_id AS component_id"), ["component"], groups)
+    return salted_join(rows, named, ["fingerprint"], distinct).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, that with the smallest id, with all its columns."""
-    _, groups = _grouped(docs, shingle_words, max_distance, cell_rows)
-    return selection(docs, groups.select("first.*").distinct().withColumn("copies", F.lit(1)))
+    _, distinct = _fingerprinted(docs, shingle_words)
+    _, groups = _grouped(distinct, max_distance, cell_rows)
+    return selection(docs, groups.select("first.*").withColumn("copies", F.lit(1)))

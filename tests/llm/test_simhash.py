@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from brisa.llm import simhash
-from tests.llm.made_up import assert_extras_kept, documents, odd_rows, prose, words
+from tests.llm.made_up import assert_extras_kept, documents, odd_rows, plan_of, prose, words
 
 
 @cache
@@ -61,6 +61,17 @@ def test_one_row_of_each_group_stays(spark):
     assert_extras_kept(kept)
 
 
+def test_large_groups_of_exact_and_near_copies_are_salted_and_stay_whole(cramped):
+    copies = [(1_000 + i, prose("copied", 50)) for i in range(90)]
+    near_copies = [(2_000 + i, f"{prose('edited', 900)} {prose(i, 6)}") for i in range(90)]
+    rows = [*copies, *near_copies, *corpus()]
+    groups, firsts = first_ids(rows)
+    found = simhash.near_duplicate_groups(documents(cramped, rows), cell_rows=40)
+    expected = Counter((row[0], firsts[group]) for row, group in zip(rows, groups))
+    assert Counter((row.doc_id, row.component_id) for row in found.collect()) == expected
+    assert set(re.findall(r"hashpartitioning\((\w+)#\w+, _shard#", plan_of(found))) == {"component", "fingerprint"}
+
+
 def test_a_text_with_more_shingles_than_are_counted_at_once():
     text = "a b " * 40_000 + prose(0, 100)
     assert int.from_bytes(simhash._fingerprint(text.encode(), 4), "little") == fingerprint_by_hand(text)
