@@ -5,7 +5,8 @@ down, and appends each member's prefix to that of its previous smaller suffix, w
 to a new group just above its old one. The second phase takes the groups from the lowest up, and
 orders each by the suffixes that follow its prefix, which are in place by then. Every suffix is
 handled once in each phase and moves its parent at most once. As in Bertram, Ellert and Fischer
-(2021), the few members of a group are arranged by an integer sort.
+(2021), the members of a group are arranged by an integer sort. It is a radix sort, so no step compares
+suffixes or keys, and the work is linear in the length of the texts.
 
 A single text would cost several numpy calls per group. So many texts are sorted in lockstep, and
 each call handles one group of every text.
@@ -30,15 +31,23 @@ class _Step(NamedTuple):
     after: np.ndarray
 
 
+def _radix_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of whole numbers from 0. Numpy sorts each 16-bit digit by counting."""
+    order = keys.astype(np.uint16).argsort(kind="stable")
+    for shift in range(16, int(keys.max(initial=0)).bit_length(), 16):
+        order = order.take((keys >> shift).astype(np.uint16).take(order).argsort(kind="stable"))
+    return order
+
+
 class _Groups:
     """Suffixes by the prefix known so far. Lists only grow: a member that left is skipped when read."""
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         size = len(symbols)
-        packed = np.sort((owners(lengths) * 257 + symbols) * size + np.arange(size))
-        firsts, counts = runs(packed // size)
+        order = _radix_order(initials := owners(lengths) * 257 + symbols)
+        firsts, counts = runs(initials.take(order))
         self.listed, self.used = np.empty(2 * size, np.int32), size
-        self.listed[:size] = packed % size
+        self.listed[:size] = order
         self.group_of, self.ending_at, self.end, self.list_start, self.list_length = np.empty((5, size + 1), np.int32)
         self._open(firsts, counts, firsts, self.listed[:size])
 
@@ -58,11 +67,12 @@ class _Groups:
 
     def promote(self, parents: np.ndarray, copies: np.ndarray) -> None:
         """Move suffixes to the top of their groups, the higher the more copies of a prefix they gained."""
-        rank = (self.group_of.take(parents).astype(np.int64) << 32) + copies
-        order = rank.argsort(kind="stable")
+        shift = int(copies.max()).bit_length()
+        rank = (self.group_of.take(parents).astype(np.int64) << shift) + copies
+        order = _radix_order(rank)
         parents, rank = parents.take(order), rank.take(order)
         firsts, counts = runs(rank)
-        old = rank.take(firsts) >> 32
+        old = rank.take(firsts) >> shift
         first_splits, splits = runs(old)
         last_splits = first_splits + splits - 1
         new = self.end.take(old) - (firsts + counts).take(last_splits).repeat(splits) + firsts
@@ -103,8 +113,8 @@ def suffix_arrays(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     # A text ends where the next one's smallest symbol stands, and those keep slot 0.
     slots = np.zeros(len(symbols) + 1, np.int32)
     for groups, members, repeats, after in reversed(_lyndon_groups(symbols, lengths + 1)):
-        order = (((groups + repeats).astype(np.int64) << 32) + slots.take(after)).argsort(kind="stable")
         firsts, counts = runs(groups)
+        order = _radix_order((firsts.repeat(counts) + repeats) * len(slots) + slots.take(after))
         slots[members.take(order)] = ranges(groups.take(firsts), counts)
     positions = np.empty(len(data), np.int64)
     positions[slots[:-1][symbols > 0] - owners(lengths) - 1] = np.arange(len(data))

@@ -37,6 +37,15 @@ def test_suffix_array_of_a_fibonacci_word():
     assert found.tolist() == sorted(range(len(word)), key=lambda at: word[at:])
 
 
+def test_suffix_arrays_of_texts_whose_slots_need_several_digits():
+    texts = [prose(i, 5 + 3 * i).encode() for i in range(150)] + [b"a" * 3_000, b"ab" * 1_500, b""]
+    expected = []
+    for text in texts:
+        expected += [len(expected) + at for at in sorted(range(len(text)), key=lambda at: text[at:])]
+    found = suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), np.array([len(text) for text in texts]))
+    assert len(expected) > 1 << 17 and found.tolist() == expected
+
+
 @pytest.mark.parametrize("routing", repeats._routings(100) + repeats._routings(7))
 def test_every_window_has_one_anchor_and_equal_windows_one_that_is_listed_twice(routing):
     shared = prose("shared", 9_000)
