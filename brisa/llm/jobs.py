@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.llm import html_text, mixing, packing, quality, repeats, search, sharding, simhash, toxicity
+from brisa.llm import fingerprints, html_text, mixing, packing, quality, repeats, search, sharding, simhash, toxicity
 from brisa.llm.corpus import KEY, use_small_batches, whole_text
 from brisa.operators.shapes import spread
 from brisa.runtime import new_scratch_folder
@@ -114,6 +114,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(corpus.withColumn("score", model.score(F.col("statistics"))), held_out, QUALITY_THRESHOLD)
 
 
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's packed MinHash, from which its likeness to any other can be estimated later."""
+    return fingerprints.with_fingerprints(spread(_texts(spark, data_dir), "doc_id")).drop("text")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(_texts(spark, data_dir))

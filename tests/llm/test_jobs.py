@@ -10,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from brisa.expected import expected_sql
 from brisa.llm import jobs
+from brisa.llm.__main__ import main
 from brisa.llm.corpus import staged
 from tests.compare import assert_same_table, run_sql
 from tests.llm.made_up import as_table, assert_extras_kept, documents, odd_rows, words
@@ -23,6 +25,17 @@ def rows_of(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def test_the_command_line_stores_a_result_and_never_replaces_one(spark, tmp_path):
+    pq.write_table(as_table(odd_rows()), tmp_path / "documents.parquet")
+    arguments = ["text-fingerprints", "--input", str(tmp_path), "--output", str(tmp_path / "result.parquet")]
+    main(arguments, spark)
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(arguments, spark)
+    stored = rows_of(tmp_path, "result")
+    by_id = {row["doc_id"]: row["fingerprint"] for row in stored}
+    assert len(stored) == len(odd_rows()) and by_id[9_001] == by_id[9_002] != by_id[2**62] == by_id[-(2**63)]
+
+
 @pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.best_matches])
 def test_a_job_matches_its_sql(spark, data_dir, job):
     assert_same_table(job(spark, data_dir), run_sql(data_dir, expected_sql(job.__name__)))
