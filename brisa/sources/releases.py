@@ -10,7 +10,8 @@ folders that are current for each day::
         _releases/00000002.json
 
 A job that stops earlier has changed nothing, and readers keep the files they started with. Nothing
-is ever deleted here; :meth:`Releases.superseded` tells a retention policy what may go.
+is ever deleted or overwritten here, which is why each such file takes the next number. Only the
+current state can be read; :meth:`Releases.superseded` tells a retention policy what may go.
 """
 
 from __future__ import annotations
@@ -63,11 +64,10 @@ class Releases:
         self._seen = release
         return release
 
-    def paths(self, release: Release, days: Iterable[str] | None = None, after: int = 0) -> list[str]:
-        """A release's folders: only those of ``days`` if given, and those newer than release ``after``."""
+    def paths(self, release: Release, days: Iterable[str] | None = None) -> list[str]:
+        """A release's folders, and only those of ``days`` if given."""
         wanted = release.folders if days is None else set(days)
-        folders = (folder for day in sorted(wanted) for folder in release.folders.get(day, ()))
-        return [f"{self.path}/{folder}" for folder in folders if int(folder.partition("-")[0]) > after]
+        return [f"{self.path}/{folder}" for day in sorted(wanted) for folder in release.folders.get(day, ())]
 
     def publish(
         self, base: Release, replacing: Iterable[str], write: Callable[[str], None] | None, **changes: Any

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +83,14 @@ class Table:
         """The days that have rows, in order and from ``since`` on. Undated rows come last."""
         return sorted({_day(part) for part in self.releases.current().folders if since is None or part >= str(since)})
 
+    def batches_from(self, number: int) -> list[str]:
+        """The parts that :meth:`append_batch` wrote under this number or a higher one."""
+        return sorted(part for part in self.releases.current().folders if int(part.partition(".")[2]) >= number)
+
+    def mark(self) -> int:
+        """The number that a writer last stored together with its rows, or 0."""
+        return self.releases.current().mark
+
     def shard_count(self) -> int | None:
         """The shards recorded with the table, whatever this session asked for."""
         return buckets.recorded_in(self.schema()) if self.exists() else self.shards
@@ -95,10 +103,10 @@ class Table:
         parts = batch.select(self._part()).distinct().collect()
         return _overlapping(release, [str(part or UNDATED) for (part,) in parts])
 
-    def read(self, days: Collection[str] | None = None, after_release: int = 0) -> DataFrame:
-        """The current rows: of some ``days`` only, or only those written after a release, if asked."""
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, and only those of some ``days`` if asked."""
         release = self.releases.current()
-        paths = self.releases.paths(release, _overlapping(release, days), after_release)
+        paths = self.releases.paths(release, _overlapping(release, days))
         return self._scan(paths, self._schema(release))
 
     def read_sharded(self, days: Collection[str] | None = None) -> DataFrame:
@@ -138,6 +146,10 @@ class Table:
         """Add rows, matching columns by name. No stored file is read or rewritten."""
         return self.rewrite([], lambda _: rows, mark=mark)
 
+    def append_batch(self, rows: DataFrame, number: int) -> list[str]:
+        """Add rows as part ``number`` of their days, which becomes the mark. For tables written only this way."""
+        return replace(self, split_days_by=F.lit(number)).append(rows, mark=number)
+
     def overwrite(self, rows: DataFrame, schema: StructType | None = None) -> list[str]:
         """Replace all rows, and the columns too if ``schema`` is given."""
         return self.rewrite(None, lambda _: rows, schema)
@@ -152,7 +164,11 @@ class Table:
         )
 
     def insert_missing(self, batch: DataFrame, origin: DataFrame | None = None) -> list[str]:
-        """Add the rows whose key is not stored yet, so that doing it again adds nothing.
+        """Add the rows that are :meth:`missing`, so that doing it again adds nothing."""
+        return self.append(self.missing(batch, origin))
+
+    def missing(self, batch: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+        """The rows of ``batch`` whose key is not stored yet.
 
         The batch has one row per key, so no key is hot. If the batch is costly to compute, pass the
         ``origin`` that holds all its keys and days.
@@ -162,7 +178,7 @@ class Table:
             keys = list(self.keys)
             known = self.read(touched).join(origin.select(keys).distinct(), keys, "left_semi")
             batch = batch.join(known.select(keys).distinct(), keys, "left_anti")
-        return self.append(batch)
+        return batch
 
     def merge(self, batch: DataFrame, combine: Change, mark: int | None = None) -> list[str]:
         """Replace the stored rows of the batch's keys, or else of its days, by ``combine`` of them and the batch."""
@@ -204,7 +220,9 @@ class Table:
     def _part(self) -> Column:
         """The day, or the part of it, that a row belongs to."""
         day = day_of(self.day_column)
-        return day if self.split_days_by is None else F.concat(day.cast("string"), F.lit("."), self.split_days_by)
+        if self.split_days_by is None:
+            return day
+        return F.concat(F.coalesce(day.cast("string"), F.lit(UNDATED)), F.lit("."), self.split_days_by)
 
     def _recorded(self, schema: StructType) -> dict:
         return buckets.with_record(schema, self.distribute_by, self.shard_count()).jsonValue()

@@ -57,9 +57,9 @@ class PollStreamJob(ABC):
 class LedgerJob(PollStreamJob):
     """A job that has to see each poll exactly once, because it counts polls or follows their order.
 
-    A batch first adds the polls that are new to a ledger. The result table is then brought up to
-    that release of the ledger, and notes the release's number in the same step. Wherever a stop
-    falls, the next batch therefore folds in exactly the entries that the result still lacks.
+    A batch first adds the polls that are new to a ledger, in folders that bear the batch's number.
+    The result table then takes in all batches above its mark, and raises the mark in the same step.
+    Wherever a stop falls, the next batch therefore folds in exactly the entries that the result lacks.
     """
 
     entry_schema: StructType
@@ -80,7 +80,7 @@ class LedgerJob(PollStreamJob):
 
     def process(self, batch: DataFrame) -> None:
         ledger = self.ledger
-        ledger.insert_missing(once_each(self.entries(batch)), origin=batch)
-        reached, folded = ledger.releases.current(), self.table.releases.current().mark
-        if ledger.releases.paths(reached, after=folded):
-            self.fold(ledger.read(after_release=folded), reached.number)
+        number = ledger.mark() + 1
+        ledger.append_batch(ledger.missing(once_each(self.entries(batch)), origin=batch), number)
+        if parts := ledger.batches_from(self.table.mark() + 1):
+            self.fold(ledger.read(parts), number)

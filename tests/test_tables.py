@@ -78,6 +78,19 @@ def test_an_append_matches_columns_by_name_and_rewrites_nothing(spark, table):
         table.append(batch_of(spark).withColumn("no2", F.lit(1.0)))
 
 
+def test_later_batches_are_read_alone_with_their_undated_rows(spark, warehouse):
+    table = warehouse.measurements
+    undated = batch_of(spark, (7, 0, 7.0)).drop("date")
+    table.append_batch(batch_of(spark, (1, 0, 1.0)), 2)
+    table.append_batch(undated, 9)
+    table.append_batch(batch_of(spark, (2, 0, 2.0), (3, 30, 3.0)), 11)
+    table.append_batch(undated.withColumn("pm25", F.lit(8.0)), 11)
+    assert rows_of(table.read(table.batches_from(9)), "pm25") == [(2.0,), (3.0,), (7.0,), (8.0,)]
+    assert rows_of(table.read(table.batches_from(10)), "pm25") == [(2.0,), (3.0,), (8.0,)]
+    assert (table.mark(), table.batches_from(12), table.days()) == (11, [], ["2024-01-15", "2024-01-16", "undated"])
+    assert rows_of(table.missing(batch_of(spark, (1, 0, 9.0), (2, 0, 9.0), (4, 0, 4.0))), "pm25") == [(4.0,)]
+
+
 def test_an_append_that_fails_leaves_no_row_behind(spark, table):
     before = rows_of(table.read())
     rows = batch_of(spark, *((each, each, 1.0) for each in range(40))).repartition(4)
