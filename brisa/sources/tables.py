@@ -85,7 +85,7 @@ class Table:
 
     def batches_from(self, number: int) -> list[str]:
         """The parts that :meth:`append_batch` wrote under this number or a higher one."""
-        return sorted(part for part in self.releases.current().folders if int(part.partition(".")[2]) >= number)
+        return sorted(part for part, its_number in self._batch_numbers().items() if its_number >= number)
 
     def mark(self) -> int:
         """The number that a writer last stored together with its rows, or 0."""
@@ -147,7 +147,12 @@ class Table:
         return self.rewrite([], lambda _: rows, mark=mark)
 
     def append_batch(self, rows: DataFrame, number: int) -> list[str]:
-        """Add rows as part ``number`` of their days, which becomes the mark. For tables written only this way."""
+        """Add rows as part ``number`` of their days, which becomes the mark. For tables written only this way.
+
+        Numbers never go back, since a reader that has passed a number would miss the rows.
+        """
+        if number < max(self._batch_numbers().values(), default=number):
+            raise ValueError(f"{self.path} already holds a batch later than {number}")
         return replace(self, split_days_by=F.lit(number)).append(rows, mark=number)
 
     def overwrite(self, rows: DataFrame, schema: StructType | None = None) -> list[str]:
@@ -217,6 +222,12 @@ class Table:
             mark=base.mark if mark is None else mark,
         )
 
+    def _batch_numbers(self) -> dict[str, int]:
+        numbers = {part: part.partition(".")[2] for part in self.releases.current().folders}
+        if not all(numbers.values()):
+            raise ValueError(f"{self.path} holds rows that were not written in numbered batches")
+        return {part: int(number) for part, number in numbers.items()}
+
     def _part(self) -> Column:
         """The day, or the part of it, that a row belongs to."""
         day = day_of(self.day_column)

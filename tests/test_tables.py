@@ -91,6 +91,19 @@ def test_later_batches_are_read_alone_with_their_undated_rows(spark, warehouse):
     assert rows_of(table.missing(batch_of(spark, (1, 0, 9.0), (2, 0, 9.0), (4, 0, 4.0))), "pm25") == [(4.0,)]
 
 
+def test_a_batch_is_refused_where_a_reader_would_miss_rows(spark, warehouse):
+    table = warehouse.measurements
+    table.append_batch(batch_of(spark, (1, 0, 1.0)), 5)
+    with pytest.raises(ValueError, match="later than 4"):
+        table.append_batch(batch_of(spark, (2, 0, 2.0)), 4)
+    table.append(batch_of(spark, (3, 0, 3.0)))
+    with pytest.raises(ValueError, match="numbered batches"):
+        table.append_batch(batch_of(spark, (4, 0, 4.0)), 6)
+    with pytest.raises(ValueError, match="numbered batches"):
+        table.batches_from(5)
+    assert (table.mark(), rows_of(table.read(), "pm25")) == (5, [(1.0,), (3.0,)])
+
+
 def test_an_append_that_fails_leaves_no_row_behind(spark, table):
     before = rows_of(table.read())
     rows = batch_of(spark, *((each, each, 1.0) for each in range(40))).repartition(4)
