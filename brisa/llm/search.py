@@ -35,6 +35,15 @@ QUERY_BLOCK_TERMS = 4_000_000
 
 # What a document adds to a shard's size beyond its text. This bounds the documents in a shard.
 _BYTES_PER_DOCUMENT = 1_024
+# So many of a block's query terms are looked up in a shard and weighed at a time.
+_TERMS_AT_ONCE = 500_000
+# Parquet is written and read in whole row groups, and by default a task's shards would all share one.
+# Dictionaries would hold further copies of the postings, and statistics keep theirs until the file ends.
+_ONE_SHARD_PER_ROW_GROUP = {
+    "parquet.block.row.count.limit": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 _SHARDS = "ids array<bigint>, lengths array<bigint>, terms array<string>, holders array<bigint>, postings binary"
 _HITS = "id bigint, tie bigint, found bigint, score double"
 
@@ -78,9 +87,11 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Index:
             yield from (_indexed(rows[part]) for part in full)
             unfinished = [rows[rest]]
         yield from map(_indexed, unfinished)
+        # The worker goes on to search, in numpy, which cannot reuse what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     texts = spread(docs.select(*key(), F.make_valid_utf8("text").alias("text")), "tie")
-    shards = staged(texts.drop("tie").mapInArrow(index_all, _SHARDS))
+    shards = staged(texts.drop("tie").mapInArrow(index_all, _SHARDS), _ONE_SHARD_PER_ROW_GROUP)
     counts = shards.select(F.inline(F.arrays_zip("terms", "holders")))
     vocabulary = staged(counts.groupBy(F.col("terms").alias("term")).agg(F.sum("holders").alias("holders")))
     documents, words = shards.select(F.explode("lengths").alias("length")).agg(F.count("*"), F.sum("length")).first()
@@ -125,10 +136,16 @@ def _best_per_task(index: Index, block: DataFrame, k: int, k1: float, b: float)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, vocabulary, idf, lengths, terms = shared.value
-        leaders, weights = Leaders(len(keys), k), idf[terms]
+        leaders, borders = Leaders(len(keys), k), np.append(0, lengths.cumsum())
+
+        def search_in(shard: Shard, its_terms: pa.Array) -> None:
+            its_numbers = pc.index_in(vocabulary, its_terms).fill_null(-1).to_numpy()
+            for part in chunks(lengths, _TERMS_AT_ONCE):
+                asked = terms[borders[part.start] : borders[part.stop]]
+                shard.search(Lists(lengths[part], its_numbers.take(asked), idf.take(asked)), leaders, part.start)
+
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            its_numbers = pc.index_in(vocabulary, row["terms"].flatten()).fill_null(-1).to_numpy()
-            opened(row).search(Lists(lengths, its_numbers.take(terms), weights), leaders)
+            search_in(opened(row), row["terms"].flatten())
         filled = leaders.scores > 0
         found = [pa.array(leaders.ids[filled]), pa.array(leaders.scores[filled])]
         yield from pa.table(keys.take(filled.nonzero()[0]).columns + found, [*KEY, "found", "score"]).to_batches()

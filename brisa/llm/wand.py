@@ -111,10 +111,10 @@ class Shard:
             leaders.blocks_scored += len(with_pivot)
         leaders.blocks_seen += count * self.blocks
 
-    def search(self, queries: Lists, leaders: Leaders) -> None:
-        """Improve ``leaders`` by this shard. Each query is a list of distinct terms with their weights."""
+    def search(self, queries: Lists, leaders: Leaders, offset: int = 0) -> None:
+        """Improve ``leaders``, from query ``offset`` on, by this shard. A query lists distinct terms with weights."""
         borders = np.append(0, queries.lengths.cumsum())
         for first in range(0, len(queries.lengths), _QUERIES_AT_ONCE):
             lengths = queries.lengths[first : first + _QUERIES_AT_ONCE]
             part = slice(borders[first], borders[first + len(lengths)])
-            self._search_some(Lists(lengths, queries.entries[part], queries.weights[part]), first, leaders)
+            self._search_some(Lists(lengths, queries.entries[part], queries.weights[part]), offset + first, leaders)

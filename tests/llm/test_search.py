@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from brisa.llm import search
@@ -73,6 +74,22 @@ def test_any_shards_and_query_blocks_give_the_exact_ranking(spark, shard_bytes,
     assert Counter(map(tuple, found)) == matches_by_brute_force(rows, queries, 7)
 
 
+def test_the_shards_of_one_task_are_stored_to_be_loaded_one_at_a_time(spark):
+    index = search.build_index(documents(spark, [(i, prose(i, 40)) for i in range(2_000)]), 10_000)
+    files = [pq.read_metadata(path) for path in index.shards.inputFiles()]
+    groups = [file.row_group(at) for file in files for at in range(file.num_row_groups)]
+    assert max(file.num_rows for file in files) > 1
+    assert {group.num_rows for group in groups} == {1}
+    assert not any(group.column(at).is_stats_set for group in groups for at in range(group.num_columns))
+
+
+def test_a_block_of_queries_weighed_in_parts_gives_the_exact_ranking(spark, monkeypatch):
+    monkeypatch.setattr(search, "_TERMS_AT_ONCE", 50)
+    rows = [(i, prose(i, i % 70)) for i in range(300)]
+    found = search.top_matches(search.build_index(documents(spark, rows), 20_000), documents(spark, rows[::5]), k=3)
+    assert Counter(map(tuple, found.collect())) == matches_by_brute_force(rows, rows[::5], 3)
+
+
 def test_no_documents_no_terms_and_no_queries(spark):
     nothing, blank, one = (documents(spark, rows) for rows in ([], [(1, None), (2, "...")], [(1, "word")]))
     for docs, queries in ((nothing, one), (blank, blank), (one, nothing)):
