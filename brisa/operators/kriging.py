@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.geo import AXES, EARTH_RADIUS_KM, cube, length_km
 from brisa.operators.blocks import km_between, map_blocks
+from brisa.operators.shapes import tasks_for
 from brisa.schemas import doubles
 
 SUPPORT_KM = 3.0
@@ -150,7 +151,10 @@ def krige_grid(supports: DataFrame, variogram: Variogram, nodes_per_degree: int,
         km = km_between(known, _on_sphere(longitude, latitude))
         return longitude, latitude, *_solve(known, km, variogram), km.min(axis=0)
 
-    tiles = _pooled_by_distance(_in_tiles(supports, reach_km)).groupBy(*_TILE_DAY).agg(
+    # The copies far outnumber the supports, so they are pooled in tasks of their own, each with whole tiles.
+    around = _in_tiles(supports, reach_km)
+    around = around.repartition(tasks_for(supports.sparkSession, around.count()), *_TILE_DAY)
+    tiles = _pooled_by_distance(around).groupBy(*_TILE_DAY).agg(
         F.sum("stations").alias("stations"),
         F.sort_array(F.collect_list(F.struct(*AXES, "value", "column", "row"))).alias("known"),
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from brisa.functions.geo import cartesian
 from brisa.operators.kriging import fit_variogram, krige_grid, pooled_supports
-from brisa.operators.series import daily_pm25
+from brisa.operators.series import daily_pm25, per_station
+from brisa.operators.shapes import tasks_for
 from brisa.operators.stations import placed_stations
 from brisa.runtime import checkpointed
 from brisa.sources.inputs import Inputs
@@ -28,7 +29,8 @@ def daily_surface(
     The map extends, and each estimate draws on stations, at least ``reach_km`` far. By default that is
     as far as the fitted variogram says that a station tells anything, and the range widens on the way.
     """
-    values = daily_pm25(measurements).join(placed_stations(stations).withColumns(cartesian()), "location_id")
+    days = per_station(measurements, daily_pm25, tasks_for(measurements.sparkSession, measurements.count()))
+    values = days.join(placed_stations(stations).withColumns(cartesian()), "location_id")
     supports = checkpointed(pooled_supports(values.withColumn("value", F.log1p("pm25"))))
     margin = F.sqrt("variance") * _NINETY_PERCENT
     levels = {"pm25": F.lit(0.0), "pm25_low": -margin, "pm25_high": margin}
